@@ -5,6 +5,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +51,11 @@ class StageReport(NamedTuple):
 
 
 class RunFolder:
-    """The saved stages of one run, as Parquet tables under ``<root>/<run id>/``."""
+    """The saved stages of one run, as Parquet tables under ``<root>/<run id>/``. The default id is the time now."""
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None) -> None:
+        if run_id is None:
+            run_id = datetime.now(UTC).isoformat()
         self.spark = spark
         self.path = f"{root}/{run_folder(run_id)}"
         self.reports: dict[str, StageReport] = {}

@@ -27,9 +27,11 @@ def sku_segments(daily: DataFrame, segments: int = 6, seed: int = 0) -> DataFram
     moments = profiles.select(
         *(F.when(varies(name), F.array(F.avg(name), F.stddev_pop(name))).alias(name) for name in TRAITS)
     ).first()
-    standardized = [(F.col(name) - moments[name][0]) / moments[name][1] for name in TRAITS if moments[name]]
-    if not standardized:
-        return profiles.withColumn("segment", F.lit(0))
+    standardized = [(F.col(n) - moments[n][0]) / moments[n][1] if moments[n] else F.lit(0.0) for n in TRAITS]
     points = profiles.withColumn("features", F.array_compact(F.array(*standardized)))
-    kmeans = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment")
+    # MLlib fails when there are fewer different points than clusters.
+    clusters = points.select("features").distinct().limit(segments).count()
+    if clusters < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    kmeans = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment")
     return kmeans.fit(points).transform(points).drop("features")

@@ -161,8 +161,8 @@ def forecast_scenarios(
     frame = _unnest(frame)
     for target in TARGETS[nested:]:
         frame = _forecast_flat(frame, target, models.get(target))
-    known = Scenario({name: F.coalesce(name, F.lit(0.0)) for name in FORECASTS[:-1]})
-    return frame.withColumn("expected_orders", _orders(known)).drop(*LEVEL_INPUTS, *RATE_INPUTS)
+    orders = _orders(_zero_filled(Scenario()))
+    return frame.withColumn("expected_orders", orders).drop(*LEVEL_INPUTS, *RATE_INPUTS)
 
 
 def predict_metrics(
@@ -213,7 +213,12 @@ def _accept(target: str, value: Column) -> Column:
 
 
 def _expression(target: str, model: ExpressionModel | None, scenario: Scenario) -> Column:
-    return FORMULAS[target](scenario) if model is None else _accept(target, model(scenario))
+    return FORMULAS[target](_zero_filled(scenario)) if model is None else _accept(target, model(scenario))
+
+
+def _zero_filled(scenario: Scenario) -> Scenario:
+    """The scenario as formulas read it: a forecast that a model left null counts as 0."""
+    return Scenario(scenario | {name: F.coalesce(scenario[name], F.lit(0.0)) for name in FORECASTS})
 
 
 def _forecast_flat(frame: DataFrame, target: str, model: Model | None) -> DataFrame:

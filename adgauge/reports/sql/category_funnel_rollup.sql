@@ -6,3 +6,4 @@ SELECT (3 - bit_count(grouping(category_1_name, category_2_name, type_name)))::I
 FROM selling_days
 LEFT JOIN extract_categories USING (customer_key, sku)
 GROUP BY ROLLUP (category_1_name, category_2_name, type_name)
+HAVING count(*) > 0
