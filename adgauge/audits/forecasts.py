@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions.statistics import correlation
-from adgauge.keys import DAY, SELLER
+from adgauge.keys import DAY, SELLER, SKU_KEY
 from adgauge.operators.reshape import one_row_each
 from adgauge.operators.timeseries import calendar_lag
 from adgauge.plans import history, scenarios
@@ -13,8 +13,7 @@ from adgauge.plans.recommend import baselines
 
 def history_feature_quality(daily: DataFrame) -> DataFrame:
     """Per feature: how often it falls back, and how closely it tracks the day's value when it does not."""
-    calendar = history.sku_calendar()
-    observed = daily.withColumns({feature.name: feature.observed(calendar) for feature in history.FEATURES})
+    observed = daily.selectExpr("*", *(f"{f.over_calendar(SKU_KEY, DAY)} AS {f.name}" for f in history.FEATURES))
     pairs = {feature.name: (F.col(feature.name), F.col(feature.source)) for feature in history.FEATURES}
     past = F.col("past")
     today = F.when(past.isNotNull(), F.col("today"))

@@ -1,6 +1,6 @@
 """Rates and prices derived from one funnel or advertising row.
 
-Whatever is rounded stays in decimal arithmetic, so a value exactly on a half goes away from zero.
+Rounding is exact, and a value on a half goes away from zero.
 """
 
 from decimal import Decimal
@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adgauge.functions.numeric import within
+from adgauge.functions.numeric import ratio, within
 
 
 def is_sale() -> Column:
@@ -18,7 +18,7 @@ def is_sale() -> Column:
 
 def pressure_percent(spend: Column, revenue: Column) -> Column:
     """Advertising pressure: spend as a whole percent of ad revenue. May be negative or above 100."""
-    return (F.round(F.try_divide(spend, revenue), 2) * 100).cast("long")
+    return _hundredths(spend, revenue)
 
 
 def percent_to_rate(percent: Column) -> Column:
@@ -33,4 +33,16 @@ def order_conversion(units: Column, carts: Column) -> Column:
 
 def unit_margin(revenue: Column, units: Column, share: Decimal) -> Column:
     """``share`` of the realized price, in whole cents."""
-    return F.try_divide(revenue * share, units).cast("decimal(18,2)")
+    return (_hundredths(revenue * share, units) * Decimal("0.01")).cast("decimal(18,2)")
+
+
+def _hundredths(numerator: Column, denominator: Column) -> Column:
+    """A decimal quotient in whole hundredths.
+
+    Decimal division is slow, so it is kept for quotients that doubles put too close to a half to call.
+    """
+    estimate = ratio(numerator, denominator) * 100
+    nearest = F.rint(estimate)
+    is_clear = F.abs(estimate - nearest) + F.abs(estimate) * 1e-12 < 0.499
+    exact = F.round(F.try_divide(numerator, denominator), 2) * 100
+    return F.when(is_clear, nearest.cast("long")).otherwise(exact.cast("long"))

@@ -7,7 +7,7 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import DecimalType, DoubleType, IntegralType, StringType
 
 Values = Column | np.ndarray
 
@@ -74,9 +74,7 @@ def as_number(frame: DataFrame, name: str) -> Column:
         return column
     if isinstance(kind, StringType):
         return parse_number(column)
-    if isinstance(kind, DoubleType | FloatType):
-        return finite(column.cast("double"))
-    return column.cast("double")
+    return finite(column if isinstance(kind, DoubleType) else column.cast("double"))
 
 
 def number_or_zero(frame: DataFrame, name: str) -> Column:

@@ -8,11 +8,12 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.keys import SKU_DAY_KEY
-from adgauge.plans import history, mart, scenarios
+from adgauge.plans import forecasting, history, mart, scenarios
 from adgauge.plans.recommend import select_best_pressure
 from adgauge.session import concurrently, small_frame
 from adgauge.sources import files
@@ -43,11 +44,11 @@ SCENARIO_COLUMNS = [
 
 
 class StageReport(NamedTuple):
-    """What a stage produced. ``seconds`` is ``None`` if an earlier attempt had already finished it."""
+    """What building a stage produced and took."""
 
     stage: str
     row_count: int
-    seconds: float | None
+    seconds: float
 
 
 class RunFolder:
@@ -73,19 +74,17 @@ class RunFolder:
         """The saved output of stage ``name``, which is built unless an earlier attempt finished it."""
         path = f"{self.path}/{name}"
         if files.is_complete(self.spark, path):
-            saved, seconds = self.spark.read.parquet(path), None
-        else:
-            logger.info("stage %s: starting", name)
-            start = time.monotonic()
-            try:
-                saved = files.write_parquet(build(), path)
-            except Exception:
-                logger.exception("stage %s: failed after %.1f s", name, time.monotonic() - start)
-                raise
-            seconds = time.monotonic() - start
-        report = self.reports[name] = StageReport(name, saved.count(), seconds)
-        took = "from an earlier attempt" if seconds is None else f"in {seconds:.1f} s"
-        logger.info("stage %s: %d rows %s", name, report.row_count, took)
+            logger.info("stage %s: finished by an earlier attempt", name)
+            return self.spark.read.parquet(path)
+        logger.info("stage %s: starting", name)
+        start, written = time.monotonic(), Observation()
+        try:
+            saved = files.write_parquet(build().observe(written, F.count("*").alias("rows")), path)
+        except Exception:
+            logger.exception("stage %s: failed after %.1f s", name, time.monotonic() - start)
+            raise
+        self.reports[name] = StageReport(name, written.get["rows"], time.monotonic() - start)
+        logger.info("stage %s: %d rows in %.1f s", *self.reports[name])
         return saved
 
 
@@ -94,7 +93,7 @@ def run_stages(
     sources: Sources,
     seller: str | None = None,
     pressures: Iterable[int] = scenarios.ALL_PRESSURES,
-    models: Mapping[str, scenarios.Model] | None = None,
+    models: Mapping[str, forecasting.Model] | None = None,
     assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
     until: str = STAGES[-1],
 ) -> DataFrame:
@@ -103,7 +102,7 @@ def run_stages(
     Calling it again for the same run carries on after the last finished stage.
     """
     wanted = STAGES[: STAGES.index(until) + 1]
-    pressures, models = list(pressures), scenarios.checked_models(models)
+    pressures, models = list(pressures), forecasting.checked_models(models)
     run.claim({"seller": seller, "pressures": pressures, "models": sorted(models), **asdict(assumptions)})
 
     planned = dict(zip(EXTRACT_STAGES, mart.Extracts.of(sources.for_seller(seller), assumptions), strict=True))
@@ -114,7 +113,7 @@ def run_stages(
         "feature_mart": lambda: mart.feature_mart(mart.Extracts(*outputs), assumptions),
         "daily_metrics": lambda: mart.roll_up(mart.normalize(outputs[-1])),
         "history_features": lambda: history.history_features(outputs[-1]),
-        "predict_metrics": lambda: scenarios.predict_metrics(outputs[-1], pressures, models)[SCENARIO_COLUMNS],
+        "predict_metrics": lambda: forecasting.predict_metrics(outputs[-1], pressures, models)[SCENARIO_COLUMNS],
         "scenario_profits": lambda: scenarios.scenario_profits(outputs[-1]),
         "optimal_pressure": lambda: select_best_pressure(outputs[-1]),
     }
@@ -124,6 +123,6 @@ def run_stages(
 
 
 def stage_report(run: RunFolder) -> DataFrame:
-    """The rows and seconds of every stage that ``run`` went through, numbered in pipeline order."""
+    """The rows and seconds of every stage that ``run`` built, numbered in pipeline order."""
     rows = [(number, *run.reports[name]) for number, name in enumerate(STAGES, 1) if name in run.reports]
     return small_frame(run.spark, rows, "stage_no int, stage string, row_count bigint, seconds double")

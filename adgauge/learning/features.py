@@ -59,10 +59,15 @@ INPUTS = (
 )
 
 
+def pressure_level(pressure: Column) -> Column:
+    """Pressure as models see it. Values outside 0 to 100 come from refunds and tiny revenues."""
+    return within(0, 100, pressure)
+
+
 def with_levels(daily: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Daily metrics with the targets, the pressure and the price on the scales that models use."""
     levels = {f"{target}_level": SCALES[target].encode(F.col(ACTUALS[target])) for target in targets}
-    levels["pressure_level"] = within(0, 100, F.col("advertising_pressure_today"))
+    levels["pressure_level"] = pressure_level(F.col("advertising_pressure_today"))
     levels["price_level"] = F.log1p(at_least(0, F.col("product_price")))
     return daily.withColumns(levels)
 
@@ -86,14 +91,13 @@ def distance(target: str, level: str) -> Column:
     return within(-cap, cap, F.col(level) - usual_level(target))
 
 
-def model_inputs(target: str, pressure: Column) -> list[Column]:
-    """The values of ``INPUTS`` for a day on which ``pressure`` is used."""
-    pressures = (within(0, 100, pressure), F.col("pressure_level_1"), F.col("pressure_level_5"))
+def model_inputs(target: str) -> list[Column]:
+    """The values of ``INPUTS`` for a row with its ``memory``."""
     angle = F.weekday(DAY) * (2 * math.pi / 7)
     return [
         distance(target, f"{target}_level_1"),
         distance(target, f"{target}_level_5"),
-        *(level - F.col("pressure_level_30") for level in pressures),
+        *(F.expr(f"pressure_level{span} - pressure_level_30") for span in ("", "_1", "_5")),
         within(-LOG_PRICE_CAP, LOG_PRICE_CAP, F.col("price_level") - F.col("price_level_30")),
         F.sin(angle),
         F.cos(angle),

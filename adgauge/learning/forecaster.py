@@ -14,18 +14,19 @@ from adgauge.learning.features import INPUTS, SCALES
 from adgauge.operators.regression import moment_matrices, ridge
 from adgauge.operators.reshape import one_row_each
 from adgauge.operators.timeseries import calendar_lag
-from adgauge.plans import history, scenarios
+from adgauge.plans import forecasting, history, scenarios
 from adgauge.plans.recommend import by_profit
-from adgauge.plans.scenarios import ACTUALS, PRESSURE, TARGETS, Scenario
+from adgauge.plans.scenarios import ACTUALS, PRESSURE, TARGETS
 from adgauge.sources import files
 
 TEST_DAYS = 14
 PENALTY = 1e-4
+SCORING_COLUMNS = ["offer_id", "advertising_pressure_today", *scenarios.ECONOMIC_INPUTS]
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A linear model of one target. Calling it gives a Column, so scoring never leaves the JVM.
+    """A linear model of one target. Its forecast is a Column, so scoring never leaves the JVM.
 
     Without ``weights``, which means without training rows, it repeats the day before.
     """
@@ -53,32 +54,40 @@ class Forecaster:
         """Store the model in ``folder`` under its target's name."""
         files.write_text(spark, f"{folder}/{self.target}.json", json.dumps(asdict(self), indent=2))
 
-    def __call__(self, scenario: Scenario) -> Column:
+    def level(self) -> Column:
+        """The row's target on the model's scale, at the pressure that the day actually had."""
+        inputs = dict(zip(INPUTS, features.model_inputs(self.target), strict=True))
+        terms = (inputs[name] * weight for name, weight in (self.weights or {}).items())
+        return sum(terms, features.usual_level(self.target) + self.intercept)
+
+    def forecast(self, level: Column, pressure: Column) -> Column:
+        """The target at ``pressure``, given the row's ``level``, which all its scenarios share."""
         if self.weights is None:
             return F.col(f"{self.target}_before").cast("double")
-        inputs = zip(INPUTS, features.model_inputs(self.target, scenario[PRESSURE]), strict=True)
-        distance = sum((value * self.weights[name] for name, value in inputs), self.intercept)
-        return SCALES[self.target].decode(features.usual_level(self.target) + distance)
-
+        change = features.pressure_level(pressure) - F.col("pressure_level")
+        return SCALES[self.target].decode(level + change * self.weights["pressure_today"])
 
-def examples(daily: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """The days that follow a selling day, with what models may know and the ``age`` of the day.
 
-    ``age`` counts back from the last day of all of ``daily``. Since the day before exists, no
-    lookback has fallen back to the figures that are to be predicted.
-    """
+def model_days(daily: DataFrame, targets: Sequence[str] = TARGETS, keep: Sequence[str] = ()) -> DataFrame:
+    """Every SKU day with what models may know about it and the columns in ``keep``, stored for reuse."""
     lookbacks = [calendar_lag("day_before", DAY, 1), *features.memory(targets)]
-    needed = dict.fromkeys([*SKU_DAY_KEY, *(lookback.source for lookback in lookbacks)])
+    needed = dict.fromkeys([*SKU_DAY_KEY, *keep, *(lookback.source for lookback in lookbacks)])
     levels = features.with_levels(daily, targets).select(*needed)
-    days = files.materialize(history.history_features(levels, lookbacks), "examples")
+    return files.materialize(history.history_features(levels, lookbacks), "model_days")
+
+
+def examples(days: DataFrame) -> DataFrame:
+    """The ``model_days`` that follow a selling day, with their ``age`` counted from the last day of all.
+
+    Since the day before exists, no lookback has fallen back to the figures that are to be predicted.
+    """
     last_day = days.select(F.max(DAY)).first()[0]
     return days.where(F.col("day_before") < F.col(DAY)).withColumn("age", F.datediff(F.lit(last_day), DAY))
 
 
 def training_moments(rows: DataFrame, targets: Sequence[str], *groups: str) -> dict[tuple, np.ndarray]:
     """The sums that models are fitted from, by target and any further ``groups``, in one pass."""
-    used = F.col("pressure_level")
-    figures = {t: [*features.model_inputs(t, used), features.distance(t, f"{t}_level")] for t in targets}
+    figures = {t: [*features.model_inputs(t), features.distance(t, f"{t}_level")] for t in targets}
     columns = [*INPUTS, "label"]
     return moment_matrices(one_row_each(rows, groups, "target", columns, figures), ["target", *groups], columns)
 
@@ -98,14 +107,22 @@ def holdout_predictions(rows: DataFrame, model: Forecaster, test_days: int = TES
         DAY,
         F.col(ACTUALS[model.target]).cast("double").alias("actual"),
         F.col(f"{model.target}_before").cast("double").alias("baseline"),
-        model(Scenario({PRESSURE: F.col("pressure_level")})).alias("predicted"),
+        model.forecast(model.level(), F.col("pressure_level")).alias("predicted"),
     )
 
 
-def learned_scenarios(daily: DataFrame, folder: str) -> DataFrame:
-    """Every SKU's last day at each pressure, scored by the models in ``folder``, with its best row marked."""
-    models = {target: Forecaster.load(daily.sparkSession, folder, target) for target in TARGETS}
-    last_days = history.last_day_features(features.with_levels(daily, TARGETS), features.memory(TARGETS))
-    profits = scenarios.scenario_profits(scenarios.forecast_scenarios(last_days, models=models))
+def learned_scenarios(days: DataFrame, folder: str) -> DataFrame:
+    """Each SKU's last row of ``model_days`` at every pressure, scored by the models saved in ``folder``.
+
+    ``days`` must have kept the ``SCORING_COLUMNS``. ``is_best`` marks the most profitable row per SKU.
+    """
+    loaded = {target: Forecaster.load(days.sparkSession, folder, target) for target in TARGETS}
+    levels = {f"{target}_forecast_level": model.level() for target, model in loaded.items()}
+
+    def plugged_in(model: Forecaster) -> forecasting.Model:
+        return lambda scenario: model.forecast(scenario[f"{model.target}_forecast_level"], scenario[PRESSURE])
+
+    last_days = history.latest_per_sku(days).withColumns(levels)
+    predictions = forecasting.forecast_scenarios(last_days, models={t: plugged_in(m) for t, m in loaded.items()})
     place = F.row_number().over(Window.partitionBy(*SKU_KEY).orderBy(*by_profit()))
-    return profits.withColumn("is_best", place == 1)
+    return scenarios.scenario_profits(predictions).withColumn("is_best", place == 1)

@@ -5,11 +5,11 @@ Models and result tables go to scratch folders unless ``models_dir`` or ``output
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adgauge.keys import DAY, SELLER, SKU_DAY_KEY
+from adgauge.keys import DAY, SELLER
 from adgauge.learning import effects, forecaster, lift, segments, selection
 from adgauge.plans.mart import read_daily_metrics
-from adgauge.plans.recommend import select_best_pressure
-from adgauge.plans.scenarios import ACTUALS, ECONOMIC_INPUTS, FORECASTS, PRESSURE
+from adgauge.plans.recommend import as_result
+from adgauge.plans.scenarios import FORECASTS, PRESSURE
 from adgauge.sources.files import materialize, scratch_folder, write_parquet
 from adgauge.sources.layouts import write_by_seller
 from adgauge.sources.tables import read_tables
@@ -40,17 +40,17 @@ def learned_optimal_pressure(
 ) -> DataFrame:
     """Train all four models and score every scenario with them. The best row per SKU is stored."""
     models_dir = models_dir or scratch_folder(spark, "models")
-    needed = [*SKU_DAY_KEY, "offer_id", "advertising_pressure_today", *ACTUALS.values(), *ECONOMIC_INPUTS]
-    daily = materialize(read_daily_metrics(spark, data_dir).select(*needed), "daily_metrics")
-    forecaster.train(forecaster.examples(daily), models_dir)
-    scored = forecaster.learned_scenarios(daily, models_dir)
-    write_by_seller(select_best_pressure(scored), output or scratch_folder(spark, "learned_pressure"))
+    days = forecaster.model_days(read_daily_metrics(spark, data_dir), keep=forecaster.SCORING_COLUMNS)
+    forecaster.train(forecaster.examples(days), models_dir)
+    scored = forecaster.learned_scenarios(days, models_dir)
+    write_by_seller(as_result(scored.where("is_best")), output or scratch_folder(spark, "learned_pressure"))
     return scored.select(SELLER, "sku", DAY, PRESSURE, *FORECASTS, "expected_profit", "is_best")
 
 
 def select_forecast_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The model family and setting that best forecast each seller's last three weeks, per target."""
-    errors = selection.validation_errors(forecaster.examples(read_daily_metrics(spark, data_dir)))
+    days = forecaster.model_days(read_daily_metrics(spark, data_dir))
+    errors = selection.validation_errors(forecaster.examples(days))
     return write_parquet(selection.best_models(errors), output or scratch_folder(spark, "selected_models"))
 
 
@@ -82,6 +82,6 @@ def sku_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _learn(spark: SparkSession, data_dir: str, target: str, models_dir: str | None) -> DataFrame:
     models_dir = models_dir or scratch_folder(spark, "models")
-    rows = forecaster.examples(read_daily_metrics(spark, data_dir), [target])
+    rows = forecaster.examples(forecaster.model_days(read_daily_metrics(spark, data_dir), [target]))
     forecaster.train(rows, models_dir, [target])
     return forecaster.holdout_predictions(rows, forecaster.Forecaster.load(spark, models_dir, target))

@@ -49,7 +49,7 @@ def validation_errors(examples: DataFrame, folds: int = 3, fold_days: int = 7) -
             F.col(ACTUALS[target]),
             F.col(f"{target}_before"),
             features.usual_level(target),
-            *features.model_inputs(target, F.col("pressure_level")),
+            *features.model_inputs(target),
         ]
         for target in TARGETS
     }

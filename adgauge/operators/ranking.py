@@ -21,3 +21,11 @@ def top_per_key(
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per key: the first under ``order``, which should leave no ties."""
     return top_per_key(frame, keys, order, 1, place="_place").drop("_place")
+
+
+def unique_by(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A lookup table whose ``keys`` are unique, in a form from which Spark can tell.
+
+    A left join to it is then dropped, scan and all, from any query that reads none of its columns.
+    """
+    return table.dropDuplicates(list(keys))

@@ -1,4 +1,4 @@
-"""Joins that do not pile a hot key's rows into one task."""
+"""Keeping work balanced: no hot key, and no small but expensive input, ends up in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -22,6 +22,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many tasks the session is configured to shuffle into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out rows that are about to be multiplied, which Spark would pack into few tasks by their size."""
+    return frame.repartition(shuffle_partitions(frame), *keys)
+
+
 def with_group_summary(
     frame: DataFrame, keys: Sequence[str], summary: Mapping[str, Column], spread_by: str
 ) -> DataFrame:
@@ -31,7 +41,7 @@ def with_group_summary(
     copied only to the salts that the group uses, so small groups are not blown up. Rows with a
     null key get a null summary.
     """
-    salts = SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(frame)
     salted = frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     summaries = (
         salted.groupBy(*keys)

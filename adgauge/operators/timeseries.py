@@ -13,33 +13,37 @@ from pyspark.sql import functions as F
 
 
 class Lookback(NamedTuple):
-    """A feature that aggregates ``source`` over the days from ``furthest`` to ``nearest`` days back."""
+    """A feature that applies the SQL ``aggregate`` to ``source`` from ``furthest`` to ``nearest`` days back.
+
+    Features come by the dozen, so they are rendered as SQL, which reaches the JVM in one call.
+    """
 
     name: str
     source: str
-    aggregate: Callable[[Column | str], Column]
+    aggregate: str
     furthest: int
     nearest: int
 
-    def observed(self, calendar: WindowSpec) -> Column:
-        """The feature for every row of a ``calendar_window``; null where those days hold no value."""
-        return self.aggregate(self.source).over(calendar.rangeBetween(-self.furthest, -self.nearest))
+    def over_calendar(self, keys: Sequence[str], day: str) -> str:
+        """The feature on every row; null where those days hold no value."""
+        frame = f"RANGE BETWEEN {self.furthest} PRECEDING AND {self.nearest} PRECEDING"
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY unix_date({day}) {frame}"
+        return f"{self.aggregate}({self.source}) OVER ({window})"
 
-    def of_group(self, age: Column) -> Column:
+    def of_group(self) -> Column:
         """The feature as an aggregate of rows that lie ``age`` days back, falling back to the row of age 0."""
-        value = F.col(self.source)
-        observed = self.aggregate(F.when(age.between(self.nearest, self.furthest), value))
-        return F.coalesce(observed, F.max(F.when(age == 0, value))).alias(self.name)
+        observed = f"{self.aggregate}({self.source}) FILTER (WHERE age >= {self.nearest} AND age <= {self.furthest})"
+        return F.expr(f"coalesce({observed}, {_at_age_zero(self.source)}) AS {self.name}")
 
 
 def calendar_lag(name: str, source: str, days: int) -> Lookback:
     """The value exactly ``days`` days earlier."""
-    return Lookback(name, source, F.max, days, days)
+    return Lookback(name, source, "max", days, days)
 
 
 def trailing_mean(name: str, source: str, days: int) -> Lookback:
     """The mean of the known values in the ``days`` days before the current one."""
-    return Lookback(name, source, F.avg, days, 1)
+    return Lookback(name, source, "avg", days, 1)
 
 
 def calendar_window(keys: Sequence[str], day: str) -> WindowSpec:
@@ -49,13 +53,13 @@ def calendar_window(keys: Sequence[str], day: str) -> WindowSpec:
 
 def value_days_ago(source: str, days: int, calendar: WindowSpec) -> Column:
     """The value of ``source`` exactly ``days`` days earlier; null if that day is absent."""
-    return calendar_lag(source, source, days).observed(calendar)
+    return F.max(source).over(calendar.rangeBetween(-days, -days))
 
 
 def with_lookbacks(frame: DataFrame, keys: Sequence[str], day: str, lookbacks: Sequence[Lookback]) -> DataFrame:
     """Add all ``lookbacks`` in one window pass, with the current value where nothing was observed."""
-    calendar = calendar_window(keys, day)
-    return frame.withColumns({item.name: F.coalesce(item.observed(calendar), item.source) for item in lookbacks})
+    features = (f"coalesce({item.over_calendar(keys, day)}, {item.source}) AS {item.name}" for item in lookbacks)
+    return frame.drop(*(item.name for item in lookbacks)).selectExpr("*", *features)
 
 
 def recent_days(frame: DataFrame, keys: Sequence[str], day: str, reach: int) -> DataFrame:
@@ -73,16 +77,20 @@ def last_with_lookbacks(
 ) -> DataFrame:
     """Each key's last row of ``with_lookbacks``, without computing the features of its other days."""
     reach = max((item.furthest for item in lookbacks), default=0)
-    age = F.col("age")
-    last_row = [F.min_by(name, age).alias(name) for name in frame.columns if name not in keys]
+    frame = frame.drop(*(item.name for item in lookbacks))
+    last_row = [current_value(name) for name in frame.columns if name not in keys]
     return (
         recent_days(frame, keys, day, reach)
         .groupBy(*keys)
-        .agg(*last_row, *(item.of_group(age) for item in lookbacks))
-        .select(*frame.columns, *(item.name for item in lookbacks))
+        .agg(*last_row, *(item.of_group() for item in lookbacks))
     )
 
 
+def current_value(name: str) -> Column:
+    """The aggregate that picks column ``name`` from the row of age 0."""
+    return F.expr(f"{_at_age_zero(name)} AS `{name}`")
+
+
 def as_of_join(days: DataFrame, changes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row of ``days`` the other columns of its key's last change on or before that day.
 
@@ -100,3 +108,7 @@ def as_of_join(days: DataFrame, changes: DataFrame, keys: Sequence[str], day: st
         .where(is_day)
         .select(*days.columns, "_in_force.*")
     )
+
+
+def _at_age_zero(name: str) -> str:
+    return f"max(`{name}`) FILTER (WHERE age = 0)"

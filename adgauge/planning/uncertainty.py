@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.keys import DAY, SELLER, SKU_KEY
-from adgauge.operators.timeseries import recent_days
+from adgauge.operators.timeseries import current_value, recent_days
 from adgauge.plans.recommend import baselines, best_scenarios
 from adgauge.plans.scenarios import ECONOMIC_INPUTS, FORMULA_FEATURES, PRESSURE
 
@@ -47,15 +47,11 @@ def resampled_baselines(daily: DataFrame, replicates: int, seed: int) -> DataFra
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), *SKU_KEY, "replicate", "slot"), "history_days").cast("int")
     drawn_day = F.get("days", F.when(F.col("replicate") == 0, F.col("slot")).otherwise(draw))
-    age = F.col("age")
     features = (
         histories.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .select("*", F.posexplode("days.age").alias("slot", "age"))
         .withColumns({name: drawn_day[name] for name in DRAWN})
         .groupBy(*SKU_KEY, DAY, "history_days", "replicate")
-        .agg(
-            *(feature.of_group(age) for feature in FORMULA_FEATURES),
-            *(F.max(F.when(age == 0, F.col(name))).alias(name) for name in DRAWN),
-        )
+        .agg(*(feature.of_group() for feature in FORMULA_FEATURES), *map(current_value, DRAWN))
     )
     return baselines(features, keep=["history_days", "replicate"])

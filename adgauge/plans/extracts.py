@@ -11,22 +11,35 @@ from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.functions import funnel
 from adgauge.functions.numeric import ratio
 from adgauge.keys import DAY, SELLER, SKU_DAY_KEY, SKU_KEY
-from adgauge.operators.ranking import first_per_key
-from adgauge.operators.skew import broadcast_if_small
+from adgauge.operators.ranking import first_per_key, unique_by
+from adgauge.operators.skew import is_small
 
 CATEGORY_PATH = ["category_1_name", "category_2_name", "type_name"]
-
-# The funnel's traffic counters: the name used downstream, and the raw column.
-TRAFFIC_COUNTERS = {
-    "impressions": "hits_view",
-    "pdp_impressions": "hits_view_pdp",
-    "search_and_catalog_impressions": "hits_view_search",
-    "added_to_cart_total": "hits_tocart",
-    "added_to_cart_from_product_page": "hits_tocart_pdp",
-    "unique_visitors": "session_view",
-    "unique_visitors_product_page": "session_view_pdp",
-    "unique_visitors_search": "session_view_search",
-}
+SALE_ORDER = ["position_category", "id"]
+
+# A funnel row under the names used downstream. "pdp" is the product detail page.
+SALES_COLUMNS = (
+    "id",
+    "date_load AS created_at",
+    "project_index",
+    "customer_key",
+    "company_name",
+    "name AS product",
+    "string(NULL) AS model",
+    "sku",
+    "stats_date",
+    "bigint(round(revenue)) AS ordered_amount",
+    "ordered_units AS units_ordered",
+    "position_category::decimal(10, 2) AS search_and_catalog_position",
+    "hits_view AS impressions",
+    "hits_view_pdp AS pdp_impressions",
+    "hits_view_search AS search_and_catalog_impressions",
+    "hits_tocart AS added_to_cart_total",
+    "hits_tocart_pdp AS added_to_cart_from_product_page",
+    "session_view AS unique_visitors",
+    "session_view_pdp AS unique_visitors_product_page",
+    "session_view_search AS unique_visitors_search",
+)
 
 
 def usable_sales(sales_funnel: DataFrame) -> DataFrame:
@@ -46,42 +59,49 @@ def usable_ads(ad_stats: DataFrame) -> DataFrame:
 
 def selling_days(sales_funnel: DataFrame) -> DataFrame:
     """The usable funnel row with the best position of each SKU day, however old its load."""
-    return first_per_key(usable_sales(sales_funnel), SKU_DAY_KEY, ["position_category", "id"])
+    return first_per_key(usable_sales(sales_funnel), SKU_DAY_KEY, SALE_ORDER)
+
+
+def newest_ad_loads(ad_stats: DataFrame) -> DataFrame:
+    """The newest usable ad load of each SKU day. Loads are never summed."""
+    return first_per_key(usable_ads(ad_stats), SKU_DAY_KEY, [F.desc("date_load"), "expences", "revenue"])
 
 
 def ad_days(ad_stats: DataFrame) -> DataFrame:
-    """The newest usable ad load of each SKU day, with its ``pressure``. Loads are never summed."""
-    newest = first_per_key(usable_ads(ad_stats), SKU_DAY_KEY, [F.desc("date_load"), "expences", "revenue"])
-    return newest.withColumn("pressure", funnel.pressure_percent(F.col("expences"), F.col("revenue")))
+    """``newest_ad_loads`` with their ``pressure``."""
+    pressure = funnel.pressure_percent(F.col("expences"), F.col("revenue"))
+    return newest_ad_loads(ad_stats).withColumn("pressure", pressure)
 
 
 def selling_days_with_pressure(sales_funnel: DataFrame, ad_stats: DataFrame) -> DataFrame:
     """Selling days with that day's ``pressure``, which is 0 without advertising."""
     pressures = ad_days(ad_stats).select(*SKU_DAY_KEY, "pressure")
-    return selling_days(sales_funnel).join(pressures, SKU_DAY_KEY, "left").fillna({"pressure": 0})
+    return join_days(selling_days(sales_funnel), pressures).fillna({"pressure": 0})
+
+
+def join_days(days: DataFrame, other: DataFrame) -> DataFrame:
+    """Left-join two tables of SKU days. Ranking has left both partitioned and sorted, so merging is free."""
+    return days.join(other.hint("merge"), SKU_DAY_KEY, "left")
 
 
 def extract_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product with its category path, which is null for an unknown type."""
-    described = products.join(broadcast_if_small(categories), "type_id", "left")
+    described = unique_by(products, SKU_KEY).join(_register(categories, "type_id"), "type_id", "left")
     return described.select(SELLER, "sku", "offer_id", *CATEGORY_PATH)
 
 
 def extract_advertising(ad_stats: DataFrame) -> DataFrame:
     """Ad spend over ad revenue per SKU day, as a fraction (the budget) and in percent (the pressure)."""
-    return describe_advertising(ad_days(ad_stats))
+    figures = advertising_figures(F.col("expences"), F.col("revenue"))
+    return newest_ad_loads(ad_stats).withColumns(figures).select(SELLER, "sku", DAY, *figures)
 
 
-def describe_advertising(days: DataFrame) -> DataFrame:
-    """The columns of ``extract_advertising`` for ad loads that are already one per SKU day."""
-    spend, revenue = F.col("expences"), F.col("revenue")
-    return days.select(
-        SELLER,
-        "sku",
-        DAY,
-        ratio(spend, revenue).alias("advertising_budget_today"),
-        funnel.pressure_percent(spend, revenue).alias("advertising_pressure_today"),
-    )
+def advertising_figures(spend: Column, revenue: Column) -> dict[str, Column]:
+    """The budget and the pressure of one ad load."""
+    return {
+        "advertising_budget_today": ratio(spend, revenue),
+        "advertising_pressure_today": funnel.pressure_percent(spend, revenue),
+    }
 
 
 def extract_prices(price_history: DataFrame, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
@@ -128,40 +148,21 @@ def extract_sales(
     return describe_sales(selling_days(sales_funnel), sellers, assumptions)
 
 
-def describe_sales(
-    days: DataFrame, sellers: DataFrame, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
-) -> DataFrame:
-    """The columns of ``extract_sales`` for funnel rows that are already one per SKU day."""
+def describe_sales(days: DataFrame, sellers: DataFrame, assumptions: Assumptions, *keep: str) -> DataFrame:
+    """The columns of ``extract_sales``, and those in ``keep``, for rows that are already one per SKU day."""
     revenue, units = F.col("revenue"), F.col("ordered_units")
-    return days.join(broadcast_if_small(sellers), SELLER, "left").select(
-        "id",
-        F.col("date_load").alias("created_at"),
-        "project_index",
-        SELLER,
-        "company_name",
-        F.col("name").alias("product"),
-        F.lit(None).cast("string").alias("model"),
-        "sku",
-        DAY,
-        F.round(revenue).cast("long").alias("ordered_amount"),
-        units.alias("units_ordered"),
-        F.col("position_category").cast("decimal(10,2)").alias("search_and_catalog_position"),
-        *(F.col(raw).alias(name) for name, raw in TRAFFIC_COUNTERS.items()),
-        *_conversion_rates(units),
-        ratio(revenue, units).alias("product_price"),
-        funnel.unit_margin(revenue, units, assumptions.margin_share).alias("unit_margin"),
-        F.lit(assumptions.redemption).cast("decimal(10,9)").alias("redemption_prct"),
-    )
-
-
-def _conversion_rates(units: Column) -> list[Column]:
-    """CR1 and CR2 over all traffic, on the product page (pdp) and, for CR1, in search."""
-    to_cart = [
-        funnel.percent_to_rate(F.col(f"conv_tocart{place}")).alias(f"cr1{place}")
-        for place in ("", "_pdp", "_search")
-    ]
-    to_order = [
-        funnel.order_conversion(units, F.col(f"hits_tocart{place}")).alias(f"cr2{place}")
-        for place in ("", "_pdp")
-    ]
-    return to_cart + to_order
+    derived = {
+        **{f"cr1{place}": funnel.percent_to_rate(F.col(f"conv_tocart{place}")) for place in ("", "_pdp", "_search")},
+        **{f"cr2{place}": funnel.order_conversion(units, F.col(f"hits_tocart{place}")) for place in ("", "_pdp")},
+        "product_price": ratio(revenue, units),
+        "unit_margin": funnel.unit_margin(revenue, units, assumptions.margin_share),
+        "redemption_prct": F.lit(assumptions.redemption).cast("decimal(10,9)"),
+    }
+    labelled = days.join(_register(sellers, SELLER), SELLER, "left")
+    return labelled.withColumns(derived).selectExpr(*SALES_COLUMNS, *derived, *keep)
+
+
+def _register(table: DataFrame, key: str) -> DataFrame:
+    """A lookup table, broadcast if it is small, as the category tree and the seller register should be."""
+    lookup = unique_by(table, [key])
+    return F.broadcast(lookup) if is_small(table) else lookup

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adgauge.keys import DAY, SKU_KEY, present
 from adgauge.operators import timeseries
 from adgauge.operators.ranking import first_per_key
+from adgauge.operators.skew import spread
 from adgauge.operators.timeseries import Lookback, calendar_lag, trailing_mean
 
 # The series with a one-day lag, by the stem of their feature names.
@@ -46,8 +47,9 @@ def history_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES)
 
 
 def latest_per_sku(history: DataFrame) -> DataFrame:
-    """The row of each SKU's own last day, however old."""
-    return first_per_key(_with_sku(history), present(history, SKU_KEY), [F.desc(DAY), *present(history, ["id"])])
+    """The row of each SKU's own last day, however old, spread over tasks for the scenarios that follow."""
+    keys = present(history, SKU_KEY)
+    return spread(first_per_key(_with_sku(history), keys, [F.desc(DAY), *present(history, ["id"])]), keys)
 
 
 def last_day_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES) -> DataFrame:

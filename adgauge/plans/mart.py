@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.functions.dates import as_day
 from adgauge.functions.numeric import as_number, clamp_rate
-from adgauge.keys import DAY, SELLER, SKU_DAY_KEY, SKU_KEY, present
+from adgauge.keys import DAY, SELLER, SKU_KEY, present
 from adgauge.plans import extracts
 from adgauge.sources.tables import Sources
 
@@ -79,7 +79,8 @@ def feature_mart(inputs: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPTION
     Costs belong to offer codes, so a SKU with several codes has each day once per code.
     """
     costs = inputs.self_cost.select(*SKU_KEY, "unit_cost_price")
-    joined = _enriched_sales(inputs, assumptions).join(costs, SKU_KEY, "left")
+    days = extracts.join_days(inputs.sales, inputs.advertising)
+    joined = _enriched(days, inputs.categories, inputs.prices, assumptions).join(costs, SKU_KEY, "left")
     return joined.select(*present(joined, MART_COLUMNS))
 
 
@@ -113,19 +114,27 @@ def costs_per_sku(self_cost: DataFrame) -> DataFrame:
 
 
 def daily_metrics(inputs: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """``roll_up(normalize(feature_mart(inputs)))`` without building the mart.
+    """``roll_up(normalize(feature_mart(inputs)))`` without building the mart."""
+    days = extracts.join_days(inputs.sales, inputs.advertising)
+    return complete_days(days, inputs.categories, inputs.prices, inputs.self_cost, assumptions)
+
+
+def complete_days(
+    days: DataFrame, categories: DataFrame, prices: DataFrame, self_cost: DataFrame, assumptions: Assumptions
+) -> DataFrame:
+    """``daily_metrics`` from sales that already carry their advertising figures, or nulls for none.
 
     A day's mart rows differ only in their cost. Reducing the costs first and multiplying the
     counters by their number gives the same rows with neither the fan-out nor the aggregation.
     """
-    days = _enriched_sales(inputs, assumptions).join(costs_per_sku(inputs.self_cost), SKU_KEY, "left")
-    copies = F.coalesce("offer_count", F.lit(1))
+    costed = _enriched(days, categories, prices, assumptions).join(costs_per_sku(self_cost), SKU_KEY, "left")
     fractional = [name for name in AVERAGED + MAXIMIZED if name != "advertising_pressure_today"]
-    return days.withColumns(
-        {name: F.col(name) * copies for name in SUMMED}
-        | {name: F.col(name).cast("double") for name in fractional}
-        | {name: clamp_rate(F.col(name).cast("double")) for name in RATES}
-    ).select(*MART_COLUMNS)
+    daily = (
+        {name: f"{name} * coalesce(offer_count, 1)" for name in SUMMED}
+        | {name: f"double({name})" for name in fractional}
+        | {name: f"least(1, greatest(0, double({name})))" for name in RATES}
+    )
+    return costed.selectExpr(*(f"{daily.get(name, name)} AS {name}" for name in MART_COLUMNS))
 
 
 def read_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +142,11 @@ def read_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_metrics(Extracts.of(Sources.from_folder(spark, data_dir)))
 
 
-def _enriched_sales(inputs: Extracts, assumptions: Assumptions) -> DataFrame:
-    """Sales with all one-to-one data. Ads go first, while both sides are partitioned by SKU day."""
+def _enriched(days: DataFrame, categories: DataFrame, prices: DataFrame, assumptions: Assumptions) -> DataFrame:
     return (
-        inputs.sales.join(inputs.advertising, SKU_DAY_KEY, "left")
-        .fillna({"advertising_budget_today": 0, "advertising_pressure_today": 0})
-        .join(inputs.categories, SKU_KEY, "left")
-        .join(inputs.prices.drop("offer_id"), SKU_KEY, "left")
+        days.fillna({"advertising_budget_today": 0, "advertising_pressure_today": 0})
+        .join(categories, SKU_KEY, "left")
+        .join(prices.drop("offer_id"), SKU_KEY, "left")
         .withColumn("base_fixed_cost_per_unit", F.lit(float(assumptions.fixed_cost_per_unit)))
     )
 

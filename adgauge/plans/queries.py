@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adgauge.keys import DAY, SELLER
-from adgauge.plans import extracts, history, recommend, results, scenarios, uploads
+from adgauge.plans import extracts, forecasting, history, recommend, results, scenarios, uploads
+from adgauge.plans.forecasting import Model
 from adgauge.plans.mart import read_daily_metrics
-from adgauge.plans.scenarios import FORECASTS, PRESSURE, Model
+from adgauge.plans.scenarios import FORECASTS, PRESSURE
 from adgauge.plans.scoring import LinearModel
 from adgauge.sources.tables import Sources, read_table
 
@@ -97,14 +98,14 @@ def custom_pressure_grid(
 ) -> DataFrame:
     """Forecasts and profit at a caller's own candidates, used as given."""
     features = history.last_day_features(read_daily_metrics(spark, data_dir), scenarios.FORMULA_FEATURES)
-    profits = scenarios.scenario_profits(scenarios.forecast_scenarios(features, pressures))
+    profits = scenarios.scenario_profits(forecasting.forecast_scenarios(features, pressures))
     return profits.select(*SKU_DAY, "slot", PRESSURE, *FORECASTS, "expected_profit")
 
 
 def model_scoring(spark: SparkSession, data_dir: str, models: Mapping[str, Model] = CHAINED_MODELS) -> DataFrame:
     """Every scenario scored by a caller's models."""
     features = history.last_day_features(read_daily_metrics(spark, data_dir))
-    return scenarios.forecast_scenarios(features, models=models).select(*SKU_DAY, PRESSURE, *FORECASTS)
+    return forecasting.forecast_scenarios(features, models=models).select(*SKU_DAY, PRESSURE, *FORECASTS)
 
 
 def optimal_pressure_with_models(

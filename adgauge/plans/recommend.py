@@ -9,8 +9,9 @@ from pyspark.sql.types import DoubleType, IntegerType
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.keys import DAY, SELLER, SKU_DAY_KEY, present
 from adgauge.operators.ranking import first_per_key, top_per_key
-from adgauge.plans import history, mart, scenarios
-from adgauge.plans.scenarios import ALL_PRESSURES, FORECASTS, PRESSURE, Model
+from adgauge.plans import forecasting, history, mart, scenarios
+from adgauge.plans.forecasting import Model
+from adgauge.plans.scenarios import ALL_PRESSURES, FORECASTS, PRESSURE
 from adgauge.sources.schemas import DATE, TEXT, WHOLE, Table
 from adgauge.sources.tables import Sources
 
@@ -39,7 +40,7 @@ def recommend(
         sources: the raw tables.
         seller: the one seller to run for; all sellers by default.
         pressures: the candidates, in whole percent.
-        models: replacements for the built-in formulas; see ``scenarios.forecast_scenarios``.
+        models: replacements for the built-in formulas; see ``forecasting.forecast_scenarios``.
         assumptions: the business constants.
     """
     inputs = mart.Extracts.of(sources.for_seller(seller), assumptions)
@@ -50,8 +51,8 @@ def recommend_from_daily(
     daily: DataFrame, pressures: Iterable[int] = ALL_PRESSURES, models: Mapping[str, Model] | None = None
 ) -> DataFrame:
     """``recommend`` starting from typed daily metrics, one row per SKU day."""
-    if scenarios.checked_models(models):
-        predictions = scenarios.forecast_scenarios(history.last_day_features(daily), pressures, models)
+    if forecasting.checked_models(models):
+        predictions = forecasting.forecast_scenarios(history.last_day_features(daily), pressures, models)
         return select_best_pressure(scenarios.scenario_profits(predictions))
     return as_result(best_scenarios(last_day_baselines(daily), present(daily, SKU_DAY_KEY), pressures))
 

@@ -1,24 +1,14 @@
-"""Scenarios: what would happen to a SKU at each candidate pressure, and what it would earn."""
+"""Scenarios: what the built-in formulas expect of a SKU at a candidate pressure, and what it would earn."""
 
 import operator
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions import forecast, profit
-from adgauge.functions.numeric import (
-    Values,
-    as_number,
-    clamp_rate,
-    finite,
-    mean_of_known,
-    number_or_zero,
-    within,
-)
+from adgauge.functions.numeric import Values, as_number, mean_of_known, number_or_zero, within
 from adgauge.plans import history
-from adgauge.plans.scoring import PandasModel, predict_nested, with_prediction
 
 PRESSURE = "candidate_pressure"
 ALL_PRESSURES = range(101)
@@ -63,10 +53,7 @@ class Scenario(dict[str, Values]):
         return F.col(name)
 
 
-ExpressionModel = Callable[[Scenario], Column]
-Model = PandasModel | Transformer | ExpressionModel
-
-FORMULAS: dict[str, ExpressionModel] = {
+FORMULAS: dict[str, Callable[[Scenario], Values]] = {
     "position": lambda s: forecast.position(s["base_position"], s["base_pressure"], s[PRESSURE]),
     "impressions": lambda s: forecast.impressions(s["base_impressions"], s[PRESSURE], s["expected_position"]),
     "cr1": lambda s: forecast.cart_rate(s["base_cr1"], s[PRESSURE]),
@@ -94,6 +81,11 @@ def economics(rows: DataFrame) -> dict[str, Column]:
     }
 
 
+def expected_orders(scenario: Scenario) -> Values:
+    """The orders of a scenario whose impressions and rates are known."""
+    return forecast.orders(*(scenario[f"expected_{target}"] for target in ("impressions", "cr1", "cr2")))
+
+
 def earnings(scenario: Scenario) -> dict[str, Values]:
     """Revenue, ad cost and profit of a scenario whose orders are known."""
     orders = scenario["expected_orders"]
@@ -111,7 +103,7 @@ def forecasts_at(pressure: Values, baseline: Mapping[str, Values] | None = None)
     scenario = Scenario({**(baseline or {}), PRESSURE: pressure})
     for target in TARGETS:
         scenario[f"expected_{target}"] = FORMULAS[target](scenario)
-    scenario["expected_orders"] = _orders(scenario)
+    scenario["expected_orders"] = expected_orders(scenario)
     return scenario
 
 
@@ -137,110 +129,8 @@ def pressure_array(pressures: Iterable[int]) -> Column:
     return F.expr(f"CAST(array({listed}) AS array<int>)")
 
 
-def expand_pressures(rows: DataFrame, pressures: Iterable[int] = ALL_PRESSURES) -> DataFrame:
-    """Each row once per candidate. ``slot`` is the candidate's place in the list, from 1."""
-    return _unnest(_with_grid(rows, pressures))
-
-
-def forecast_scenarios(
-    rows: DataFrame, pressures: Iterable[int] = ALL_PRESSURES, models: Mapping[str, Model] | None = None
-) -> DataFrame:
-    """Each feature row once per candidate pressure, with the five ``FORECASTS``.
-
-    ``models`` replaces the formula of any of the ``TARGETS`` by an object with a pandas ``predict``,
-    an MLlib transformer, or a function from a ``Scenario`` to a Column. A model sees all columns,
-    the candidate and the earlier forecasts. Its rates are clamped to [0, 1]; its position and
-    impressions are taken as they are.
-    """
-    models = checked_models(models)
-    frame = _with_grid(rows.withColumns(starting_point(rows)), pressures)
-    # A row's scenarios stay nested in it until the last pandas model has run.
-    nested = max((i + 1 for i, target in enumerate(TARGETS) if _is_pandas(models.get(target))), default=0)
-    for target in TARGETS[:nested]:
-        frame = _forecast_nested(frame, target, models.get(target))
-    frame = _unnest(frame)
-    for target in TARGETS[nested:]:
-        frame = _forecast_flat(frame, target, models.get(target))
-    orders = _orders(_zero_filled(Scenario()))
-    return frame.withColumn("expected_orders", orders).drop(*LEVEL_INPUTS, *RATE_INPUTS)
-
-
-def predict_metrics(
-    features: DataFrame, pressures: Iterable[int] = ALL_PRESSURES, models: Mapping[str, Model] | None = None
-) -> DataFrame:
-    """``forecast_scenarios`` for the last day of every SKU in a table of history features."""
-    return forecast_scenarios(history.latest_per_sku(features), pressures, models)
-
-
 def scenario_profits(predictions: DataFrame) -> DataFrame:
     """Add expected revenue, ad cost, unit cost and profit to scenarios with ``expected_orders``."""
     inputs = {name: number_or_zero(predictions, name) for name in ("expected_orders", PRESSURE)}
     scenario = Scenario(inputs | economics(predictions))
     return predictions.withColumns({"unit_cost": scenario["unit_cost"], **earnings(scenario)})
-
-
-def checked_models(models: Mapping[str, Model] | None) -> dict[str, Model]:
-    """The models that are set. A misspelt target is an error, not a silent return to the formula."""
-    given = {target: model for target, model in (models or {}).items() if model is not None}
-    if unknown := sorted(given.keys() - set(TARGETS)):
-        raise ValueError(f"no forecast is named {unknown}; the targets are {list(TARGETS)}")
-    return given
-
-
-def _orders(scenario: Scenario) -> Values:
-    return forecast.orders(*(scenario[f"expected_{target}"] for target in ("impressions", "cr1", "cr2")))
-
-
-def _is_pandas(model: Model | None) -> bool:
-    return hasattr(model, "predict") and not isinstance(model, Transformer)
-
-
-def _with_grid(rows: DataFrame, pressures: Iterable[int]) -> DataFrame:
-    listed = list(pressures)
-    slots = pressure_array(range(1, len(listed) + 1)).alias("slot")
-    gridded = rows.withColumn("_grid", F.arrays_zip(slots, pressure_array(listed).alias(PRESSURE)))
-    return gridded if listed else gridded.limit(0)
-
-
-def _unnest(frame: DataFrame) -> DataFrame:
-    # Before a plain inline, Spark tests the array for emptiness, which would run every model twice.
-    return frame.select("*", F.inline_outer("_grid")).drop("_grid")
-
-
-def _accept(target: str, value: Column) -> Column:
-    number = finite(value.cast("double"))
-    return clamp_rate(number) if target in RATE_TARGETS else number
-
-
-def _expression(target: str, model: ExpressionModel | None, scenario: Scenario) -> Column:
-    return FORMULAS[target](_zero_filled(scenario)) if model is None else _accept(target, model(scenario))
-
-
-def _zero_filled(scenario: Scenario) -> Scenario:
-    """The scenario as formulas read it: a forecast that a model left null counts as 0."""
-    return Scenario(scenario | {name: F.coalesce(scenario[name], F.lit(0.0)) for name in FORECASTS})
-
-
-def _forecast_flat(frame: DataFrame, target: str, model: Model | None) -> DataFrame:
-    name = f"expected_{target}"
-    if isinstance(model, Transformer):
-        return with_prediction(frame, name, model).withColumn(name, _accept(target, F.col(name)))
-    return frame.withColumn(name, _expression(target, model, Scenario()))
-
-
-def _forecast_nested(frame: DataFrame, target: str, model: Model | None) -> DataFrame:
-    name = f"expected_{target}"
-    fields = frame.schema["_grid"].dataType.elementType.fieldNames()
-    if isinstance(model, Transformer):
-        flat = _forecast_flat(_unnest(frame), target, model)
-        return flat.withColumn("_grid", F.array(F.struct(*fields, name))).drop(*fields, name)
-    if _is_pandas(model):
-        values = predict_nested(frame, "_grid", model)
-        grid = F.zip_with("_grid", values, lambda entry, value: entry.withField(name, _accept(target, value)))
-        return frame.withColumn("_grid", grid)
-
-    def extend(entry: Column) -> Column:
-        scenario = Scenario({field: entry[field] for field in fields})
-        return entry.withField(name, _expression(target, model, scenario))
-
-    return frame.withColumn("_grid", F.transform("_grid", extend))

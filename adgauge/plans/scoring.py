@@ -1,6 +1,6 @@
 """Running a caller's pandas or MLlib model over a DataFrame."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+Step = Callable[[pd.DataFrame], np.ndarray]
 
 # Bounds the memory of the frame that a model is handed.
-ROWS_PER_CALL = 50_000
+ROWS_PER_CALL = 20_000
 
 
 class PandasModel(Protocol):
@@ -42,36 +45,47 @@ class LinearModel:
         return total
 
 
-def predict_nested(frame: DataFrame, nested: str, model: PandasModel) -> Column:
-    """An array with the model's value for each struct of the array column ``nested``.
+def predict(model: PandasModel, rows: pd.DataFrame) -> np.ndarray:
+    """The model's value for each row; NaN where it gives no finite number."""
+    wanted = wanted_columns(model)
+    values = np.asarray(model.predict(rows[wanted] if wanted else rows), dtype=float).reshape(len(rows))
+    return np.where(np.isfinite(values), values, np.nan)
+
+
+def wanted_columns(model: PandasModel) -> list[str]:
+    """The columns that the model asks for; none if it takes all."""
+    return [str(name) for name in getattr(model, "feature_names_in_", ())]
+
+
+def extend_nested(frame: DataFrame, nested: str, shared: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
+    """Add a double field per step to every struct in the array column ``nested``. NaN becomes null.
 
-    The model sees one row per struct: the struct's fields beside the other columns. Those are
-    repeated only inside the Python worker, so wide features cross over once, not once per struct.
-    NaN comes back as null.
+    A step sees one row per struct: the ``shared`` columns, the struct's fields, and the results of
+    earlier steps. Rows are repeated only inside the Python worker, so wide features cross over once
+    rather than once per struct and step.
     """
-    wanted = [str(name) for name in getattr(model, "feature_names_in_", ())]
-    shared = [name for name in frame.columns if name != nested and (not wanted or name in wanted)]
+    own_fields = frame.schema[nested].dataType.elementType.fields
+    element = StructType([*own_fields, *(StructField(name, DoubleType()) for name in steps)]).toNullable()
 
-    @F.arrow_udf("array<double>")
-    def predict(rows: pa.Array) -> pa.Array:
-        lists = rows.field(nested)
-        sizes = lists.value_lengths().to_numpy()
+    @F.arrow_udf(ArrayType(element))
+    def extend(rows: pa.Array) -> pa.Array:
+        sizes = rows.field(nested).value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(rows)), sizes)
         outer = pa.RecordBatch.from_struct_array(rows).select(shared).to_pandas(date_as_object=False)
-        inner = pa.RecordBatch.from_struct_array(lists.flatten()).to_pandas()
-        values = np.empty(len(owners))
+        inner = pa.RecordBatch.from_struct_array(rows.field(nested).flatten())
+        results = {name: np.empty(len(owners)) for name in steps}
         for start in range(0, len(owners), ROWS_PER_CALL):
             part = slice(start, start + ROWS_PER_CALL)
-            halves = [outer.take(owners[part]), inner.iloc[part]]
-            for half in halves:
-                half.index = pd.RangeIndex(len(half))
-            flat = pd.concat(halves, axis=1, copy=False)
-            scores = model.predict(flat[wanted] if wanted else flat)
-            values[part] = np.asarray(scores, dtype=float).reshape(len(flat))
+            flat = outer.take(owners[part])
+            flat.index = pd.RangeIndex(len(flat))
+            flat[inner.schema.names] = inner[part].to_pandas()
+            for name, step in steps.items():
+                flat[name] = results[name][part] = step(flat)
+        fields = [*inner.columns, *(pa.array(values, from_pandas=True) for values in results.values())]
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(values, from_pandas=True))
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, element.names))
 
-    return predict(F.struct(nested, *shared))
+    return frame.withColumn(nested, extend(F.struct(nested, *shared)))
 
 
 def with_prediction(frame: DataFrame, name: str, model: Transformer) -> DataFrame:

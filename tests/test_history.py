@@ -35,4 +35,5 @@ def test_a_repeated_day_does_not_multiply_rows(spark):
 @pytest.mark.parametrize("read", [read_daily_metrics, rollup_uploads])
 def test_last_day_features_equal_the_last_row_of_the_history(spark, awkward_dir, read):
     daily = read(spark, awkward_dir)
-    assert_same_rows(history.last_day_features(daily), history.latest_per_sku(history.history_features(daily)))
+    last_rows = history.latest_per_sku(history.history_features(daily))
+    assert_same_rows(history.last_day_features(daily)[last_rows.columns], last_rows)

@@ -86,7 +86,7 @@ def test_a_failed_run_resumes_after_its_last_finished_stage(spark, awkward_dir,
     # With empty sources, only the saved stages can lead to the right result.
     second = RunFolder(spark, tmp_path, "by hand")
     assert_same_rows(run_stages(second, sources(spark)), recommend(given))
-    assert [name for name in STAGES if second.reports[name].seconds is not None] == list(STAGES[7:])
+    assert tuple(second.reports) == STAGES[7:]
     assert other.count() == 3
 
 

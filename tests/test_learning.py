@@ -19,6 +19,10 @@ from tests.compare import assert_same_rows, run_sql
 from tests.rows import day, sources, table, values
 
 
+def examples_of(daily):
+    return forecaster.examples(forecaster.model_days(daily))
+
+
 def daily_of(spark, **rows):
     return mart.daily_metrics(mart.Extracts.of(sources(spark, **rows)))
 
@@ -44,7 +48,7 @@ def test_neither_training_nor_scoring_sees_the_day_being_predicted(spark, awkwar
     altered = daily.withColumns({name: F.when(last_day, 1).otherwise(F.col(name)) for name in ACTUALS.values()})
     predictions = []
     for days in (daily, altered):
-        rows = forecaster.examples(days)
+        rows = examples_of(days)
         forecaster.train(rows, tmp_path)
         models = [Forecaster.load(spark, tmp_path, target) for target in TARGETS]
         predictions.append([forecaster.holdout_predictions(rows, model).drop("actual") for model in models])
@@ -54,7 +58,7 @@ def test_neither_training_nor_scoring_sees_the_day_being_predicted(spark, awkwar
 
 def test_without_training_rows_a_model_repeats_the_day_before(spark, tmp_path):
     funnel = [{"date_period": day(n), "position_category": 10 * n} for n in (1, 2, 3, 14)]
-    rows = forecaster.examples(daily_of(spark, sales_funnel=funnel))
+    rows = examples_of(daily_of(spark, sales_funnel=funnel))
     forecaster.train(rows, tmp_path)
     predictions = forecaster.holdout_predictions(rows, Forecaster.load(spark, tmp_path, "position"))
     assert values(predictions, "actual", "baseline", "predicted") == [(20, 10, 10), (30, 20, 20)]
@@ -88,7 +92,7 @@ def test_selection_finds_the_rule_that_each_seller_follows(spark):
         for seller, position in positions.items()
         for n in range(1, 61)
     ]
-    errors = selection.validation_errors(forecaster.examples(daily_of(spark, sales_funnel=funnel)))
+    errors = selection.validation_errors(examples_of(daily_of(spark, sales_funnel=funnel)))
     errors = errors.where("target = 'position'")
     fixed_rules = values(errors.where("customer_key = 'steady' AND setting LIKE '%day%'"), "setting", "mae")
     assert dict(fixed_rules) == pytest.approx({"1 day": 60, "5 days": 36, "30 days": 30})

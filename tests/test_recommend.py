@@ -80,8 +80,8 @@ def test_all_history_features_share_one_window(spark, awkward_dir):
     assert (plan.count("Window ["), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
 
 
-def test_each_pandas_model_runs_once(spark, data_dir):
-    assert physical_plan(model_scoring(spark, data_dir)).count("predict(") == 4
+def test_four_pandas_models_share_one_trip_to_python(spark, data_dir):
+    assert physical_plan(model_scoring(spark, data_dir)).count("ArrowEvalPython") == 1
 
 
 def test_the_search_loop_is_small_enough_for_the_jvm_to_compile(spark, data_dir, configure):

@@ -7,8 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from adgauge.plans.forecasting import expand_pressures, predict_metrics
 from adgauge.plans.recommend import select_best_pressure
-from adgauge.plans.scenarios import FORECASTS, PRESSURE, expand_pressures, predict_metrics, scenario_profits
+from adgauge.plans.scenarios import FORECASTS, PRESSURE, scenario_profits
 from adgauge.plans.scoring import LinearModel
 from tests.rows import day, frame, values
 
