@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adgauge.jobs import staged
 from adgauge.jobs.refresh import IncrementalResults
-from adgauge.jobs.store import ParquetStore, describe_save, save_uploads
+from adgauge.jobs.store import ParquetStore, RejectedResults, describe_save, save_uploads
 from adgauge.keys import DAY, SELLER
 from adgauge.plans import mart, uploads
 from adgauge.plans.recommend import recommend, recommend_every_day, recommend_from_daily
@@ -40,11 +40,18 @@ def seller_run_to_store(
     runs_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """One seller's staged run, saved into the recommendations; the table, with what happened to each row."""
+    """One seller's staged run, saved into the recommendations; the table, with what happened to each row.
+
+    If a figure does not fit its stored type, the error is logged and every row shows as kept.
+    """
     result = staged.run_stages(_run(spark, runs_dir, run_id), Sources.from_folder(spark, data_dir), seller)
     store = _store(spark, data_dir, store_dir)
     before = store.read()
-    saved = store.save(result)
+    try:
+        saved = store.save(result)
+    except RejectedResults:
+        logger.exception("the run of %s was not saved", seller)
+        saved = result.limit(0)
     table = describe_save(before, saved, store.read()).drop("created_at")
     return table.withColumns({name: table[name].cast("double") for name in RESULT_FIGURES})
 
@@ -87,7 +94,8 @@ def stage_row_counts(
 def backfill_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The best pressure for every past selling day, stored with one folder per day."""
     days = recommend_every_day(mart.read_daily_metrics(spark, data_dir)).select(SELLER, "sku", DAY, *SUMMARY)
-    return replace_partitions(days, output or scratch_folder(spark, "backfill"), DAY, keep_others=False)
+    output = output or scratch_folder(spark, "backfill")
+    return replace_partitions(days.hint("rebalance", DAY), output, DAY, keep_others=False)
 
 
 def incremental_refresh(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS_PER_PARTITION = 4
+MATCHES_PER_TASK = 1000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -27,9 +28,9 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(frame: DataFrame, column: str) -> DataFrame:
     """Deal out rows that are about to be multiplied, which Spark would pack into few tasks by their size."""
-    return frame.repartition(shuffle_partitions(frame), *keys)
+    return frame.repartition(shuffle_partitions(frame), column)
 
 
 def with_group_summary(
@@ -49,3 +50,21 @@ def with_group_summary(
         .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(summaries, [*keys, "_salt"], "left").select(*frame.columns, *summary)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join in which a key may have a great many ``right`` rows, which differ in ``spread_by``.
+
+    Spark cannot split the right side of a left join, so one task would write all of a crowded
+    key's rows. Such keys are cut into parts of about ``MATCHES_PER_TASK`` and joined apart. One
+    small job on ``right`` first checks whether there are any.
+    """
+    keys = list(keys)
+    parts = right.groupBy(*keys).agg(F.ceil(F.count("*") / MATCHES_PER_TASK).alias("_parts"))
+    crowded = parts.where("_parts > 1")
+    if crowded.isEmpty():
+        return left.join(right, keys, "left")
+    usual = left.join(crowded, keys, "left_anti").join(right.join(crowded, keys, "left_anti"), keys, "left")
+    copies = left.join(crowded, keys).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
+    cut = right.join(crowded, keys).withColumn("_part", F.pmod(F.xxhash64(spread_by), "_parts"))
+    return usual.unionByName(copies.join(cut, [*keys, "_parts", "_part"]).drop("_parts", "_part"))

@@ -91,6 +91,12 @@ def current_value(name: str) -> Column:
     return F.expr(f"{_at_age_zero(name)} AS `{name}`")
 
 
+def near_days_of(table: DataFrame, batch: DataFrame, day: str, margin: int = 0) -> DataFrame:
+    """The rows of ``table`` within ``margin`` days of the span of a stored ``batch``, as a filter for its scan."""
+    first, last = batch.select(F.date_sub(F.min(day), margin), F.date_add(F.max(day), margin)).first()
+    return table.where(F.col(day).between(first, last))
+
+
 def as_of_join(days: DataFrame, changes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row of ``days`` the other columns of its key's last change on or before that day.
 

@@ -48,8 +48,8 @@ def history_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES)
 
 def latest_per_sku(history: DataFrame) -> DataFrame:
     """The row of each SKU's own last day, however old, spread over tasks for the scenarios that follow."""
-    keys = present(history, SKU_KEY)
-    return spread(first_per_key(_with_sku(history), keys, [F.desc(DAY), *present(history, ["id"])]), keys)
+    newest_first = [F.desc(DAY), *present(history, ["id"])]
+    return spread(first_per_key(_with_sku(history), present(history, SKU_KEY), newest_first), "sku")
 
 
 def last_day_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES) -> DataFrame:

@@ -10,6 +10,7 @@ from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.functions.dates import as_day
 from adgauge.functions.numeric import as_number, clamp_rate
 from adgauge.keys import DAY, SELLER, SKU_KEY, present
+from adgauge.operators.skew import fan_out_join
 from adgauge.plans import extracts
 from adgauge.sources.tables import Sources
 
@@ -78,9 +79,9 @@ def feature_mart(inputs: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPTION
 
     Costs belong to offer codes, so a SKU with several codes has each day once per code.
     """
-    costs = inputs.self_cost.select(*SKU_KEY, "unit_cost_price")
+    costs = inputs.self_cost.withColumnRenamed("offer_id", "cost_offer")
     days = extracts.join_days(inputs.sales, inputs.advertising)
-    joined = _enriched(days, inputs.categories, inputs.prices, assumptions).join(costs, SKU_KEY, "left")
+    joined = fan_out_join(_enriched(days, inputs.categories, inputs.prices, assumptions), costs, SKU_KEY, "cost_offer")
     return joined.select(*present(joined, MART_COLUMNS))
 
 

@@ -102,7 +102,7 @@ def pressure_quantiles(
     percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99),
 ) -> DataFrame:
     """Approximate percentiles of unrounded daily pressure per top-level category."""
-    value = F.try_divide(F.col("expences") * 100, F.col("revenue")).cast("double")
+    value = ratio(F.col("expences") * 100, F.col("revenue"))
     estimates = F.percentile_approx(value, [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
     points = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "pressure")
     return (

@@ -13,8 +13,8 @@ from adgauge.session import small_frame
 from adgauge.sources import catalog, snapshots
 from adgauge.sources.csv_files import read_csv, write_csv
 from adgauge.sources.files import scratch_folder
-from adgauge.sources.schemas import TABLES
-from adgauge.sources.tables import read_table
+from adgauge.sources.schemas import SOURCE_TABLES, TABLES
+from adgauge.sources.tables import read_table, read_tables
 
 PRICES_SINCE = """
 SELECT h.customer_key, h.product_id, h.offer_id, h.price, h.created_at, p.type_id
@@ -34,13 +34,14 @@ def bound_sql_read(
     data_dir: str,
     sellers: Sequence[str] = ("SL_7001", "SL_7001' OR '1'='1"),
     since: datetime = datetime(2025, 12, 1),
+    query: str = PRICES_SINCE,
 ) -> DataFrame:
     """Recent prices of each of ``sellers``, by one parameterized query per seller.
 
     The second default looks like SQL. Being bound as a value, it matches only a seller of that name.
     """
-    catalog.register_tables(spark, data_dir, ["price_history", "products"])
-    calls = [catalog.read_sql(spark, PRICES_SINCE, {"seller": seller, "since": since}) for seller in sellers]
+    catalog.register_tables(read_tables(spark, data_dir, *SOURCE_TABLES))
+    calls = [catalog.read_sql(spark, query, {"seller": seller, "since": since}) for seller in sellers]
     numbered = (rows.select(F.lit(number).alias("call_no"), "*") for number, rows in enumerate(calls, 1))
     return reduce(DataFrame.union, numbered)
 
@@ -49,7 +50,7 @@ def bound_sql_statement(
     spark: SparkSession, data_dir: str, ranges: Sequence[tuple[date, date]] = ARCHIVED_RANGES
 ) -> DataFrame:
     """Copy date ranges of ad statistics into a new archive table, and total it by seller and month."""
-    catalog.register_tables(spark, data_dir, ["ad_stats"])
+    catalog.register_tables(read_tables(spark, data_dir, "ad_stats"))
     archive = _unused_name("ad_stats_archive")
     no_rows = small_frame(spark, [], TABLES["ad_stats"].schema)
     catalog.write_table(no_rows, archive, "fail", scratch_folder(spark, archive))

@@ -5,13 +5,15 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adgauge.operators.skew import with_group_summary
+from adgauge.operators.skew import shuffle_partitions, with_group_summary
 from adgauge.sources.layouts import replace_partitions
 
 # What may not appear in a run's folder name, and the folder of a run without a usable name.
 UNSAFE_CHARACTERS = r"[^a-zA-Z0-9_.-]+"
 UNNAMED_RUN = "local"
 
+LINES_PER_FILE = 250_000
+
 
 def run_folder(run_id: str) -> str:
     """A folder name for ``run_id`` that cannot lead out of its parent."""
@@ -32,8 +34,11 @@ def archive_runs(lines: DataFrame, root: str) -> DataFrame:
     the one with the greatest ``line_id`` counts as written last.
     """
     named = lines.withColumn("folder", run_folder_of(F.col("run_id")))
-    owned = with_group_summary(named, ["folder"], {"last_run": F.max_by("run_id", "line_id")}, "line_id")
-    return replace_partitions(owned.where("run_id = last_run").drop("last_run"), root, "folder", keep_others=True)
+    summary = {"last_run": F.max_by("run_id", "line_id"), "files": F.ceil(F.count("*") / LINES_PER_FILE)}
+    kept = with_group_summary(named, ["folder"], summary, spread_by="line_id").where("run_id = last_run")
+    # Most runs are tiny, so the work is in the number of files, which is what gets dealt out evenly.
+    by_file = kept.repartition(shuffle_partitions(lines), "folder", F.pmod(F.xxhash64("line_id"), "files"))
+    return replace_partitions(by_file.drop(*summary), root, "folder", keep_others=True)
 
 
 def summarize_archive(archive: DataFrame) -> DataFrame:

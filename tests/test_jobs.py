@@ -3,6 +3,7 @@
 import logging
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -16,7 +17,7 @@ from adgauge.keys import SKU_DAY_KEY
 from adgauge.operators import skew
 from adgauge.sources.schemas import TABLES, WAREHOUSE_TABLES
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, day, failing, sources, table, values
+from tests.rows import arrow_table, at, day, failing, sources, table, values
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -74,6 +75,14 @@ def test_running_a_seller_twice_leaves_the_same_table(spark, awkward_dir, tmp_pa
     assert len(tables[0]["id"].unique()) == tables[0].num_rows
 
 
+def test_a_run_with_an_oversized_figure_keeps_every_stored_row(spark, tmp_path):
+    rows = {"sales_funnel": [{}, {"sku": 2, "hits_view_search": 10**15}], "recommendations": [{"expected_profit": 7}]}
+    for name in WAREHOUSE_TABLES:
+        pq.write_table(arrow_table(name, rows.get(name, [])), tmp_path / f"{name}.parquet")
+    stored = queries.seller_run_to_store(spark, str(tmp_path), seller="A")
+    assert values(stored, "sku", "expected_profit", "action") == [(1, 7, "kept")]
+
+
 def test_a_failed_run_resumes_after_its_last_finished_stage(spark, awkward_dir, tmp_path, caplog):
     given = Sources.from_folder(spark, awkward_dir)
     other = RunFolder(spark, tmp_path, "other").stage("daily_metrics", lambda: spark.range(3))

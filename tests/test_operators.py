@@ -14,6 +14,7 @@ from adgauge.operators.regression import moment_matrices, ridge
 from adgauge.operators.timeseries import as_of_join
 from adgauge.session import small_frame
 from adgauge.sources.files import materialize
+from tests.compare import assert_same_rows
 from tests.plans import physical_plan
 from tests.rows import day, values
 
@@ -64,6 +65,14 @@ def test_group_summary_spreads_a_hot_key_over_tasks(spark, many_partitions):
     assert max(values(per_task, "n")) < 1500
 
 
+def test_fan_out_join_spreads_a_crowded_key_over_tasks(spark, many_partitions):
+    left = spark.range(12).selectExpr("id % 4 AS key", "id AS day")
+    right = spark.range(30_002).selectExpr("if(id < 30000, 0, 1) AS key", "id AS offer")
+    joined = skew.fan_out_join(left, right, ["key"], spread_by="offer")
+    assert_same_rows(joined, left.join(right, "key", "left"))
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 30_000
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, many_partitions, monkeypatch):
     lookup = materialize(spark.range(100), "lookup")
     assert "BroadcastHashJoin" in physical_plan(spark.range(9).join(skew.broadcast_if_small(lookup), "id"))

@@ -1,9 +1,11 @@
 """Files, tables and databases give back what they were given."""
 
 from datetime import UTC, datetime
+from decimal import Decimal
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,10 +16,10 @@ from adgauge.sources import catalog, files, snapshots
 from adgauge.sources.csv_files import read_csv, write_csv
 from adgauge.sources.layouts import replace_partitions
 from adgauge.sources.tables import Sources, read_table
-from adgauge.sources.versioned import VersionedTable
+from adgauge.sources.versioned import COMPACT_AFTER, VersionedTable
 from tests.awkward import CODES, RUN_IDS, TITLES
 from tests.compare import assert_same_rows
-from tests.rows import failing, frame, table, values
+from tests.rows import at, day, failing, frame, table, values
 
 
 @pytest.fixture
@@ -27,7 +29,7 @@ def pairs(spark):
 
 @pytest.fixture
 def versioned(spark, tmp_path):
-    return VersionedTable(spark, tmp_path, StructType.fromDDL("key int, value string"), ["key"], compact_after=3)
+    return VersionedTable(spark, tmp_path, StructType.fromDDL("key int, value string"), ["key"])
 
 
 def test_csv_keeps_any_text_and_tells_null_from_empty(spark, tmp_path):
@@ -68,7 +70,7 @@ def test_rewritten_partitions_replace_their_rows(pairs, tmp_path, keep_others, l
 def test_upserts_replace_by_key_through_compactions(versioned, pairs):
     assert versioned.read().isEmpty() and not versioned.exists()
     expected = {}
-    for step in range(9):
+    for step in range(COMPACT_AFTER + 3):
         changes = {step % 4: f"v{step}", 10 + step: None}
         versioned.upsert(pairs(*changes.items()))
         expected |= changes
@@ -125,6 +127,13 @@ def test_a_database_read_is_complete_however_it_is_divided(spark, awkward_dir, d
     assert_same_rows(copy, ads)
 
 
+def test_times_come_back_from_a_database_unshifted(spark, database, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    for name in ("ad_stats", "recommendations"):
+        database.write(table(spark, name, {}), name)
+        assert_same_rows(database.read(name), table(spark, name, {}))
+
+
 def test_database_write_modes(spark, database):
     rows = table(spark, "sellers", {"project_index": None})
     database.write(rows, "sellers", "fail")
@@ -138,6 +147,15 @@ def test_database_write_modes(spark, database):
         database.write(rows, "sellers; DROP TABLE sellers")
 
 
+def test_database_statements_bind_values_and_fail_as_a_whole(spark, database):
+    database.write(table(spark, "ad_stats", {}, {"date_period": day(2)}), "ad_stats")
+    restate = 'UPDATE ad_stats SET "expences" = ?, "date_load" = ? WHERE "date_period" >= ?'
+    assert database.update(restate, Decimal("7.5"), at(9), day(2)) == 1
+    with pytest.raises(Py4JJavaError):
+        database.execute("DELETE FROM ad_stats", "DELETE FROM no_such_table")
+    assert values(database.read("ad_stats"), "expences", "date_load") == [(7.5, at(9)), (10, at(1, 9))]
+
+
 def test_recommendations_from_a_database_equal_those_from_files(spark, awkward_dir, database):
     given = Sources.from_folder(spark, awkward_dir)
     for name, rows in given._asdict().items():
