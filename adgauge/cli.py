@@ -28,6 +28,7 @@ from adgauge.sources.layouts import write_by_seller
 from adgauge.sources.sample import sample_sources
 from adgauge.sources.schemas import TABLES
 from adgauge.sources.tables import Sources, read_table
+from adgauge.sources.versioned import VersionedTable
 from adgauge.streaming import days, derived, sessions
 from adgauge.streaming.live import read_loads
 
@@ -123,7 +124,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the listed queries on a data folder, and show or write its result."""
-    result = QUERIES[args.name](spark, args.data)
+    _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or write the current rows of a store, a refreshed table or a stream's result."""
+    _deliver(VersionedTable.open(spark, args.table).read(), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.output:
         result.show()
     else:
@@ -206,9 +215,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     options.add_argument("--files-per-batch", type=int)
 
-    options = command("query", query)
-    options.add_argument("name", choices=QUERIES, metavar="NAME")
-    options.add_argument("--data", required=True)
-    options.add_argument("--output")
-    options.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
+    query_options = command("query", query)
+    query_options.add_argument("name", choices=QUERIES, metavar="NAME")
+    query_options.add_argument("--data", required=True)
+    export_options = command("export", export)
+    export_options.add_argument("table", help="folder of numbered versions")
+    for options in (query_options, export_options):
+        options.add_argument("--output", help="default: show the first rows")
+        options.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     return parser

@@ -9,6 +9,7 @@ from adgauge.keys import DAY, SELLER, SKU_KEY
 from adgauge.operators.reshape import one_row_each
 from adgauge.plans.extracts import extract_categories, selling_days, selling_days_with_pressure
 
+CALIBRATED = ["position", "log_impressions", "cr1", "cr2"]
 # Below this sum of squares, a category's prices count as never having moved.
 MIN_PRICE_VARIATION = 1e-9
 
@@ -23,15 +24,14 @@ def calibrate_forecast(daily: DataFrame) -> DataFrame:
     levels = levels.withColumnsRenamed(
         {"search_and_catalog_position": "position", "advertising_pressure_today": "step"}
     )
-    targets = ["position", "log_impressions", "cr1", "cr2"]
     by_day = Window.partitionBy(*SKU_KEY).orderBy(DAY)
     overnight = levels.select(
         SELLER,
         F.datediff(DAY, F.lag(DAY).over(by_day)).alias("days_apart"),
-        *((F.col(name) - F.lag(name).over(by_day)).alias(name) for name in ["step", *targets]),
+        *((F.col(name) - F.lag(name).over(by_day)).alias(name) for name in ["step", *CALIBRATED]),
     ).where("days_apart = 1")
     per_step = (
-        one_row_each(overnight, [SELLER, "step"], "target", ["change"], {name: [F.col(name)] for name in targets})
+        one_row_each(overnight, [SELLER, "step"], "target", ["change"], {name: [F.col(name)] for name in CALIBRATED})
         .groupBy(SELLER, "target", F.col("step").cast("double").alias("step"))
         .agg(F.count("*").alias("pairs"), F.avg("change").alias("mean"), F.var_pop("change").alias("variance"))
     )

@@ -6,11 +6,11 @@ Models and result tables go to scratch folders unless ``models_dir`` or ``output
 from pyspark.sql import DataFrame, SparkSession
 
 from adgauge.keys import DAY, SELLER
-from adgauge.learning import effects, forecaster, lift, segments, selection
+from adgauge.learning import calibrated, effects, forecaster, lift, segments, selection
 from adgauge.plans.mart import read_daily_metrics
 from adgauge.plans.recommend import as_result
 from adgauge.plans.scenarios import FORECASTS, PRESSURE
-from adgauge.sources.files import materialize, scratch_folder, write_parquet
+from adgauge.sources.files import scratch_folder, write_parquet
 from adgauge.sources.layouts import write_by_seller
 from adgauge.sources.tables import read_tables
 
@@ -59,6 +59,11 @@ def calibrate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.calibrate_forecast(read_daily_metrics(spark, data_dir))
 
 
+def calibrated_optimal_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best pressure per SKU under its own seller's measured response instead of the built-in one."""
+    return calibrated.recommend_calibrated(read_daily_metrics(spark, data_dir))
+
+
 def sku_pressure_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per SKU for how its search position responds to pressure."""
     return effects.sku_pressure_slopes(**read_tables(spark, data_dir, "sales_funnel", "ad_stats"))

@@ -5,7 +5,7 @@ for the one before it. Inputs hold one row per key and day, which bounds every w
 the length of the calendar.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -31,8 +31,8 @@ class Lookback(NamedTuple):
         return f"{self.aggregate}({self.source}) OVER ({window})"
 
     def of_group(self) -> Column:
-        """The feature as an aggregate of rows that lie ``age`` days back, falling back to the row of age 0."""
-        observed = f"{self.aggregate}({self.source}) FILTER (WHERE age >= {self.nearest} AND age <= {self.furthest})"
+        """The feature as an aggregate of rows that lie ``_age`` days back, falling back to the row of age 0."""
+        observed = f"{self.aggregate}({self.source}) FILTER (WHERE _age >= {self.nearest} AND _age <= {self.furthest})"
         return F.expr(f"coalesce({observed}, {_at_age_zero(self.source)}) AS {self.name}")
 
 
@@ -63,27 +63,21 @@ def with_lookbacks(frame: DataFrame, keys: Sequence[str], day: str, lookbacks: S
 
 
 def recent_days(frame: DataFrame, keys: Sequence[str], day: str, reach: int) -> DataFrame:
-    """Each key's rows up to ``reach`` days before its own last day, with that distance as ``age``."""
+    """Each key's rows up to ``reach`` days before its own last day, with that distance as ``_age``."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, 0)
     aged = frame.withColumns(
-        {"_place": F.row_number().over(newest_first), "age": F.datediff(F.first(day).over(newest_first), day)}
+        {"_place": F.row_number().over(newest_first), "_age": F.datediff(F.first(day).over(newest_first), day)}
     )
     # The bound on the place follows from the one on the age, but Spark can apply it before the window.
-    return aged.where((F.col("_place") <= reach + 1) & (F.col("age") <= reach)).drop("_place")
+    return aged.where((F.col("_place") <= reach + 1) & (F.col("_age") <= reach)).drop("_place")
 
 
-def last_with_lookbacks(
-    frame: DataFrame, keys: Sequence[str], day: str, lookbacks: Sequence[Lookback]
-) -> DataFrame:
+def last_with_lookbacks(frame: DataFrame, keys: Sequence[str], day: str, lookbacks: Sequence[Lookback]) -> DataFrame:
     """Each key's last row of ``with_lookbacks``, without computing the features of its other days."""
     reach = max((item.furthest for item in lookbacks), default=0)
     frame = frame.drop(*(item.name for item in lookbacks))
     last_row = [current_value(name) for name in frame.columns if name not in keys]
-    return (
-        recent_days(frame, keys, day, reach)
-        .groupBy(*keys)
-        .agg(*last_row, *(item.of_group() for item in lookbacks))
-    )
+    return recent_days(frame, keys, day, reach).groupBy(*keys).agg(*last_row, *(item.of_group() for item in lookbacks))
 
 
 def current_value(name: str) -> Column:
@@ -117,4 +111,4 @@ def as_of_join(days: DataFrame, changes: DataFrame, keys: Sequence[str], day: st
 
 
 def _at_age_zero(name: str) -> str:
-    return f"max(`{name}`) FILTER (WHERE age = 0)"
+    return f"max(`{name}`) FILTER (WHERE _age = 0)"

@@ -5,13 +5,14 @@ budget. Rather than trying prices in pass after pass, one pass lists the prices
 changes its choice, and a running sum over those changes gives the seller's cost at every price.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adgauge.functions.numeric import at_least
 from adgauge.keys import SELLER, SKU_KEY
 from adgauge.operators.ordered import with_running_totals
 from adgauge.operators.ranking import first_per_key
@@ -23,7 +24,7 @@ from adgauge.sources.files import materialize
 TICKS_PER_UNIT = 1000
 MOVES_SCHEMA = (
     "sku bigint, customer_key string, tick double, pressure int, "
-    "ad_cost double, expected_profit double, cost_change double"
+    "ad_cost double, expected_profit double, cost_change double, profit_change double"
 )
 
 
@@ -33,22 +34,47 @@ def allocate_budget(rows: DataFrame, budget_share: float = 0.5) -> DataFrame:
     The budget is ``budget_share`` of what the seller's unconstrained choices would cost. SKUs with
     a negative price, for which advertising would count as income, are left out.
     """
-    if not 0 < budget_share <= 1:
-        raise ValueError("budget_share must be above 0 and at most 1")
-    moves = materialize(rows.select(*SKU_KEY, *BASELINE).mapInPandas(_list_moves, MOVES_SCHEMA), "moves")
-    curve = moves.groupBy(SELLER, "tick").agg(F.sum("cost_change").alias("cost_change"))
-    change = F.col("cost_change")
-    amounts = {"cost": change, "budget": F.when(F.col("tick") == 0, change * budget_share).otherwise(0)}
-    prices = (
-        with_running_totals(curve, [SELLER], ["tick"], amounts)
-        .where("running_cost <= total_budget")
-        .groupBy(SELLER)
-        .agg(F.max("total_budget").alias("budget"), F.min("tick").alias("clearing_tick"))
-    )
-    made = moves.join(broadcast_if_small(materialize(prices, "prices")), SELLER).where("tick <= clearing_tick")
-    shadow_price = (F.col("clearing_tick") / TICKS_PER_UNIT).alias("shadow_price")
+    moves = _moves(rows)
+    prices = materialize(_clearing_prices(moves, [budget_share])[SELLER, "budget", "shadow_price"], "prices")
+    made = moves.join(broadcast_if_small(prices), SELLER).where(_price() <= F.col("shadow_price"))
     return first_per_key(made, SKU_KEY, [F.desc("tick")]).select(
-        SELLER, "sku", "budget", shadow_price, "pressure", "ad_cost", "expected_profit"
+        SELLER, "sku", "budget", "shadow_price", "pressure", "ad_cost", "expected_profit"
+    )
+
+
+def budget_frontier(rows: DataFrame, budget_shares: Sequence[float]) -> DataFrame:
+    """What ``allocate_budget`` would spend and earn per seller at each of several budgets."""
+    return _clearing_prices(_moves(rows), budget_shares)
+
+
+def _moves(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select(*SKU_KEY, *BASELINE).mapInPandas(_list_moves, MOVES_SCHEMA), "moves")
+
+
+def _price() -> Column:
+    return F.col("tick") / TICKS_PER_UNIT
+
+
+def _clearing_prices(moves: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Per seller and share, the lowest price that keeps within the budget, and the totals at that price."""
+    if not all(0 < share <= 1 for share in shares):
+        raise ValueError("a budget share must be above 0 and at most 1")
+    curve = moves.groupBy(SELLER, "tick").agg(F.sum("cost_change").alias("cost"), F.sum("profit_change").alias("gain"))
+    amounts = {"cost": F.col("cost"), "gain": F.col("gain"), "free_cost": F.expr("if(tick = 0, cost, 0)")}
+    totals = F.struct(
+        _price().alias("shadow_price"),
+        # A cost of 0 is reached by subtraction, which can leave a trace below it.
+        at_least(0, F.col("running_cost")).alias("ad_cost"),
+        F.col("running_gain").alias("expected_profit"),
+    )
+    return (
+        with_running_totals(curve, [SELLER], ["tick"], amounts)
+        .withColumn("budget_share", F.explode(F.lit([float(share) for share in shares])))
+        .withColumn("budget", F.col("total_free_cost") * F.col("budget_share"))
+        .where("running_cost <= budget")
+        .groupBy(SELLER, "budget_share")
+        .agg(F.max("budget").alias("budget"), F.min(totals).alias("cleared"))
+        .select(SELLER, "budget_share", "budget", "cleared.*")
     )
 
 
@@ -58,18 +84,17 @@ def _list_moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         outcomes = outcome_at(grid, {name: batch[[name]].to_numpy() for name in BASELINE})
         skus = np.flatnonzero((outcomes["ad_cost"] >= 0).all(axis=1))
-        tick, held, held_cost = np.zeros(len(skus)), np.full(len(skus), -1), np.zeros(len(skus))
+        tick, held, held_cost, held_profit = np.zeros(len(skus)), -1, 0.0, 0.0
         while len(skus):
             costs, profits = outcomes["ad_cost"][skus], outcomes["expected_profit"][skus]
             pick = np.argmax(profits - (tick / TICKS_PER_UNIT)[:, None] * costs, axis=1)
             cost, profit = costs[np.arange(len(skus)), pick], profits[np.arange(len(skus)), pick]
-            choices = batch[SKU_KEY].take(skus).assign(
-                tick=tick, pressure=grid[pick], ad_cost=cost, expected_profit=profit, cost_change=cost - held_cost
-            )
-            yield choices[pick != held]
+            choice = {"tick": tick, "pressure": grid[pick], "ad_cost": cost, "expected_profit": profit}
+            changes = {"cost_change": cost - held_cost, "profit_change": profit - held_profit}
+            yield batch[SKU_KEY].take(skus).assign(**choice, **changes)[pick != held]
             tick = _next_tick(tick, cost[:, None] - costs, profit[:, None] - profits)
             going = np.isfinite(tick)
-            skus, tick, held, held_cost = skus[going], tick[going], pick[going], cost[going]
+            skus, tick, held, held_cost, held_profit = (part[going] for part in (skus, tick, pick, cost, profit))
 
 
 def _next_tick(tick: np.ndarray, savings: np.ndarray, losses: np.ndarray) -> np.ndarray:

@@ -19,6 +19,11 @@ def pressure_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return whatif.pressure_uplift(_baselines(spark, data_dir))
 
 
+def gradual_pressure_move(spark: SparkSession, data_dir: str, max_step: int = 10) -> DataFrame:
+    """The best pressure within a limited step of the current one, and the profit that caution costs."""
+    return whatif.gradual_move(_baselines(spark, data_dir), max_step)
+
+
 def break_even_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of pressures at which each SKU still makes a profit."""
     return whatif.break_even(_baselines(spark, data_dir))
@@ -60,6 +65,13 @@ def budget_allocation(spark: SparkSession, data_dir: str, budget_share: float =
     return budget.allocate_budget(_baselines(spark, data_dir), budget_share)
 
 
+def budget_frontier(
+    spark: SparkSession, data_dir: str, budget_shares: Sequence[float] = (0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+) -> DataFrame:
+    """How much profit each seller keeps as its ad budget is cut, and what one more unit would earn."""
+    return budget.budget_frontier(_baselines(spark, data_dir), budget_shares)
+
+
 def multi_day_pressure_plan(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Each SKU's most profitable sequence of pressures, where one day's forecast starts the next."""
     return horizon.plan_pressures(_baselines(spark, data_dir), days)

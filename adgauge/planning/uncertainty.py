@@ -42,14 +42,14 @@ def resampled_baselines(daily: DataFrame, replicates: int, seed: int) -> DataFra
     histories = (
         recent_days(daily, SKU_KEY, DAY, REACH)
         .groupBy(*SKU_KEY)
-        .agg(F.max(DAY).alias(DAY), F.sort_array(F.collect_list(F.struct("age", *DRAWN))).alias("days"))
+        .agg(F.max(DAY).alias(DAY), F.sort_array(F.collect_list(F.struct("_age", *DRAWN))).alias("days"))
         .withColumn("history_days", F.size("days"))
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), *SKU_KEY, "replicate", "slot"), "history_days").cast("int")
     drawn_day = F.get("days", F.when(F.col("replicate") == 0, F.col("slot")).otherwise(draw))
     features = (
         histories.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .select("*", F.posexplode("days.age").alias("slot", "age"))
+        .select("*", F.posexplode("days._age").alias("slot", "_age"))
         .withColumns({name: drawn_day[name] for name in DRAWN})
         .groupBy(*SKU_KEY, DAY, "history_days", "replicate")
         .agg(*(feature.of_group() for feature in FORMULA_FEATURES), *map(current_value, DRAWN))

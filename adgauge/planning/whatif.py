@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
+from adgauge.functions.numeric import within
 from adgauge.keys import DAY, SELLER, SKU_DAY_KEY, SKU_KEY
 from adgauge.operators.ranking import first_per_key
 from adgauge.operators.timeseries import as_of_join
@@ -42,6 +43,26 @@ def pressure_uplift(rows: DataFrame) -> DataFrame:
     )
 
 
+def gradual_move(rows: DataFrame, max_step: int) -> DataFrame:
+    """Each SKU's best ``next_pressure`` within ``max_step`` points, beside its best pressure of all.
+
+    A current pressure outside 0 to 100 counts as the nearer end of that range.
+    """
+    in_reach = F.abs(F.col(PRESSURE) - within(0, 100, F.col("current_pressure"))) <= max_step
+    best = best_scenarios(rows, SKU_KEY)
+    aims = best.withColumnsRenamed({PRESSURE: "optimal_pressure", "expected_profit": "optimal_profit"})
+    return first_per_key(all_scenarios(aims).where(in_reach), SKU_KEY, by_profit()).selectExpr(
+        SELLER,
+        "sku",
+        DAY,
+        "current_pressure",
+        f"{PRESSURE} AS next_pressure",
+        "optimal_pressure",
+        "expected_profit",
+        "optimal_profit - expected_profit AS profit_forgone",
+    )
+
+
 def break_even(rows: DataFrame) -> DataFrame:
     """The range of profitable pressures per SKU, and the ``headroom`` left above the current one."""
     profitable = F.col("profitable")

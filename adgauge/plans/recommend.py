@@ -70,9 +70,9 @@ def baselines(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return named.select(*present(named, SUBJECT), *keep, *inputs)
 
 
-def last_day_baselines(daily: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def last_day_baselines(daily: DataFrame) -> DataFrame:
     """The baseline of every SKU's last day."""
-    return baselines(history.last_day_features(daily, scenarios.FORMULA_FEATURES), keep)
+    return baselines(history.last_day_features(daily, scenarios.FORMULA_FEATURES))
 
 
 def all_scenarios(rows: DataFrame, pressures: Iterable[int] = ALL_PRESSURES) -> DataFrame:
@@ -103,9 +103,9 @@ def best_scenarios(rows: DataFrame, keys: Sequence[str], pressures: Iterable[int
     return first_per_key(peaks.withColumns(scenarios.outcome_at(F.col(PRESSURE))), keys, by_profit())
 
 
-def by_profit(name: str = "expected_profit") -> list[Column]:
+def by_profit() -> list[Column]:
     """The order of preference: highest profit first, missing profits last, ties to the lowest pressure."""
-    return [F.nanvl(name, F.lit(None)).desc_nulls_last(), F.asc_nulls_last(PRESSURE)]
+    return [F.nanvl("expected_profit", F.lit(None)).desc_nulls_last(), F.asc_nulls_last(PRESSURE)]
 
 
 def select_best_pressure(profits: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions.dates import week_start
@@ -20,11 +20,13 @@ QUANTILE_ACCURACY = 1000
 
 def weekly_efficiency(sales_funnel: DataFrame, ad_stats: DataFrame) -> DataFrame:
     """Each seller's weekly ad spend against ad revenue and all sales, and its change from the week before."""
-    week = week_start(F.col(DAY)).alias("week_start")
-    ads = ad_days(ad_stats).select(SELLER, week, F.col("expences").alias("ad_spend"), F.col("revenue").alias("ad_revenue"))
-    sales = selling_days(sales_funnel).select(SELLER, week, F.col("revenue").alias("sales_revenue"))
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("ad_spend", "ad_revenue", "sales_revenue")]
-    weeks = ads.unionByName(sales, allowMissingColumns=True).groupBy(SELLER, "week_start").agg(*totals)
+    ads = ad_days(ad_stats).selectExpr(SELLER, DAY, "expences AS ad_spend", "revenue AS ad_revenue")
+    sales = selling_days(sales_funnel).selectExpr(SELLER, DAY, "revenue AS sales_revenue")
+    weeks = (
+        ads.unionByName(sales, allowMissingColumns=True)
+        .groupBy(SELLER, week_start(F.col(DAY)).alias("week_start"))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("ad_spend", "ad_revenue", "sales_revenue")))
+    )
     spend = F.col("ad_spend")
     last_week = value_days_ago("ad_spend", 7, calendar_window([SELLER], "week_start"))
     return weeks.withColumns(
@@ -113,24 +115,3 @@ def pressure_quantiles(
         .select("category_1_name", "day_count", F.inline(points))
         .select("category_1_name", "percentile", "day_count", "pressure")
     )
-
-
-def follow_up(recommendations: DataFrame, ad_stats: DataFrame, days: int = 7) -> DataFrame:
-    """Each stored recommendation against the pressures used, by any seller, in the following ``days``.
-
-    A recommendation is repeated once per following day, which turns the range join into an equi-join.
-    """
-    previous = F.lag("optimal_pressure").over(Window.partitionBy("sku").orderBy(DAY))
-    advice = recommendations.select(DAY, "sku", "optimal_pressure", previous.alias("previous_optimal"))
-    following = advice.withColumn("ad_day", F.explode(F.sequence(F.date_add(DAY, 1), F.date_add(DAY, days))))
-    used = ad_days(ad_stats).select("sku", F.col(DAY).alias("ad_day"), "pressure")
-    distance = F.abs(F.col("pressure") - F.col("optimal_pressure").cast("double"))
-    return (
-        following.join(used, ["sku", "ad_day"], "left")
-        .groupBy(*advice.columns)
-        .agg(
-            F.count("pressure").alias("ad_days"),
-            F.avg("pressure").alias("mean_pressure"),
-            F.avg(distance).alias("mean_distance"),
-        )
-    )

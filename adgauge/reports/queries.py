@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adgauge.reports import advertising, funnel, pricing
-from adgauge.sources.tables import read_table, read_tables
+from adgauge.plans.mart import read_daily_metrics
+from adgauge.plans.recommend import recommend, recommend_every_day
+from adgauge.reports import advertising, advice, funnel, pricing
+from adgauge.sources.tables import Sources, read_table, read_tables
 
 
 def category_funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,18 @@ def approx_pressure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the pressure in the following week matched each stored recommendation."""
-    return advertising.follow_up(**read_tables(spark, data_dir, "recommendations", "ad_stats"))
+    return advice.follow_up(**read_tables(spark, data_dir, "recommendations", "ad_stats"))
+
+
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a fresh run's advice differs from the last stored advice, to look over before saving."""
+    fresh = recommend(Sources.from_folder(spark, data_dir))
+    return advice.changes(fresh, read_table(spark, data_dir, "recommendations"))
+
+
+def recommendation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each SKU's advised pressure would have jumped from one selling day to the next."""
+    return advice.stability(recommend_every_day(read_daily_metrics(spark, data_dir)))
 
 
 def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,10 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Store a short note, such as the settings of a run."""
     system, location = locate(spark, path)
-    with closing(system.create(location)) as stream:
+    with closing(system.create(location, overwrite)) as stream:
         stream.write(text.encode())
 
 

@@ -7,7 +7,6 @@ from adgauge.jobs.refresh import IncrementalResults
 from adgauge.jobs.store import DatabaseStore
 from adgauge.jobs.warehouse import Warehouse
 from adgauge.sources.csv_files import read_csv
-from adgauge.sources.versioned import live_versions
 from tests.rows import arrow_table, values
 
 
@@ -42,7 +41,8 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "ad_stats").mkdir()
     pq.write_table(arrow_table("ad_stats", [{}]), tmp_path / "ad_stats" / "load.parquet")
     run(f"stream latest_ad_loads --landing {tmp_path} --output {tmp_path}/job")
-    assert values(spark.read.parquet(live_versions(spark, f"{tmp_path}/job/rows")[0].path), "pressure") == [10]
+    run(f"export {tmp_path}/job/result --output {tmp_path}/plain")
+    assert values(spark.read.parquet(f"{tmp_path}/plain"), "pressure") == [10]
 
 
 def test_the_list_says_what_each_query_is_for(capsys):

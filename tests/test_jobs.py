@@ -39,7 +39,8 @@ def test_saving_keeps_ids_and_times_and_overwrites_the_rest(spark, store):
     once = store.read().toArrow()
     after = values(store.read(), "sku", "id", "created_at")
     assert after[:2] == before and len({row[1] for row in after}) == 4
-    assert values(store.read(), "sku", "offer_id", "expected_profit")[:2] == [(1, None, Decimal("-2.0001")), (2, "X", 1)]
+    figures = values(store.read(), "sku", "offer_id", "expected_profit")
+    assert figures[:2] == [(1, None, Decimal("-2.0001")), (2, "X", 1)]
     store.save(batch)
     store.save(lines(spark))
     assert_same_rows(store.read(), once)

@@ -5,11 +5,12 @@ from itertools import count, product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from adgauge import Sources, recommend
 from adgauge.definitions import sql_definition
 from adgauge.planning import queries
-from adgauge.planning.budget import allocate_budget
+from adgauge.planning.budget import allocate_budget, budget_frontier
 from adgauge.planning.continuous import continuous_optimum
 from adgauge.planning.horizon import plan_pressures
 from adgauge.planning.uncertainty import bootstrap_intervals
@@ -82,6 +83,16 @@ def test_budget_on_whole_tables_equals_trying_every_price(spark, any_dir):
     assert_first_price_within_budget(queries.budget_allocation(spark, any_dir).toPandas(), curves)
 
 
+def test_the_frontier_totals_the_allocation_at_each_budget(spark, baselines):
+    rows = spark.createDataFrame(baselines)
+    frontier = budget_frontier(rows, [0.05, 1])
+    for share in (0.05, 1):
+        figures = ["ad_cost", "expected_profit"]
+        allocated = allocate_budget(rows, share).groupBy("customer_key", "budget", "shadow_price")
+        totals = allocated.agg(*(F.sum(name).alias(name) for name in figures))
+        assert_same_rows(frontier.where(F.col("budget_share") == share).drop("budget_share"), totals)
+
+
 def test_no_point_of_a_fine_grid_beats_the_continuous_optimum(spark, baselines):
     found = continuous_optimum(spark.createDataFrame(baselines)).toPandas().merge(baselines)
     assert len(found) == len(baselines) and (found.best_profit > found.grid_profit).sum() > 50
@@ -128,8 +139,8 @@ def test_intervals_over_two_days_span_the_four_possible_histories(spark):
     weak, strong = {"conv_tocart": 1, "hits_view_search": 500}, {"conv_tocart": 40, "revenue": 6000}
 
     def histories(*pairs):
-        rows = [{"sku": sku, "date_period": day(n), **row} for sku, days in enumerate(pairs) for n, row in enumerate(days)]
-        return sources(spark, sales_funnel=rows)
+        cells = ((sku, n, row) for sku, days in enumerate(pairs) for n, row in enumerate(days))
+        return sources(spark, sales_funnel=[{"sku": sku, "date_period": day(n), **row} for sku, n, row in cells])
 
     daily = mart.daily_metrics(mart.Extracts.of(histories((weak, strong), (weak,))))
     two_days, one_day_only = bootstrap_intervals(daily, replicates=2000).orderBy("sku").collect()

@@ -9,7 +9,7 @@ from adgauge import Sources, recommend
 from adgauge.plans import history, scenarios
 from adgauge.plans.mart import read_daily_metrics
 from adgauge.plans.queries import model_scoring
-from adgauge.plans.recommend import recommend_every_day
+from adgauge.plans.recommend import recommend_every_day, recommend_from_daily
 from adgauge.sources.files import materialize
 from adgauge.sources.sample import sample_sources
 from adgauge.sources.tables import of_seller
@@ -86,6 +86,6 @@ def test_four_pandas_models_share_one_trip_to_python(spark, data_dir):
 
 def test_the_search_loop_is_small_enough_for_the_jvm_to_compile(spark, data_dir, configure):
     configure("spark.sql.adaptive.enabled", "false")
-    searches = [recommend(Sources.from_folder(spark, data_dir)), recommend_every_day(read_daily_metrics(spark, data_dir))]
-    for search in searches:
+    daily = read_daily_metrics(spark, data_dir)
+    for search in (recommend_from_daily(daily), recommend_every_day(daily)):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(search, "codegen")))) < 8000
