@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adgauge.audits import queries as audit_queries
@@ -68,8 +69,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name:<30} {inspect.getdoc(function).splitlines()[0]}")
-    else:
+        return
+    try:
         args.job(build_session(), args)
+    except (AnalysisException, OSError, ValueError) as error:
+        raise SystemExit(f"adgauge {args.command}: {error}") from error
 
 
 def recommend_all(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -63,12 +63,13 @@ class RunFolder:
 
     def claim(self, settings: Mapping[str, object]) -> None:
         """Record what the run is for, or refuse to resume a run that was for something else."""
-        note, wanted = f"{self.path}/settings.json", json.dumps(settings, sort_keys=True, default=str)
-        recorded = files.read_text(self.spark, note)
-        if not recorded:
-            files.write_text(self.spark, note, wanted)
-        elif recorded != wanted:
-            raise ValueError(f"{self.path} was started with other settings ({recorded}); use a new run id")
+        note, text = f"{self.path}/settings.json", json.dumps(settings, default=str)
+        if not (recorded := files.read_text(self.spark, note)):
+            files.write_text(self.spark, note, text)
+            return
+        earlier = json.loads(recorded)
+        if changed := [name for name, value in json.loads(text).items() if earlier.get(name) != value]:
+            raise ValueError(f"{self.path} was started with other settings for {changed}; use a new run id")
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The saved output of stage ``name``, which is built unless an earlier attempt finished it."""

@@ -50,8 +50,8 @@ def learned_optimal_pressure(
 def select_forecast_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The model family and setting that best forecast each seller's last three weeks, per target."""
     days = forecaster.model_days(read_daily_metrics(spark, data_dir))
-    errors = selection.validation_errors(forecaster.examples(days))
-    return write_parquet(selection.best_models(errors), output or scratch_folder(spark, "selected_models"))
+    chosen = selection.select_models(forecaster.examples(days))
+    return write_parquet(chosen, output or scratch_folder(spark, "selected_models"))
 
 
 def calibrate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

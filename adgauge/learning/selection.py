@@ -18,12 +18,8 @@ from adgauge.plans.scenarios import ACTUALS, TARGETS
 from adgauge.session import small_frame
 
 NAIVE = "day_before"
-# Rules that need no training, by family and setting: the one input they follow, if any.
-FIXED_RULES = {
-    (NAIVE, "1 day"): None,
-    ("trailing_mean", "5 days"): "level_recent",
-    ("trailing_mean", "30 days"): None,
-}
+# The trailing means by the one input they follow. Following none gives the 30-day level itself.
+TRAILING_MEANS = {"5 days": "level_recent", "30 days": None}
 # Regression families by the inputs they may use. Each is tried with every penalty.
 REGRESSIONS = {
     "autoregression": ("level_yesterday", "level_recent"),
@@ -31,19 +27,47 @@ REGRESSIONS = {
     "full_regression": INPUTS,
 }
 PENALTIES = (0.0001, 0.3)
+# The fold of the days to come, for which every known day is training data.
+FUTURE = -1
 CANDIDATE_SCHEMA = "target string, fold int, family string, setting string, intercept double, weights array<double>"
 
 
-def validation_errors(examples: DataFrame, folds: int = 3, fold_days: int = 7) -> DataFrame:
-    """Every candidate's mean absolute error per seller and target.
+def select_models(examples: DataFrame, folds: int = 3, fold_days: int = 7) -> DataFrame:
+    """The candidate with the lowest validation error per seller and target, refitted on all days.
 
-    Each of the last ``folds`` periods is predicted by models fitted on all sellers' earlier days.
-    One pass fits all candidates and a second scores them.
+    ``baseline_mae`` is the error of repeating the day before. ``intercept`` and ``weights``, in the
+    order of ``features.INPUTS``, are those of a ``Forecaster``.
     """
-    rows = examples.withColumn("fold", F.least(F.floor(F.col("age") / fold_days), F.lit(folds)).cast("int"))
+    rows = with_folds(examples, folds, fold_days)
+    candidates = fit_candidates(rows, folds)
+    best = (
+        validation_errors(rows.where(F.col("fold") < folds), candidates)
+        .groupBy(SELLER, "target")
+        .agg(
+            F.min(F.struct("mae", "family", "setting", "validation_rows")).alias("best"),
+            F.max(F.when(F.col("family") == NAIVE, F.col("mae"))).alias("baseline_mae"),
+        )
+        .select(SELLER, "target", "best.*", "baseline_mae")
+    )
+    refitted = broadcast_if_small(candidates.where(F.col("fold") == FUTURE))
+    return best.join(refitted, ["target", "family", "setting"]).select(
+        SELLER, "target", "family", "setting", "validation_rows", "mae", "baseline_mae", "intercept", "weights"
+    )
+
+
+def with_folds(examples: DataFrame, folds: int, fold_days: int) -> DataFrame:
+    """Number the last periods from 0, the newest, in ``fold``. All older days get the number ``folds``."""
+    return examples.withColumn("fold", F.least(F.floor(F.col("age") / fold_days), F.lit(folds)).cast("int"))
+
+
+def fit_candidates(rows: DataFrame, folds: int) -> DataFrame:
+    """Every candidate for each target and fold, fitted on all sellers' days before that fold, in one pass."""
     fitted = _candidates(training_moments(rows, TARGETS, "fold"), folds)
-    candidates = small_frame(examples.sparkSession, fitted, CANDIDATE_SCHEMA)
+    return small_frame(rows.sparkSession, fitted, CANDIDATE_SCHEMA)
+
 
+def validation_errors(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every candidate's mean absolute error over the folds, per seller and target."""
     figures = {
         target: [
             F.col(ACTUALS[target]),
@@ -53,8 +77,7 @@ def validation_errors(examples: DataFrame, folds: int = 3, fold_days: int = 7) -
         ]
         for target in TARGETS
     }
-    held_out = rows.where(F.col("fold") < folds)
-    cases = one_row_each(held_out, [SELLER, "fold"], "target", ["actual", "before", "usual", *INPUTS], figures)
+    cases = one_row_each(rows, [SELLER, "fold"], "target", ["actual", "before", "usual", *INPUTS], figures)
     level = F.expr(" + ".join(["usual + intercept", *(f"{name} * weights[{i}]" for i, name in enumerate(INPUTS))]))
     predicted = F.when(F.col("family") == NAIVE, F.col("before"))
     for target in TARGETS:
@@ -67,23 +90,12 @@ def validation_errors(examples: DataFrame, folds: int = 3, fold_days: int = 7) -
     )
 
 
-def best_models(errors: DataFrame) -> DataFrame:
-    """The candidate with the lowest error per seller and target, beside that of repeating the day before."""
-    return (
-        errors.groupBy(SELLER, "target")
-        .agg(
-            F.min(F.struct("mae", "family", "setting", "validation_rows")).alias("best"),
-            F.max(F.when(F.col("family") == NAIVE, F.col("mae"))).alias("baseline_mae"),
-        )
-        .select(SELLER, "target", "best.family", "best.setting", "best.validation_rows", "best.mae", "baseline_mae")
-    )
-
-
 def _candidates(moments: dict[tuple, np.ndarray], folds: int) -> Iterator[tuple]:
-    """Every candidate's weights per target and fold. With nothing to train on, all weights are 0."""
-    for target, fold in product(TARGETS, range(folds)):
-        for (family, setting), followed in FIXED_RULES.items():
-            yield target, fold, family, setting, 0.0, [float(name == followed) for name in INPUTS]
+    """Rows of ``CANDIDATE_SCHEMA``. With nothing to train on, a regression's weights are all 0."""
+    for target, fold in product(TARGETS, range(FUTURE, folds)):
+        yield target, fold, NAIVE, "1 day", 0.0, None
+        for setting, followed in TRAILING_MEANS.items():
+            yield target, fold, "trailing_mean", setting, 0.0, [float(name == followed) for name in INPUTS]
         earlier = [moments[target, older] for older in range(fold + 1, folds + 1) if (target, older) in moments]
         for (family, inputs), penalty in product(REGRESSIONS.items(), PENALTIES):
             places = [INPUTS.index(name) for name in inputs]

@@ -14,21 +14,29 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the call site of every Column operation doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+STATE_STORE = "spark.sql.streaming.stateStore"
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the call site of every Column operation makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep a row per SKU day, which outgrows the heap.
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("adgauge").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. ``DEFAULT_SETTINGS`` yield to ``settings`` and to the cluster's own."""
+    builder = SparkSession.builder.appName("adgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -92,15 +92,25 @@ def test_selection_finds_the_rule_that_each_seller_follows(spark):
         for seller, position in positions.items()
         for n in range(1, 61)
     ]
-    errors = selection.validation_errors(examples_of(daily_of(spark, sales_funnel=funnel)))
-    errors = errors.where("target = 'position'")
+    rows = selection.with_folds(examples_of(daily_of(spark, sales_funnel=funnel)), folds=3, fold_days=7)
+    errors = selection.validation_errors(rows, selection.fit_candidates(rows, 3)).where("target = 'position'")
     fixed_rules = values(errors.where("customer_key = 'steady' AND setting LIKE '%day%'"), "setting", "mae")
     assert dict(fixed_rules) == pytest.approx({"1 day": 60, "5 days": 36, "30 days": 30})
-    drifting, steady = selection.best_models(errors).orderBy("customer_key").collect()
+    drifting, steady = selection.select_models(rows).where("target = 'position'").orderBy("customer_key").collect()
     assert (drifting.family, drifting.mae, drifting.validation_rows) == ("day_before", 500, 21)
     assert steady.family != "day_before" and steady.mae <= 30 < steady.baseline_mae
 
 
+def test_a_fold_is_scored_like_a_model_trained_only_on_the_days_before_it(spark, awkward_dir, tmp_path):
+    rows = selection.with_folds(examples_of(mart.read_daily_metrics(spark, awkward_dir)), folds=1, fold_days=14)
+    errors = selection.validation_errors(rows, selection.fit_candidates(rows, 1))
+    full = errors.where("target = 'cr1' AND family = 'full_regression' AND setting = 'penalty 0.0001'")
+    forecaster.train(rows, tmp_path)
+    held_out = forecaster.holdout_predictions(rows, Forecaster.load(spark, tmp_path, "cr1"))
+    expected = held_out.groupBy("customer_key").agg(F.expr("avg(abs(predicted - actual)) AS mae"))
+    assert_same_rows(full.select("customer_key", "mae"), expected)
+
+
 def test_selected_models_beat_the_day_before_overall(spark, data_dir):
     chosen = queries.select_forecast_models(spark, data_dir).toPandas()
     assert not chosen.duplicated(["customer_key", "target"]).any() and (chosen.mae <= chosen.baseline_mae).all()

@@ -141,6 +141,9 @@ def test_database_write_modes(spark, database):
     with pytest.raises(catalog.TableExistsError):
         database.write(rows, "sellers", "fail")
     assert database.read("sellers").count() == 2
+    with pytest.raises(PySparkException):
+        database.write(failing(rows), "sellers", "replace")
+    assert database.read("sellers").count() == 2
     database.write(rows, "sellers", "replace")
     assert_same_rows(database.read("sellers"), rows)
     with pytest.raises(ValueError, match="table name"):
