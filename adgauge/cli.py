@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adgauge.audits import queries as audit_queries
 from adgauge.jobs import queries as job_queries
 from adgauge.jobs.refresh import IncrementalResults
-from adgauge.jobs.staged import RunFolder, run_stages
+from adgauge.jobs.staged import RunFolder, run_stages, save_run
 from adgauge.jobs.store import DatabaseStore, ParquetStore, RecommendationStore, save_uploads
 from adgauge.jobs.warehouse import Warehouse
 from adgauge.learning import queries as learning_queries
@@ -83,8 +83,8 @@ def recommend_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_seller(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one seller stage by stage and save the result. The same run id resumes a stopped run."""
-    store = _store(spark, args)
-    store.save(run_stages(RunFolder(spark, args.runs, args.run_id), _sources(spark, args), args.seller))
+    run, store = RunFolder(spark, args.runs, args.run_id), _store(spark, args)
+    save_run(run, run_stages(run, _sources(spark, args), args.seller), store)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -44,13 +44,13 @@ def seller_run_to_store(
 
     If a figure does not fit its stored type, the error is logged and every row shows as kept.
     """
-    result = staged.run_stages(_run(spark, runs_dir, run_id), Sources.from_folder(spark, data_dir), seller)
+    run = _run(spark, runs_dir, run_id)
+    result = staged.run_stages(run, Sources.from_folder(spark, data_dir), seller)
     store = _store(spark, data_dir, store_dir)
     before = store.read()
     try:
-        saved = store.save(result)
+        saved = staged.save_run(run, result, store)
     except RejectedResults:
-        logger.exception("the run of %s was not saved", seller)
         saved = result.limit(0)
     table = describe_save(before, saved, store.read()).drop("created_at")
     return table.withColumns({name: table[name].cast("double") for name in RESULT_FIGURES})

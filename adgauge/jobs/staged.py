@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
+from adgauge.jobs.store import RecommendationStore
 from adgauge.keys import SKU_DAY_KEY
 from adgauge.plans import forecasting, history, mart, scenarios
 from adgauge.plans.recommend import select_best_pressure
@@ -71,10 +72,10 @@ class RunFolder:
         if changed := [name for name, value in json.loads(text).items() if earlier.get(name) != value]:
             raise ValueError(f"{self.path} was started with other settings for {changed}; use a new run id")
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The saved output of stage ``name``, which is built unless an earlier attempt finished it."""
+    def stage(self, name: str, build: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
+        """The saved output of stage ``name``, built unless one that was finished earlier may be reused."""
         path = f"{self.path}/{name}"
-        if files.is_complete(self.spark, path):
+        if reuse and files.is_complete(self.spark, path):
             logger.info("stage %s: finished by an earlier attempt", name)
             return self.spark.read.parquet(path)
         logger.info("stage %s: starting", name)
@@ -84,6 +85,7 @@ class RunFolder:
         except Exception:
             logger.exception("stage %s: failed after %.1f s", name, time.monotonic() - start)
             raise
+        files.mark_complete(self.spark, path)
         self.reports[name] = StageReport(name, written.get["rows"], time.monotonic() - start)
         logger.info("stage %s: %d rows in %.1f s", *self.reports[name])
         return saved
@@ -104,6 +106,7 @@ def run_stages(
     """
     wanted = STAGES[: STAGES.index(until) + 1]
     pressures, models = list(pressures), forecasting.checked_models(models)
+    run.reports.clear()
     run.claim({"seller": seller, "pressures": pressures, "models": sorted(models), **asdict(assumptions)})
 
     planned = dict(zip(EXTRACT_STAGES, mart.Extracts.of(sources.for_seller(seller), assumptions), strict=True))
@@ -119,10 +122,16 @@ def run_stages(
         "optimal_pressure": lambda: select_best_pressure(outputs[-1]),
     }
     for name in wanted[len(EXTRACT_STAGES) :]:
-        outputs.append(run.stage(name, steps[name]))
+        # Once a stage has been built anew, whatever was saved after it is out of date.
+        outputs.append(run.stage(name, steps[name], reuse=not run.reports))
     return outputs[-1]
 
 
+def save_run(run: RunFolder, result: DataFrame, store: RecommendationStore) -> DataFrame:
+    """Save a run's result as its closing stage, which keeps a copy of the rows as they were stored."""
+    return run.stage("saved_results", lambda: store.save(result), reuse=False)
+
+
 def stage_report(run: RunFolder) -> DataFrame:
     """The rows and seconds of every stage that ``run`` built, numbered in pipeline order."""
     rows = [(number, *run.reports[name]) for number, name in enumerate(STAGES, 1) if name in run.reports]

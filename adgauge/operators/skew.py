@@ -10,9 +10,14 @@ SALTS_PER_PARTITION = 4
 MATCHES_PER_TASK = 1000
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files, without running a job. An unknown size comes out as huge."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table's files are within ``BROADCAST_LIMIT_BYTES``. An unknown size is not."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
+    """Whether a stored table is within ``BROADCAST_LIMIT_BYTES``."""
+    return stored_bytes(table) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ pressure also buys later traffic, and the best single-day pressure is not the be
 conversion rates keep their historical base: their formulas add the effect of the pressure's whole
 level, which feeding them back would count again every day.
 
+Carried over in full, impressions compound, and the best plans accept early losses. ``retention``
+below 1 lets only that part of each day's growth, on a log scale, last into the next.
+
 The search is exact dynamic programming. Profit is proportional to impressions, so a day is valued
 per impression it starts with; and position depends on the past only through the highest pressure
 used so far, which is therefore the whole state.
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions import forecast
+from adgauge.functions.numeric import at_least
 from adgauge.keys import DAY, SELLER, SKU_DAY_KEY
 from adgauge.plans.scenarios import ALL_PRESSURES, BASELINE, FORECASTS, outcome_at
 
@@ -30,44 +34,49 @@ PLAN_SCHEMA = "sku bigint, customer_key string, stats_date date, day_no int, pre
 SKUS_PER_BLOCK = 16
 
 
-def plan_pressures(rows: DataFrame, days: int = 7, pressures: Iterable[int] = ALL_PRESSURES) -> DataFrame:
+def plan_pressures(
+    rows: DataFrame, days: int = 7, pressures: Iterable[int] = ALL_PRESSURES, retention: float = 1.0
+) -> DataFrame:
     """One row per baseline and each of the ``days`` after it, with the pressure to use and its forecasts."""
     grid = np.array(sorted(set(pressures)))
-    if days < 1 or not len(grid):
-        raise ValueError("a plan needs at least one day and one pressure")
-    plans = rows.select(*SKU_DAY_KEY, *BASELINE).mapInPandas(partial(_plan, grid=grid, days=days), PLAN_SCHEMA)
+    if days < 1 or not len(grid) or not 0 <= retention <= 1:
+        raise ValueError("a plan needs a day, a pressure, and a retention from 0 to 1")
+    search = partial(_plan, grid=grid, days=days, retention=retention)
+    plans = rows.select(*SKU_DAY_KEY, *BASELINE).mapInPandas(search, PLAN_SCHEMA)
     plan_date = F.date_add(DAY, "day_no").alias("plan_date")
     return plans.select(SELLER, "sku", DAY, "day_no", plan_date, "pressure", *FIGURES, "cumulative_profit")
 
 
-def _plan(batches: Iterator[pd.DataFrame], grid: np.ndarray, days: int) -> Iterator[pd.DataFrame]:
+def _plan(batches: Iterator[pd.DataFrame], grid: np.ndarray, days: int, retention: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
         blocks = np.array_split(batch[BASELINE].to_numpy(), len(batch) // SKUS_PER_BLOCK + 1)
-        sequences = np.concatenate([_best_sequences(block, grid, days) for block in blocks])
+        sequences = np.concatenate([_best_sequences(block, grid, days, retention) for block in blocks])
         state, total = {name: batch[name].to_numpy() for name in BASELINE}, 0.0
         for day_no, pressure in enumerate(sequences.T, 1):
             outcome = outcome_at(pressure, state)
             total = total + outcome["expected_profit"]
             figures = {name: outcome[name] for name in FIGURES}
             yield batch[SKU_DAY_KEY].assign(day_no=day_no, pressure=pressure, **figures, cumulative_profit=total)
+            before = at_least(1, state["base_impressions"])
             state |= {
                 "base_position": outcome["expected_position"],
                 "base_pressure": pressure,
-                "base_impressions": outcome["expected_impressions"],
+                "base_impressions": outcome["expected_impressions"] ** retention * before ** (1 - retention),
             }
 
 
-def _best_sequences(block: np.ndarray, grid: np.ndarray, days: int) -> np.ndarray:
+def _best_sequences(block: np.ndarray, grid: np.ndarray, days: int, retention: float) -> np.ndarray:
     """Pressures by SKU and day. Three-way arrays are indexed by SKU, highest pressure so far, and choice."""
     direct = outcome_at(grid, {name: block[:, [place]] for place, name in enumerate(BASELINE)})
     profit_per_impression = (direct["expected_profit"] / direct["expected_impressions"])[:, None, :]
     highest = np.maximum.outer(np.arange(len(grid)), np.arange(len(grid)))
     position = forecast.position(direct["expected_position"].take(highest, axis=1), grid[highest], grid)
     growth = forecast.impressions(1.0, grid, position)
+    earned, carried = growth * profit_per_impression, growth**retention
 
     future, policies = np.zeros((len(block), len(grid))), []
     for _ in range(days):
-        worth = growth * (profit_per_impression + future.take(highest, axis=1))
+        worth = earned + carried * future.take(highest, axis=1)
         policies.append(worth.argmax(axis=2))
         future = np.take_along_axis(worth, policies[-1][:, :, None], axis=2)[:, :, 0]
 

@@ -34,8 +34,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Publish a folder that was filled by several writes."""
-    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+    """Publish a folder that Spark did not mark: one filled by several writes, or with markers switched off."""
+    if not is_complete(spark, folder):
+        write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:

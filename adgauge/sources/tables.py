@@ -14,7 +14,10 @@ from adgauge.sources.schemas import TABLES
 
 def read_table(spark: SparkSession, data_dir: str, name: str, seller: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema."""
-    return of_seller(spark.read.schema(TABLES[name].schema).parquet(f"{data_dir}/{name}.parquet"), seller)
+    schema = TABLES[name].schema
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    # Spark moves the columns that a folder is partitioned by to the end.
+    return of_seller(rows if rows.columns == schema.names else rows.select(*schema.names), seller)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

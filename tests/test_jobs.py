@@ -100,6 +100,12 @@ def test_a_failed_run_resumes_after_its_last_finished_stage(spark, awkward_dir,
     assert other.count() == 3
 
 
+def test_stages_after_a_rebuilt_one_are_not_reused(spark, tmp_path):
+    run = RunFolder(spark, tmp_path, "nightly")
+    run.stage("feature_mart", lambda: spark.range(3))
+    assert run_stages(run, sources(spark, sales_funnel=[{}]), until="feature_mart").count() == 1
+
+
 def test_a_run_cannot_be_resumed_for_another_seller(spark, tmp_path):
     run_stages(RunFolder(spark, tmp_path, "nightly"), sources(spark), "A", until=STAGES[0])
     with pytest.raises(ValueError, match="other settings"):

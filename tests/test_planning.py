@@ -103,16 +103,18 @@ def test_no_point_of_a_fine_grid_beats_the_continuous_optimum(spark, baselines):
         assert row.best_profit == pytest.approx(cost_and_profit(row, row.best_pressure)[1], abs=1e-9)
 
 
-def test_the_plan_is_the_best_of_all_sequences(spark, baselines):
+@pytest.mark.parametrize("retention", [1, 0.3])
+def test_the_plan_is_the_best_of_all_sequences(spark, baselines, retention):
     grid, days = [0, 15, 40, 70, 100], 4
-    plans = plan_pressures(spark.createDataFrame(baselines), days, grid).toPandas().sort_values("day_no")
+    plans = plan_pressures(spark.createDataFrame(baselines), days, grid, retention).toPandas().sort_values("day_no")
     sequences = np.array(list(product(grid, repeat=days)))
     assert len(plans) == days * len(baselines)
     for row, (_, plan) in zip(baselines.itertuples(), plans.groupby("sku"), strict=True):
         state, total = (row.base_position, row.base_pressure, row.base_impressions), 0
         for pressure in sequences.T:
             position, impressions, _, profit = one_day(row, pressure, *state)
-            state, total = (position, pressure, impressions), total + profit
+            kept = impressions**retention * np.maximum(1, state[2]) ** (1 - retention)
+            state, total = (position, pressure, kept), total + profit
         planned = total[(sequences == plan.pressure.to_numpy()).all(axis=1)].item()
         assert [planned, plan.cumulative_profit.iloc[-1]] == pytest.approx([total.max()] * 2, abs=1e-9)
         assert list(plan.plan_date) == [day(n) for n in (2, 3, 4, 5)]

@@ -16,7 +16,7 @@ from adgauge.sources import catalog, files, snapshots
 from adgauge.sources.csv_files import read_csv, write_csv
 from adgauge.sources.layouts import replace_partitions
 from adgauge.sources.tables import Sources, read_table
-from adgauge.sources.versioned import COMPACT_AFTER, VersionedTable
+from adgauge.sources.versioned import COMPACT_AFTER, VersionedTable, live_versions
 from tests.awkward import CODES, RUN_IDS, TITLES
 from tests.compare import assert_same_rows
 from tests.rows import at, day, failing, frame, table, values
@@ -79,6 +79,24 @@ def test_upserts_replace_by_key_through_compactions(versioned, pairs):
     assert not any(path in file for path in versioned.superseded_paths() for file in versioned.read().inputFiles())
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, versioned, pairs):
+    large = versioned.replace(spark.range(100_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for step in range(3):
+        versioned.upsert(pairs((0, f"v{step}")))
+        versioned.upsert(pairs((step + 1, "changed")))
+        versioned.compact()
+    rows = VersionedTable.open(spark, versioned.path).read()
+    assert [version.kind for version in live_versions(spark, versioned.path)] == ["full", "merged"]
+    assert set(large.inputFiles()) < set(rows.inputFiles()) and rows.count() == 100_000
+    assert values(rows.where("key < 4"), "value") == ["changed"] * 3 + ["v2"]
+
+
+def test_a_table_may_be_partitioned_by_any_of_its_columns(spark, awkward_dir, tmp_path):
+    ads = read_table(spark, awkward_dir, "ad_stats")
+    ads.write.partitionBy("date_period").parquet(f"{tmp_path}/ad_stats.parquet")
+    assert_same_rows(read_table(spark, str(tmp_path), "ad_stats"), ads)
+
+
 def test_a_failed_upsert_is_invisible_and_earlier_reads_stay_valid(versioned, pairs):
     versioned.replace(pairs((1, "old")))
     snapshot = versioned.read()
