@@ -4,24 +4,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from adgauge.audits import queries as audit_queries
-from adgauge.jobs import queries as job_queries
+from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.jobs.refresh import IncrementalResults
 from adgauge.jobs.staged import RunFolder, run_stages, save_run
 from adgauge.jobs.store import DatabaseStore, ParquetStore, RecommendationStore, save_uploads
 from adgauge.jobs.warehouse import Warehouse
-from adgauge.learning import queries as learning_queries
-from adgauge.planning import queries as planning_queries
-from adgauge.plans import queries as plan_queries
 from adgauge.plans.recommend import recommend
-from adgauge.reports import queries as report_queries
+from adgauge.plans.scenarios import ALL_PRESSURES
+from adgauge.registry import QUERIES, run_query, text_parameters
 from adgauge.session import build_session
-from adgauge.sources import queries as source_queries
 from adgauge.sources.csv_files import write_csv
 from adgauge.sources.database import Database
 from adgauge.sources.files import write_parquet
@@ -33,21 +30,6 @@ from adgauge.sources.versioned import VersionedTable
 from adgauge.streaming import days, derived, sessions
 from adgauge.streaming.live import read_loads
 
-QUERY_MODULES = (
-    job_queries,
-    plan_queries,
-    planning_queries,
-    report_queries,
-    audit_queries,
-    learning_queries,
-    source_queries,
-)
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in QUERY_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 # Each streaming job and the tables it reads as streams.
 STREAMS = {
     "latest_ad_loads": (days.latest_ad_loads, ["ad_stats"]),
@@ -69,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name:<30} {inspect.getdoc(function).splitlines()[0]}")
+            if parameters := text_parameters(name):
+                print(f"{'':<30} --set {', '.join(parameters)}")
         return
     try:
         args.job(build_session(), args)
@@ -78,13 +62,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def recommend_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the best pressure for every SKU in one query, and write it clustered by seller."""
-    write_by_seller(recommend(_sources(spark, args), args.seller), args.output)
+    result = recommend(_sources(spark, args), args.seller, args.pressures, assumptions=_assumptions(args))
+    write_by_seller(result, args.output)
 
 
 def run_seller(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one seller stage by stage and save the result. The same run id resumes a stopped run."""
-    run, store = RunFolder(spark, args.runs, args.run_id), _store(spark, args)
-    save_run(run, run_stages(run, _sources(spark, args), args.seller), store)
+    run, store = RunFolder(spark, args.runs, args.run_id, args.csv), _store(spark, args)
+    result = run_stages(run, _sources(spark, args), args.seller, args.pressures, assumptions=_assumptions(args))
+    save_run(run, result, store)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,7 +114,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the listed queries on a data folder, and show or write its result."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    _deliver(run_query(spark, args.name, args.data, _pairs(args.set)), args)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +133,7 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     if args.warehouse:
         return Warehouse(spark, args.warehouse).sources()
     if args.database:
-        return _database(spark, args.database, args).sources()
+        return _database(spark, args.database, args).sources(_pairs(args.table))
     return Sources.from_folder(spark, args.data)
 
 
@@ -164,7 +150,15 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> RecommendationStore
 
 def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
     lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
-    return Database(spark, url, dict(line.split("=", 1) for line in lines if "=" in line))
+    return Database(spark, url, _pairs([line for line in lines if "=" in line]))
+
+
+def _assumptions(args: argparse.Namespace) -> Assumptions:
+    return Assumptions(redemption=args.redemption, fixed_cost_per_unit=args.fixed_cost)
+
+
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (setting.partition("=") for setting in settings)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -180,6 +174,11 @@ def _parser() -> argparse.ArgumentParser:
             origin.add_argument("--data", help="folder with a <table>.parquet for each source table")
             origin.add_argument("--warehouse", help="folder that the reload command filled")
             origin.add_argument("--database", help="JDBC address of a database with the source tables")
+            options.add_argument("--table", action="append", default=[], help="SOURCE=NAME, if it differs there")
+        if job in (recommend_all, run_seller):
+            options.add_argument("--pressures", type=int, nargs="+", default=ALL_PRESSURES, help="default: 0 to 100")
+            options.add_argument("--redemption", type=Decimal, default=DEFAULT_ASSUMPTIONS.redemption)
+            options.add_argument("--fixed-cost", type=float, default=DEFAULT_ASSUMPTIONS.fixed_cost_per_unit)
         if reads_sources or job is save:
             options.add_argument("--jdbc-properties", type=Path, help="file of name=value lines, such as user")
         return options
@@ -192,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seller", required=True)
     options.add_argument("--runs", required=True, help="folder for the stage outputs of all runs")
     options.add_argument("--run-id", help="default: the current time")
+    options.add_argument("--csv", action="store_true", help="save the stages as CSV instead of Parquet")
     options.add_argument("--store", help="folder or JDBC address to save to; default: the warehouse")
 
     options = command("refresh", refresh, reads_sources=True)
@@ -222,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     query_options = command("query", query)
     query_options.add_argument("name", choices=QUERIES, metavar="NAME")
     query_options.add_argument("--data", required=True)
+    query_options.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     export_options = command("export", export)
     export_options.add_argument("table", help="folder of numbered versions")
     for options in (query_options, export_options):

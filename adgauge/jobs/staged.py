@@ -18,6 +18,7 @@ from adgauge.plans import forecasting, history, mart, scenarios
 from adgauge.plans.recommend import select_best_pressure
 from adgauge.session import concurrently, small_frame
 from adgauge.sources import files
+from adgauge.sources.csv_files import read_csv, write_csv
 from adgauge.sources.snapshots import run_folder
 from adgauge.sources.tables import Sources
 
@@ -53,12 +54,16 @@ class StageReport(NamedTuple):
 
 
 class RunFolder:
-    """The saved stages of one run, as Parquet tables under ``<root>/<run id>/``. The default id is the time now."""
+    """The saved stages of one run, one table each under ``<root>/<run id>/``.
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None) -> None:
+    The default id is the time now. Tables are Parquet, or with ``csv`` slower but open to any tool.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None, csv: bool = False) -> None:
         if run_id is None:
             run_id = datetime.now(UTC).isoformat()
         self.spark = spark
+        self.csv = csv
         self.path = f"{root}/{run_folder(run_id)}"
         self.reports: dict[str, StageReport] = {}
 
@@ -74,14 +79,15 @@ class RunFolder:
 
     def stage(self, name: str, build: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
         """The saved output of stage ``name``, built unless one that was finished earlier may be reused."""
-        path = f"{self.path}/{name}"
+        path = f"{self.path}/{name}.csv" if self.csv else f"{self.path}/{name}"
         if reuse and files.is_complete(self.spark, path):
             logger.info("stage %s: finished by an earlier attempt", name)
-            return self.spark.read.parquet(path)
+            return read_csv(self.spark, path, build().schema) if self.csv else self.spark.read.parquet(path)
         logger.info("stage %s: starting", name)
         start, written = time.monotonic(), Observation()
+        write = write_csv if self.csv else files.write_parquet
         try:
-            saved = files.write_parquet(build().observe(written, F.count("*").alias("rows")), path)
+            saved = write(build().observe(written, F.count("*").alias("rows")), path)
         except Exception:
             logger.exception("stage %s: failed after %.1f s", name, time.monotonic() - start)
             raise

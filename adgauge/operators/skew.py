@@ -33,9 +33,9 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame, column: str) -> DataFrame:
+def spread(frame: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are about to be multiplied, which Spark would pack into few tasks by their size."""
-    return frame.repartition(shuffle_partitions(frame), column)
+    return frame.repartition(shuffle_partitions(frame), *columns)
 
 
 def with_group_summary(
@@ -72,4 +72,5 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_
     usual = left.join(crowded, keys, "left_anti").join(right.join(crowded, keys, "left_anti"), keys, "left")
     copies = left.join(crowded, keys).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
     cut = right.join(crowded, keys).withColumn("_part", F.pmod(F.xxhash64(spread_by), "_parts"))
-    return usual.unionByName(copies.join(cut, [*keys, "_parts", "_part"]).drop("_parts", "_part"))
+    part_key = [*keys, "_parts", "_part"]
+    return usual.unionByName(spread(copies, *part_key).join(spread(cut, *part_key), part_key).drop("_parts", "_part"))

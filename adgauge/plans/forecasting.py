@@ -29,9 +29,9 @@ from adgauge.plans.scenarios import (
 Model = scoring.PandasModel | Transformer | Callable[[Scenario], Column]
 
 
-def expand_pressures(rows: DataFrame, pressures: Iterable[int] = ALL_PRESSURES) -> DataFrame:
-    """Each row once per candidate. ``slot`` is the candidate's place in the list, from 1."""
-    return _unnest(_with_grid(rows, pressures))
+def pressure_scenarios(features: DataFrame, pressures: Iterable[int] = ALL_PRESSURES) -> DataFrame:
+    """Each SKU's last day once per candidate, unscored. ``slot`` is the candidate's place in the list, from 1."""
+    return _unnest(_with_grid(history.latest_per_sku(features), pressures))
 
 
 def forecast_scenarios(

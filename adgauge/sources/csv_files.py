@@ -23,10 +23,14 @@ TIME_FORMATS = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with CSV files. Null is an empty field and empty text is ``""``."""
+def write_csv(frame: DataFrame, path: str) -> DataFrame:
+    """Replace the folder ``path`` with CSV files and return ``frame`` as stored.
+
+    Null is written as an empty field, and empty text as a pair of quotes.
+    """
     writer = replacing(frame, path).options(**DIALECT, **TIME_FORMATS, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, lineSep="\n")
+    return read_csv(frame.sparkSession, path, frame.schema)
 
 
 def read_csv(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adgauge.keys import SELLER
 from adgauge.session import small_frame
 from adgauge.sources import catalog, snapshots
-from adgauge.sources.csv_files import read_csv, write_csv
+from adgauge.sources.csv_files import write_csv
 from adgauge.sources.files import scratch_folder
 from adgauge.sources.schemas import SOURCE_TABLES, TABLES
 from adgauge.sources.tables import read_table, read_tables
@@ -67,9 +67,7 @@ def csv_round_trip(
     spark: SparkSession, data_dir: str, table: str = "sales_funnel", output: str | None = None
 ) -> DataFrame:
     """Export a table as CSV and return what a reader of those files gets."""
-    output = output or scratch_folder(spark, f"{table}.csv")
-    write_csv(read_table(spark, data_dir, table), output)
-    return read_csv(spark, output, TABLES[table].schema)
+    return write_csv(read_table(spark, data_dir, table), output or scratch_folder(spark, f"{table}.csv"))
 
 
 def run_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,9 +1,7 @@
 """Comparing a Spark result with a DuckDB one."""
 
-import math
-from collections.abc import Sequence
-
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -33,24 +31,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
-        pairs = zip(_values(actual[field.name]), _values(expected[field.name]), strict=True)
-        same = _close if _is_double(field) else lambda a, b: a == b
-        for row, (a, b) in enumerate(pairs):
-            assert same(a, b), f"{field.name}: {a!r} != {b!r} in {actual.select(exact).slice(row, 1).to_pylist()}"
+        got, wanted = actual[field.name], expected[field.name].cast(field.type)
+        if _is_double(field):
+            assert got.is_null().equals(wanted.is_null()), f"{field.name} is null in other rows"
+            got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+            close = np.abs(got - wanted) <= np.maximum(1e-9, 1e-9 * np.abs(wanted))
+            assert close.all(), f"{field.name}: {got[~close]} != {wanted[~close]}"
+        elif not got.equals(wanted):
+            assert got.to_pylist() == wanted.to_pylist(), field.name
 
 
 def _is_double(field: pa.Field) -> bool:
     return pa.types.is_floating(field.type)
 
 
-def _close(a: float | None, b: float | None) -> bool:
-    return a is b if None in (a, b) else math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-
-
-def _values(column: pa.ChunkedArray) -> Sequence:
-    return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
-
-
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, _type_name(field.type)) for field in table.schema]
 

@@ -1,6 +1,7 @@
 """The command line, from sample data to a stored recommendation."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from adgauge.cli import main
 from adgauge.jobs.refresh import IncrementalResults
@@ -18,7 +19,7 @@ def test_from_sample_data_to_stored_recommendations(spark, tmp_path):
     run(f"sample --skus 4 --output {tmp_path}/data")
     run(f"reload --data {tmp_path}/data --into {tmp_path}/warehouse")
     run(f"run --warehouse {tmp_path}/warehouse --seller SAMPLE_SELLER --runs {tmp_path}/runs --run-id a/b")
-    run(f"recommend --warehouse {tmp_path}/warehouse --output {tmp_path}/all")
+    run(f"recommend --warehouse {tmp_path}/warehouse --output {tmp_path}/all --pressures 5 9 --fixed-cost 2")
     run(f"refresh --data {tmp_path}/data --output {tmp_path}/current")
     run(f"query pressure_uplift --data {tmp_path}/data --output {tmp_path}/uplift --csv")
     assert (tmp_path / "runs" / "a_b" / "feature_mart" / "_SUCCESS").exists()
@@ -45,6 +46,13 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/plain"), "pressure") == [10]
 
 
+def test_query_parameters_are_converted_and_checked(spark, awkward_dir, tmp_path):
+    run(f"query custom_pressure_grid --data {awkward_dir} --set pressures=7,-3 --output {tmp_path}")
+    assert set(values(spark.read.parquet(str(tmp_path)), "slot", "candidate_pressure")) == {(1, 7), (2, -3)}
+    with pytest.raises(SystemExit, match="cutoff"):
+        run(f"query as_of_run --data {awkward_dir} --set when=2026-01-01")
+
+
 def test_the_list_says_what_each_query_is_for(capsys):
     run("list")
     assert "price_periods                  The raw price observations" in capsys.readouterr().out

@@ -84,17 +84,18 @@ def test_a_run_with_an_oversized_figure_keeps_every_stored_row(spark, tmp_path):
     assert values(stored, "sku", "expected_profit", "action") == [(1, 7, "kept")]
 
 
-def test_a_failed_run_resumes_after_its_last_finished_stage(spark, awkward_dir, tmp_path, caplog):
+@pytest.mark.parametrize("csv", [False, True])
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, awkward_dir, tmp_path, caplog, csv):
     given = Sources.from_folder(spark, awkward_dir)
     other = RunFolder(spark, tmp_path, "other").stage("daily_metrics", lambda: spark.range(3))
-    first = RunFolder(spark, tmp_path, "by hand")
+    first = RunFolder(spark, tmp_path, "by hand", csv)
     daily = run_stages(first, given, until="daily_metrics")
     with pytest.raises(PySparkException):
         first.stage("history_features", lambda: failing(daily))
     assert "stage history_features: failed" in caplog.text
 
     # With empty sources, only the saved stages can lead to the right result.
-    second = RunFolder(spark, tmp_path, "by hand")
+    second = RunFolder(spark, tmp_path, "by hand", csv)
     assert_same_rows(run_stages(second, sources(spark)), recommend(given))
     assert tuple(second.reports) == STAGES[7:]
     assert other.count() == 3

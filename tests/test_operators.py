@@ -65,7 +65,7 @@ def test_group_summary_spreads_a_hot_key_over_tasks(spark, many_partitions):
     assert max(values(per_task, "n")) < 1500
 
 
-def test_fan_out_join_spreads_a_crowded_key_over_tasks(spark, many_partitions):
+def test_fan_out_join_spreads_a_crowded_key_over_tasks(spark):
     left = spark.range(12).selectExpr("id % 4 AS key", "id AS day")
     right = spark.range(30_002).selectExpr("if(id < 30000, 0, 1) AS key", "id AS offer")
     joined = skew.fan_out_join(left, right, ["key"], spread_by="offer")

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from adgauge.plans.forecasting import expand_pressures, predict_metrics
+from adgauge.plans.forecasting import predict_metrics, pressure_scenarios
 from adgauge.plans.recommend import select_best_pressure
 from adgauge.plans.scenarios import FORECASTS, PRESSURE, scenario_profits
 from adgauge.plans.scoring import LinearModel
@@ -65,7 +65,7 @@ def test_absent_columns_read_as_zero(spark):
 
 def test_candidates_are_used_as_given(spark):
     row = frame(spark, FEATURES)
-    assert values(expand_pressures(row, [150, -10, 150]), "slot", PRESSURE) == [(1, 150), (2, -10), (3, 150)]
+    assert values(pressure_scenarios(row, [150, -10, 150]), "slot", PRESSURE) == [(1, 150), (2, -10), (3, 150)]
     nothing = predict_metrics(row, [])
     assert nothing.isEmpty()
     assert nothing.dtypes == predict_metrics(row).dtypes

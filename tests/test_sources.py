@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -61,6 +62,12 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        files.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
 @pytest.mark.parametrize(("keep_others", "left"), [(True, [(1, "a"), (2, "c")]), (False, [(2, "c")])])
 def test_rewritten_partitions_replace_their_rows(pairs, tmp_path, keep_others, left):
     replace_partitions(pairs((1, "a"), (2, "b")), str(tmp_path), "key", keep_others)
@@ -136,7 +143,7 @@ def test_bound_times_ignore_the_session_time_zone(spark, configure):
     assert bound.first()[0] == "2025-12-01 00:00:00.000007"
 
 
-@pytest.mark.parametrize("split_by", [None, "models_sku", "expences"])
+@pytest.mark.parametrize("split_by", [None, "models_sku", "expences", "date_period"])
 def test_a_database_read_is_complete_however_it_is_divided(spark, awkward_dir, database, split_by):
     ads = read_table(spark, awkward_dir, "ad_stats")
     database.write(ads, "ads")
