@@ -41,25 +41,25 @@ def history_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES)
     """Add the features to normalized rows that are unique per SKU day.
 
     Where the past is unknown a feature takes the day's own value. Features of a column that
-    ``daily`` lacks are left out, and so are rows without a SKU, which have no history.
+    ``daily`` lacks are left out, and so are rows without a SKU or a day, which have no history.
     """
-    return timeseries.with_lookbacks(_with_sku(daily), present(daily, SKU_KEY), DAY, _usable(features, daily))
+    return timeseries.with_lookbacks(_identified(daily), present(daily, SKU_KEY), DAY, _usable(features, daily))
 
 
 def latest_per_sku(history: DataFrame) -> DataFrame:
     """The row of each SKU's own last day, however old, spread over tasks for the scenarios that follow."""
     newest_first = [F.desc(DAY), *present(history, ["id"])]
-    return spread(first_per_key(_with_sku(history), present(history, SKU_KEY), newest_first), "sku")
+    return spread(first_per_key(_identified(history), present(history, SKU_KEY), newest_first), "sku")
 
 
 def last_day_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES) -> DataFrame:
     """``latest_per_sku(history_features(daily))``, at a cost that older days hardly add to."""
     keys = present(daily, SKU_KEY)
-    return timeseries.last_with_lookbacks(_with_sku(daily), keys, DAY, _usable(features, daily))
+    return timeseries.last_with_lookbacks(_identified(daily), keys, DAY, _usable(features, daily))
 
 
-def _with_sku(frame: DataFrame) -> DataFrame:
-    return frame.where("sku IS NOT NULL")
+def _identified(frame: DataFrame) -> DataFrame:
+    return frame.where(f"sku IS NOT NULL AND {DAY} IS NOT NULL")
 
 
 def _usable(features: Sequence[Lookback], daily: DataFrame) -> list[Lookback]:

@@ -28,6 +28,12 @@ def test_missing_days_and_values_do_not_count_as_zero(spark):
     assert last == (2, 1.5, 9)
 
 
+def test_rows_without_a_sku_or_a_day_have_no_history(spark):
+    keys = [(1, day(1)), (None, day(1)), (2, None)]
+    daily = frame(spark, *({"sku": sku, "stats_date": date, "cr1": 0.1} for sku, date in keys))
+    assert values(history.history_features(daily), "sku") == values(history.latest_per_sku(daily), "sku") == [1]
+
+
 def test_a_repeated_day_does_not_multiply_rows(spark):
     assert len(features(spark, [(1, 0.1), (1, 0.2), (2, 0.3)], "cr1_yesterday")) == 3
 

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from adgauge import Sources, recommend
-from adgauge.plans import history, scenarios
+from adgauge.definitions import sql_definition
+from adgauge.plans import forecasting, history, mart, scenarios
 from adgauge.plans.mart import read_daily_metrics
 from adgauge.plans.queries import model_scoring
-from adgauge.plans.recommend import recommend_every_day, recommend_from_daily
+from adgauge.plans.recommend import recommend_every_day, recommend_from_daily, select_best_pressure
 from adgauge.sources.files import materialize
 from adgauge.sources.sample import sample_sources
-from adgauge.sources.tables import of_seller
-from tests.compare import assert_same_rows
+from adgauge.sources.tables import of_seller, read_table
+from tests.compare import assert_same_rows, run_sql
 from tests.plans import physical_plan
 from tests.rows import day, sources, values
 
@@ -61,6 +62,19 @@ def test_searching_peaks_equals_scoring_every_candidate(spark, awkward_dir, pres
     assert_same_rows(recommend(given, pressures=pressures), exhaustive)
 
 
+def test_stages_called_one_by_one_on_text_metrics_give_the_same_answer(spark, awkward_dir):
+    best = (
+        read_table(spark, awkward_dir, "metric_uploads")
+        .transform(mart.normalize)
+        .transform(mart.roll_up)
+        .transform(history.history_features)
+        .transform(forecasting.predict_metrics)
+        .transform(scenarios.scenario_profits)
+        .transform(select_best_pressure)
+    )
+    assert_same_rows(best, run_sql(awkward_dir, sql_definition("recommend_from_uploads")))
+
+
 def test_the_plan_stays_in_the_jvm_and_reads_only_what_it_needs(spark, data_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = physical_plan(recommend(Sources.from_folder(spark, data_dir), "SL_7001"), "formatted")
