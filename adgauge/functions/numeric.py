@@ -11,8 +11,10 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegralType, StringType
 
 Values = Column | np.ndarray
 
-# Spark's own cast also accepts "1d", "7f", "NaN" and "inf", so text is matched against this first.
-NUMERAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# Spark's own cast also accepts "1d", "7f", "NaN" and "inf", so text is matched against these first.
+DIGITS = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+PLAIN_NUMERAL = rf"\A *{DIGITS} *\z"
+NUMERAL = rf"\A *{DIGITS}(?:[eE][+-]?[0-9]+)? *\z"
 
 # Smaller than half of the last place of any decimal type.
 NEGLIGIBLE = 1e-39
@@ -59,10 +61,11 @@ def parse_number(text: Column) -> Column:
 def parse_decimal(text: Column, target: DecimalType) -> Column:
     """A decimal numeral rounded exactly to ``target``; null when malformed or too large.
 
-    Zeros such as ``0e99`` and ``1e-999999999`` are settled first: the cast refuses or expands them.
+    With an exponent, the size is checked first: the cast refuses ``0e99`` and expands ``1e-999999999``.
     """
     size = F.abs(parse_number(text))
-    return F.when(size < NEGLIGIBLE, F.lit(0).cast(target)).when(size.isNotNull(), text.try_cast(target))
+    exact, zero = text.try_cast(target), F.lit(0).cast(target)
+    return F.when(text.rlike(PLAIN_NUMERAL), exact).when(size < NEGLIGIBLE, zero).when(size.isNotNull(), exact)
 
 
 def as_number(frame: DataFrame, name: str) -> Column:
