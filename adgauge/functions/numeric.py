@@ -63,9 +63,9 @@ def parse_decimal(text: Column, target: DecimalType) -> Column:
 
     With an exponent, the size is checked first: the cast refuses ``0e99`` and expands ``1e-999999999``.
     """
-    size = F.abs(parse_number(text))
-    exact, zero = text.try_cast(target), F.lit(0).cast(target)
-    return F.when(text.rlike(PLAIN_NUMERAL), exact).when(size < NEGLIGIBLE, zero).when(size.isNotNull(), exact)
+    size = F.abs(text.try_cast("double"))
+    moderate = F.when(size < NEGLIGIBLE, "0").when(size < float("inf"), text)
+    return F.when(text.rlike(PLAIN_NUMERAL), text).when(text.rlike(NUMERAL), moderate).try_cast(target)
 
 
 def as_number(frame: DataFrame, name: str) -> Column:
