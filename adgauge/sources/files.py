@@ -3,10 +3,15 @@
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from adgauge.session import setting
+
+Store = Callable[[DataFrame, str], DataFrame]
+
 # Spark adds this file to a folder once every task of the write has committed.
 SUCCESS_MARKER = "_SUCCESS"
 # Everything that a finished or interrupted Spark write leaves in its folder.
@@ -90,6 +95,25 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_parquet(frame, scratch_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``materialize`` for large steps that nothing reads once the block ends.
+
+    Their tables are removed then, and the shuffle files of each as soon as it is written.
+    """
+    folder = scratch_folder(spark, "workspace")
+
+    def store(frame: DataFrame, label: str) -> DataFrame:
+        with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            return write_parquet(frame, f"{folder}/{label}-{uuid.uuid4().hex}")
+
+    try:
+        yield store
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
