@@ -36,6 +36,16 @@ def connected_components(edges: DataFrame, graph: str, edges_per_task: int = EDG
     return labels
 
 
+def component_roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Inside one task: the lowest node that each of the nodes 0 to ``n_nodes - 1`` reaches by the pairs ``ends``."""
+    root = np.arange(n_nodes)
+    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _simplified(edges: DataFrame, graph: str) -> DataFrame:
     ordered = edges.where("a <> b").selectExpr(graph, "least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(ordered.distinct(), "edges")
@@ -56,11 +66,6 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, graph: str) -> Dat
 
 def _label_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
     nodes, ends = np.unique(edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
+    root = component_roots(ends.reshape(-1, 2), len(nodes))
     graph = edges.columns[0]
     return pd.DataFrame({graph: edges[graph].iloc[0], "node": nodes, "component": nodes[root]})
