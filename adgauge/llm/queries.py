@@ -1,9 +1,20 @@
 """The corpus operators with production settings, as functions of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adgauge.llm import exact_dedup, packing, sentence_pieces
+from adgauge.llm import (
+    credentials,
+    embedding_dedup,
+    exact_dedup,
+    language_model,
+    near_dedup,
+    packing,
+    quality,
+    sentence_pieces,
+    toxicity,
+)
+from adgauge.llm.documents import fold
 from adgauge.llm.segments import tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -17,6 +28,12 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a scorer that is taught by heuristics alone."""
+    docs = corpus_table(spark, data_dir)
+    return quality.score_quality(docs, quality.fit_scorer(docs))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
@@ -28,6 +45,55 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus. A seventh of the ids is held out of training."""
+    docs, held_out = corpus_table(spark, data_dir), fold(7).eqNullSafe(2)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from ``labels``. A fifth of the ids is held out of training."""
+    docs, held_out = corpus_table(spark, data_dir), fold(5).eqNullSafe(0)
+    model = toxicity.fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: five-word shingles with a weighted similarity of 0.8 or more."""
+    return near_dedup.near_duplicates(corpus_table(spark, data_dir)).drop("text_hash")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.9 or more."""
+    return embedding_dedup.embedding_duplicates(corpus_table(spark, data_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of certain findings by kind, a digest of those, and all its spans as text."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return credentials.find_secrets(corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in credentials.CERTAIN_KINDS),
+        F.sha2(written(of_kind(*credentials.CERTAIN_KINDS)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
