@@ -39,6 +39,7 @@ LABELLERS = (
     Labeller(GOOD, "is_ordinary", at_least=0.8),
     Labeller(GOOD, "is_function_word", at_least=0.15, at_most=0.7),
     Labeller(GOOD, "opens_sentence", at_least=0.03, at_most=0.35),
+    Labeller(BAD, "is_ordinary", at_most=0.65),
     Labeller(BAD, "is_function_word", at_most=0.05),
     Labeller(BAD, "has_symbol", at_least=0.3),
     Labeller(BAD, "ends_without_letter", at_least=0.35),

@@ -17,7 +17,7 @@ from adgauge.llm.text import GOLDEN, blocks, lists, owners, ragged, row_sums
 
 FEATURE_BITS = 16
 MAX_TRAINING_ROWS = 5000
-PENALTY = 0.003
+PENALTY = 0.02
 # Features are averaged as if each text had this many more, blank words, so short ones lean on the intercept.
 BLANK_WORDS = 10
 
