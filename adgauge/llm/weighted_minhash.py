@@ -16,8 +16,9 @@ class WeightedMinHash:
 
     def __init__(self, bands: int, rows: int, seed: int = 0) -> None:
         self._bands = bands
-        shape = (UNIFORMS, bands * rows, 1)
-        self._multipliers = np.random.default_rng(seed).integers(1 << 32, size=shape, dtype=np.uint32) | 1
+        random = np.random.default_rng(seed)
+        self._salts = random.integers(1 << 64, size=UNIFORMS, dtype=np.uint64)
+        self._multipliers = random.integers(1 << 32, size=(UNIFORMS, bands * rows, 1), dtype=np.uint32) | 1
 
     def band_keys(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One key per band, equal for two sets when all the band's samples are."""
@@ -44,6 +45,6 @@ class WeightedMinHash:
 
     def _uniforms(self, elements: np.ndarray) -> list[np.ndarray]:
         """Matrices of samples by elements, strictly between 0 and 1."""
-        keys = [mix(mix(elements) + np.uint64(stream)).astype(np.uint32) for stream in range(UNIFORMS)]
+        keys = [mix(elements ^ salt).astype(np.uint32) | 1 for salt in self._salts]
         drawn = [(key * factors >> 9).view(np.int32) for key, factors in zip(keys, self._multipliers)]
         return [(bits.astype(np.float32) + 0.5) * 2.0**-23 for bits in drawn]
