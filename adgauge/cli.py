@@ -23,7 +23,6 @@ from adgauge.sources.csv_files import write_csv
 from adgauge.sources.database import Database
 from adgauge.sources.files import write_parquet
 from adgauge.sources.layouts import write_by_seller
-from adgauge.sources.sample import sample_sources
 from adgauge.sources.schemas import TABLES
 from adgauge.sources.tables import Sources, read_table
 from adgauge.sources.versioned import VersionedTable
@@ -89,12 +88,6 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.into).reload(_sources(spark, args))
 
 
-def sample(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write invented source tables to try the jobs on."""
-    for name, table in sample_sources(spark, args.skus, args.days)._asdict().items():
-        write_parquet(table, f"{args.output}/{name}.parquet")
-
-
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that loaders put into a landing folder."""
     job, tables = STREAMS[args.name]
@@ -206,11 +199,6 @@ def _parser() -> argparse.ArgumentParser:
     options = command("reload", reload, reads_sources=True)
     options.add_argument("--into", required=True, help="the warehouse folder")
 
-    options = command("sample", sample)
-    options.add_argument("--skus", type=int, default=10)
-    options.add_argument("--days", type=int, default=10)
-    options.add_argument("--output", required=True)
-
     options = command("stream", stream)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--landing", required=True, help="folder with a subfolder per streamed table")

@@ -3,8 +3,10 @@
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -61,6 +63,14 @@ def sources(spark: SparkSession, **rows: list[dict]) -> Sources:
     return Sources.load(lambda name: table(spark, name, *rows.get(name, [])))
 
 
+def write_tables(folder: Path, **rows: list[dict]) -> str:
+    """A data folder with every declared table, empty but for the given rows."""
+    folder.mkdir(exist_ok=True)
+    for name in TABLES:
+        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, *rows: dict) -> DataFrame:
     """Rows of any shape, with inferred types."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))

@@ -1,4 +1,4 @@
-"""The command line, from sample data to a stored recommendation."""
+"""The command line, from source tables to a stored recommendation."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,17 +8,18 @@ from adgauge.jobs.refresh import IncrementalResults
 from adgauge.jobs.store import DatabaseStore
 from adgauge.jobs.warehouse import Warehouse
 from adgauge.sources.csv_files import read_csv
-from tests.rows import arrow_table, values
+from tests.rows import arrow_table, values, write_tables
 
 
 def run(command: str) -> None:
     main(command.split())
 
 
-def test_from_sample_data_to_stored_recommendations(spark, tmp_path):
-    run(f"sample --skus 4 --output {tmp_path}/data")
+def test_from_source_tables_to_stored_recommendations(spark, tmp_path):
+    ads = [{"models_sku": sku, "expences": 10 * sku} for sku in (1, 2, 3)]
+    write_tables(tmp_path / "data", sales_funnel=[{"sku": sku} for sku in (1, 2, 3, 4)], ad_stats=ads)
     run(f"reload --data {tmp_path}/data --into {tmp_path}/warehouse")
-    run(f"run --warehouse {tmp_path}/warehouse --seller SAMPLE_SELLER --runs {tmp_path}/runs --run-id a/b")
+    run(f"run --warehouse {tmp_path}/warehouse --seller A --runs {tmp_path}/runs --run-id a/b")
     run(f"recommend --warehouse {tmp_path}/warehouse --output {tmp_path}/all --pressures 5 9 --fixed-cost 2")
     run(f"refresh --data {tmp_path}/data --output {tmp_path}/current")
     run(f"query pressure_uplift --data {tmp_path}/data --output {tmp_path}/uplift --csv")
@@ -29,7 +30,7 @@ def test_from_sample_data_to_stored_recommendations(spark, tmp_path):
         IncrementalResults(spark, tmp_path / "current").read(),
         read_csv(spark, f"{tmp_path}/uplift"),
     ):
-        assert values(result, "current_pressure") == [42, 43, 44, 45]
+        assert values(result, "current_pressure") == [0, 10, 20, 30]
 
 
 def test_saving_lines_creates_the_database_table(spark, database, tmp_path):

@@ -12,26 +12,18 @@ from adgauge.plans.mart import read_daily_metrics
 from adgauge.plans.queries import model_scoring
 from adgauge.plans.recommend import recommend_every_day, recommend_from_daily, select_best_pressure
 from adgauge.sources.files import materialize
-from adgauge.sources.sample import sample_sources
 from adgauge.sources.tables import of_seller, read_table
 from tests.compare import assert_same_rows, run_sql
 from tests.plans import physical_plan
 from tests.rows import day, sources, values
 
 
-def test_sample_data_gives_the_worked_result(spark):
-    result = recommend(sample_sources(spark)).orderBy("sku").collect()
-    assert [(row.stats_date, row.current_pressure, row.optimal_pressure) for row in result] == [
-        (day(10), 42 + index % 4, 0) for index in range(10)
-    ]
-    figures = [result[0][name] for name in (*scenarios.FORECASTS, "expected_profit")]
-    assert figures == pytest.approx([152.6, 1302, 0.0846, 0.230705220, 25.4120, 13709.7715], rel=1e-6)
-
-
-def test_sample_data_comes_in_any_size(spark):
-    funnel = sample_sources(spark, skus=300, days=45).sales_funnel
-    counts = funnel.selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT sku, date_period)").first()
-    assert set(counts) == {300 * 45}
+def test_one_ordinary_day_gives_the_worked_result(spark):
+    (row,) = recommend(sources(spark, sales_funnel=[{}], ad_stats=[{}]), pressures=[0, 40, 60]).collect()
+    assert (row.stats_date, row.current_pressure, row.optimal_pressure) == (day(1), 10, 0)
+    # Two orders of 1000, of which 90% is paid, at half the price plus 0.5 a unit.
+    figures = [row[name] for name in (*scenarios.FORECASTS, "expected_profit")]
+    assert figures == pytest.approx([108.5, 1000, 0.01, 0.2, 2, 2 * (900 - 500.5)])
 
 
 def test_each_sku_is_judged_on_its_own_last_day(spark):
