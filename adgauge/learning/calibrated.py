@@ -1,38 +1,52 @@
 """Recommendations under each seller's own measured response to pressure."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions.numeric import at_least, within
-from adgauge.keys import SELLER
+from adgauge.keys import SELLER, SKU_DAY_KEY
 from adgauge.learning.effects import CALIBRATED, calibrate_forecast
+from adgauge.operators.ranking import first_per_key
 from adgauge.operators.skew import broadcast_if_small
 from adgauge.plans.forecasting import forecast_scenarios
 from adgauge.plans.history import last_day_features
-from adgauge.plans.recommend import select_best_pressure
-from adgauge.plans.scenarios import FORMULA_FEATURES, PRESSURE, Scenario, scenario_profits
+from adgauge.plans.recommend import as_result, by_profit
+from adgauge.plans.scenarios import ECONOMIC_INPUTS, FORMULA_FEATURES, FORMULAS, PRESSURE, Scenario, scenario_profits
 from adgauge.sources.files import materialize
 
+MEASURED = {
+    "position": lambda s: at_least(1, s["base_position"] + _effect(s, "position")),
+    "impressions": lambda s: at_least(1, s["base_impressions"]) * F.exp(_effect(s, "log_impressions")),
+    "cr1": lambda s: s["base_cr1"] + _effect(s, "cr1"),
+    "cr2": lambda s: s["base_cr2"] + _effect(s, "cr2"),
+}
+
 
 def recommend_calibrated(daily: DataFrame, min_pairs: int = 30) -> DataFrame:
-    """The best pressure per SKU, with the slopes of ``calibrate_forecast`` in place of the built-in ones.
+    """The best pressure for every SKU, with the slopes of ``calibrate_forecast`` in place of the built-in ones.
 
     Every target moves from its usual starting point by its slope times the change from yesterday's
     pressure. Sellers with fewer than ``min_pairs`` day-to-day pairs, or whose pressure never changed,
-    have no measured response and get no rows.
+    have no measured response and keep the built-in formulas. Column ``slopes`` says which were used:
+    ``measured`` or ``built_in``.
     """
-    measured = calibrate_forecast(daily).where((F.col("pair_count") >= min_pairs) & F.isnotnull("slope"))
+    read = dict.fromkeys([*SKU_DAY_KEY, "offer_id", *ECONOMIC_INPUTS, *(item.source for item in FORMULA_FEATURES)])
+    days = materialize(daily.select(*read), "calibration_days")
+    measured = calibrate_forecast(days).where((F.col("pair_count") >= min_pairs) & F.isnotnull("slope"))
     slopes = measured.groupBy(SELLER).agg(
-        *(F.max(F.when(F.col("target") == name, F.col("slope"))).alias(f"{name}_slope") for name in CALIBRATED)
+        F.lit("measured").alias("slopes"),
+        *(F.max(F.when(F.col("target") == name, F.col("slope"))).alias(f"{name}_slope") for name in CALIBRATED),
     )
-    rows = last_day_features(daily, FORMULA_FEATURES).join(broadcast_if_small(materialize(slopes, "slopes")), SELLER)
-    models = {
-        "position": lambda s: at_least(1, s["base_position"] + _effect(s, "position")),
-        "impressions": lambda s: at_least(1, s["base_impressions"]) * F.exp(_effect(s, "log_impressions")),
-        "cr1": lambda s: s["base_cr1"] + _effect(s, "cr1"),
-        "cr2": lambda s: s["base_cr2"] + _effect(s, "cr2"),
-    }
-    return select_best_pressure(scenario_profits(forecast_scenarios(rows, models=models)))
+    slopes = broadcast_if_small(materialize(slopes, "slopes"))
+    rows = last_day_features(days, FORMULA_FEATURES).join(slopes, SELLER, "left").fillna({"slopes": "built_in"})
+    predictions = forecast_scenarios(rows, models={target: partial(_forecast, target) for target in MEASURED})
+    return as_result(first_per_key(scenario_profits(predictions), SKU_DAY_KEY, by_profit()), "slopes")
+
+
+def _forecast(target: str, scenario: Scenario) -> Column:
+    return F.when(scenario["slopes"] == "measured", MEASURED[target](scenario)).otherwise(FORMULAS[target](scenario))
 
 
 def _effect(scenario: Scenario, target: str) -> Column:

@@ -60,7 +60,7 @@ def calibrate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_optimal_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best pressure per SKU under its own seller's measured response instead of the built-in one."""
+    """The best pressure per SKU under its own seller's measured response, or the built-in one without any."""
     return calibrated.recommend_calibrated(read_daily_metrics(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ WITH slopes AS (
     FROM candidate_pressures
     JOIN slopes USING (customer_key)
     WHERE is_last_day AND purpose = 'grid'
+), measured AS (
+    SELECT DISTINCT ON (customer_key, sku) * EXCLUDE (step, revenue), 'measured' AS slopes
+    FROM scored
+    ORDER BY expected_profit DESC, optimal_pressure
 )
-SELECT DISTINCT ON (customer_key, sku) * EXCLUDE (step, revenue)
-FROM scored
-ORDER BY expected_profit DESC, optimal_pressure
+SELECT * FROM measured
+UNION ALL BY NAME
+SELECT *, 'built_in' AS slopes FROM optimal_pressure ANTI JOIN slopes USING (customer_key)

@@ -121,9 +121,9 @@ def rank_scenarios(profits: DataFrame, count: int = 5) -> DataFrame:
     return leaders.withColumn("profit_behind", best_profit - F.col("expected_profit"))
 
 
-def as_result(chosen: DataFrame) -> DataFrame:
-    """Chosen scenarios under the names of ``RESULT_SCHEMA``."""
+def as_result(chosen: DataFrame, *keep: str) -> DataFrame:
+    """Chosen scenarios under the names of ``RESULT_SCHEMA``, followed by the columns in ``keep``."""
     renamed = chosen.withColumnsRenamed(
         {"advertising_pressure_today": "current_pressure", PRESSURE: "optimal_pressure"}
     )
-    return renamed.select(*present(renamed, RESULT_SCHEMA.names))
+    return renamed.select(*present(renamed, RESULT_SCHEMA.names), *keep)
