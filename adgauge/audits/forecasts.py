@@ -9,6 +9,7 @@ from adgauge.operators.reshape import one_row_each
 from adgauge.operators.timeseries import calendar_lag
 from adgauge.plans import history, scenarios
 from adgauge.plans.recommend import baselines
+from adgauge.session import small_frame
 
 
 def history_feature_quality(daily: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def history_feature_quality(daily: DataFrame) -> DataFrame:
     pairs = {feature.name: (F.col(feature.name), F.col(feature.source)) for feature in history.FEATURES}
     past = F.col("past")
     today = F.when(past.isNotNull(), F.col("today"))
-    return (
+    measured = (
         one_row_each(observed, [], "feature", ["past", "today"], pairs)
         .groupBy("feature")
         .agg(
@@ -27,6 +28,8 @@ def history_feature_quality(daily: DataFrame) -> DataFrame:
             correlation(past, today).alias("correlation"),
         )
     )
+    features = small_frame(daily.sparkSession, [(name,) for name in pairs], "feature string")
+    return features.join(measured, "feature", "left").fillna(0, ["observed_rows", "fallback_rows"])
 
 
 def forecast_backtest(daily: DataFrame) -> DataFrame:

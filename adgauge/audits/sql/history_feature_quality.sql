@@ -25,9 +25,10 @@ WITH series AS (
         AND d.stats_date - e.stats_date BETWEEN nearest AND furthest
     GROUP BY feature, today, d.customer_key, d.sku, d.stats_date
 )
-SELECT feature, count(past) AS observed_rows, count(*) - count(past) AS fallback_rows,
+SELECT feature, count(past) AS observed_rows, count(today) - count(past) AS fallback_rows,
        avg(abs(past - today)) AS mean_abs_error,
        CASE WHEN count(DISTINCT past) > 1 AND count(DISTINCT today) FILTER (past IS NOT NULL) > 1
             THEN corr(past, today) END AS correlation
-FROM pairs
+FROM (SELECT stem || '_' || suffix AS feature FROM spans)
+LEFT JOIN pairs USING (feature)
 GROUP BY feature

@@ -39,10 +39,11 @@ def unit_margin(revenue: Column, units: Column, share: Decimal) -> Column:
 def _hundredths(numerator: Column, denominator: Column) -> Column:
     """A decimal quotient in whole hundredths.
 
-    Decimal division is slow, so it is kept for quotients that doubles put too close to a half to call.
+    Decimal arithmetic is slow, so it is kept for quotients that doubles put too close to a half to call.
+    It divides whole numbers, because Spark rounds a decimal quotient of wide types to as few as six places.
     """
     estimate = ratio(numerator, denominator) * 100
     nearest = F.rint(estimate)
     is_clear = F.abs(estimate - nearest) + F.abs(estimate) * 1e-12 < 0.499
-    exact = F.round(F.try_divide(numerator, denominator), 2) * 100
-    return F.when(is_clear, nearest.cast("long")).otherwise(exact.cast("long"))
+    size = F.call_function("div", F.abs(numerator) * 200 + F.abs(denominator), F.abs(denominator) * 2)
+    return F.when(is_clear, nearest.cast("long")).when(estimate > 0, size).when(estimate < 0, -size)

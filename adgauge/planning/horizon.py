@@ -1,12 +1,12 @@
 """The sequence of pressures that earns most over the coming days.
 
-Each day starts from the position, pressure and impressions forecast for the day before, so today's
-pressure also buys later traffic, and the best single-day pressure is not the best first step. The
-conversion rates keep their historical base: their formulas add the effect of the pressure's whole
-level, which feeding them back would count again every day.
+Each day starts from the position, pressure and impressions forecast for the day before. The formulas
+for impressions and rates add the effect of the pressure's whole level, which feeding them back would
+count again every day. So the rates keep their historical base, and impressions move from one day to
+the next only by the change in what pressure and position add: a constant pressure keeps them constant.
 
-Carried over in full, impressions compound, and the best plans accept early losses. ``retention``
-below 1 lets only that part of each day's growth, on a log scale, last into the next.
+Where bought traffic is known to last, ``retention`` lets that part of each day's gain, on a log scale,
+stay for good. Impressions then compound, and the best plans may accept early losses.
 
 The search is exact dynamic programming. Profit is proportional to impressions, so a day is valued
 per impression it starts with; and position depends on the past only through the highest pressure
@@ -35,7 +35,7 @@ SKUS_PER_BLOCK = 16
 
 
 def plan_pressures(
-    rows: DataFrame, days: int = 7, pressures: Iterable[int] = ALL_PRESSURES, retention: float = 1.0
+    rows: DataFrame, days: int = 7, pressures: Iterable[int] = ALL_PRESSURES, retention: float = 0.0
 ) -> DataFrame:
     """One row per baseline and each of the ``days`` after it, with the pressure to use and its forecasts."""
     grid = np.array(sorted(set(pressures)))

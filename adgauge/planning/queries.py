@@ -72,7 +72,7 @@ def budget_frontier(
     return budget.budget_frontier(_baselines(spark, data_dir), budget_shares)
 
 
-def multi_day_pressure_plan(spark: SparkSession, data_dir: str, days: int = 7, retention: float = 1.0) -> DataFrame:
+def multi_day_pressure_plan(spark: SparkSession, data_dir: str, days: int = 7, retention: float = 0.0) -> DataFrame:
     """Each SKU's most profitable sequence of pressures, where one day's forecast starts the next."""
     return horizon.plan_pressures(_baselines(spark, data_dir), days, retention=retention)
 

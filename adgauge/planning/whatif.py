@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
-from adgauge.functions.numeric import within
 from adgauge.keys import DAY, SELLER, SKU_DAY_KEY, SKU_KEY
 from adgauge.operators.ranking import first_per_key
 from adgauge.operators.timeseries import as_of_join
@@ -46,12 +45,15 @@ def pressure_uplift(rows: DataFrame) -> DataFrame:
 def gradual_move(rows: DataFrame, max_step: int) -> DataFrame:
     """Each SKU's best ``next_pressure`` within ``max_step`` points, beside its best pressure of all.
 
-    A current pressure outside 0 to 100 counts as the nearer end of that range.
+    No move leads out of 0 to 100. A pressure too far outside to get back takes a whole step towards
+    that range, and only then can ``profit_forgone`` be negative.
     """
-    in_reach = F.abs(F.col(PRESSURE) - within(0, 100, F.col("current_pressure"))) <= max_step
+    lowest, highest = F.col("current_pressure") - max_step, F.col("current_pressure") + max_step
+    in_reach = F.sequence(*(F.least(highest, F.greatest(lowest, F.lit(end))) for end in (0, 100)))
     best = best_scenarios(rows, SKU_KEY)
     aims = best.withColumnsRenamed({PRESSURE: "optimal_pressure", "expected_profit": "optimal_profit"})
-    return first_per_key(all_scenarios(aims).where(in_reach), SKU_KEY, by_profit()).selectExpr(
+    moves = aims.withColumn(PRESSURE, F.explode(in_reach)).withColumns(outcome_at(F.col(PRESSURE)))
+    return first_per_key(moves, SKU_KEY, by_profit()).selectExpr(
         SELLER,
         "sku",
         DAY,

@@ -2,6 +2,10 @@
 SELECT *, unnest(
            list_transform(range(101), lambda p: {purpose: 'grid', slot: p + 1, p: p})
            || list_transform([-10, 0, 5, 25, 25, 60, 150], lambda p, i: {purpose: 'custom', slot: i, p: p})
+           || list_transform(
+               range(if(is_last_day, 21, 0)),
+               lambda i: {purpose: 'nearby', slot: i + 1, p: advertising_pressure_today + i - 10}
+           )
            || [{purpose: 'actual', slot: 1, p: advertising_pressure_today}],
            recursive := true
        )

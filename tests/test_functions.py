@@ -81,12 +81,14 @@ def test_order_conversion_is_a_rate(spark):
     assert rates == [0, 1, 0.25, 0]
 
 
+@pytest.mark.parametrize("kind", ["decimal(18,4)", "decimal(28,4)"])
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(10**15), 10**15), st.integers(1, 10**15)), min_size=20, max_size=60))
-def test_pressure_rounds_the_exact_ratio_half_away_from_zero(spark, amounts):
+def test_pressure_rounds_the_exact_ratio_half_away_from_zero(spark, kind, amounts):
+    amounts += [(4_999_999_999, 4 * 10**10), (-4_999_999_999, 4 * 10**10)]
     amounts += [(1, 8), (-1, 8), (29 * 10**12, 2 * 10**14), (29 * 10**12 - 1, 2 * 10**14)]
     money = [(Decimal(spend).scaleb(-4), Decimal(revenue).scaleb(-4)) for spend, revenue in amounts]
-    rows = small_frame(spark, money, "spend decimal(18,4), revenue decimal(18,4)")
+    rows = small_frame(spark, money, f"spend {kind}, revenue {kind}")
     pressures = rows.select(funnel.pressure_percent(F.col("spend"), F.col("revenue"))).collect()
     for (spend, revenue), (pressure,) in zip(amounts, pressures, strict=True):
         size = math.floor(Fraction(100 * abs(spend), revenue) + Fraction(1, 2))

@@ -103,7 +103,7 @@ def test_no_point_of_a_fine_grid_beats_the_continuous_optimum(spark, baselines):
         assert row.best_profit == pytest.approx(cost_and_profit(row, row.best_pressure)[1], abs=1e-9)
 
 
-@pytest.mark.parametrize("retention", [1, 0.3])
+@pytest.mark.parametrize("retention", [1, 0.3, 0])
 def test_the_plan_is_the_best_of_all_sequences(spark, baselines, retention):
     grid, days = [0, 15, 40, 70, 100], 4
     plans = plan_pressures(spark.createDataFrame(baselines), days, grid, retention).toPandas().sort_values("day_no")
@@ -120,13 +120,24 @@ def test_the_plan_is_the_best_of_all_sequences(spark, baselines, retention):
         assert list(plan.plan_date) == [day(n) for n in (2, 3, 4, 5)]
 
 
+def test_a_constant_pressure_gives_constant_impressions(spark, baselines):
+    plans = plan_pressures(spark.createDataFrame(baselines), pressures=[30]).toPandas()
+    assert (plans.groupby("sku").expected_impressions.agg(["size", "nunique"]) == [7, 1]).all(axis=None)
+
+
 def test_a_plan_for_one_day_is_the_recommendation(spark, data_dir):
     plan = queries.multi_day_pressure_plan(spark, data_dir, days=1).withColumnRenamed("pressure", "optimal_pressure")
     expected = recommend(Sources.from_folder(spark, data_dir)).drop("offer_id", "current_pressure")
     assert_same_rows(plan.select(*expected.columns), expected)
 
 
-def test_intervals_surround_the_recommendation_and_ignore_partitioning(spark, awkward_dir):
+def test_most_intervals_surround_the_recommendation(spark, data_dir):
+    intervals = queries.recommendation_uncertainty(spark, data_dir).toPandas()
+    assert intervals.expected_profit.between(intervals.profit_low, intervals.profit_high).mean() >= 0.85
+    assert intervals.optimal_pressure.between(intervals.pressure_low, intervals.pressure_high).mean() >= 0.85
+
+
+def test_intervals_are_ordered_and_ignore_partitioning(spark, awkward_dir):
     daily = mart.read_daily_metrics(spark, awkward_dir)
     intervals = queries.recommendation_uncertainty(spark, awkward_dir).toArrow()
     assert_same_rows(bootstrap_intervals(daily.repartition(3)), intervals)
