@@ -82,13 +82,9 @@ def daily_metrics(
     return _run(spark, runs_dir, run_id).stage("daily_metrics", lambda: mart.read_daily_metrics(spark, data_dir))
 
 
-def stage_row_counts(
-    spark: SparkSession, data_dir: str, run_id: str | None = None, runs_dir: str | None = None
-) -> DataFrame:
-    """Do a staged run for all sellers, and report the rows and seconds of each stage."""
-    run = _run(spark, runs_dir, run_id)
-    staged.run_stages(run, Sources.from_folder(spark, data_dir))
-    return staged.stage_report(run)
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and seconds of each stage of a run for all sellers. Nothing is written."""
+    return staged.count_stages(Sources.from_folder(spark, data_dir))
 
 
 def backfill_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

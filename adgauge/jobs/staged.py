@@ -1,9 +1,10 @@
-"""A run that saves and logs every stage, so that it can be inspected and resumed."""
+"""A run that logs every stage, and saves it so that the run can be inspected and resumed."""
 
 import json
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from adgauge.plans.recommend import select_best_pressure
 from adgauge.session import concurrently, small_frame
 from adgauge.sources import files
 from adgauge.sources.csv_files import read_csv, write_csv
-from adgauge.sources.snapshots import run_folder
+from adgauge.sources.snapshots import run_folder, stored_name
 from adgauge.sources.tables import Sources
 
 logger = logging.getLogger(__name__)
@@ -46,17 +47,20 @@ SCENARIO_COLUMNS = [
 
 
 class StageReport(NamedTuple):
-    """What building a stage produced and took."""
+    """What building a stage produced and took. A stage that ran as part of a later one has no time."""
 
     stage: str
     row_count: int
-    seconds: float
+    seconds: float | None
 
 
 class RunFolder:
     """The saved stages of one run, one table each under ``<root>/<run id>/``.
 
     The default id is the time now. Tables are Parquet, or with ``csv`` slower but open to any tool.
+
+    Raises:
+        ValueError: The folder belongs to another run, whose id differs only in characters that a name cannot hold.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_id: str | None = None, csv: bool = False) -> None:
@@ -64,12 +68,13 @@ class RunFolder:
             run_id = datetime.now(UTC).isoformat()
         self.spark = spark
         self.csv = csv
-        self.path = f"{root}/{run_folder(run_id)}"
+        self.path = f"{root}/{stored_name(run_folder(run_id))}"
         self.reports: dict[str, StageReport] = {}
+        self.claim({"run_id": run_id}, "run.json")
 
-    def claim(self, settings: Mapping[str, object]) -> None:
+    def claim(self, settings: Mapping[str, object], name: str = "settings.json") -> None:
         """Record what the run is for, or refuse to resume a run that was for something else."""
-        note, text = f"{self.path}/settings.json", json.dumps(settings, default=str)
+        note, text = f"{self.path}/{name}", json.dumps(settings, default=str)
         if not (recorded := files.read_text(self.spark, note)):
             files.write_text(self.spark, note, text)
             return
@@ -83,17 +88,11 @@ class RunFolder:
         if reuse and files.is_complete(self.spark, path):
             logger.info("stage %s: finished by an earlier attempt", name)
             return read_csv(self.spark, path, build().schema) if self.csv else self.spark.read.parquet(path)
-        logger.info("stage %s: starting", name)
-        start, written = time.monotonic(), Observation()
-        write = write_csv if self.csv else files.write_parquet
-        try:
+        written, write = Observation(), write_csv if self.csv else files.write_parquet
+        with _running(name) as seconds:
             saved = write(build().observe(written, F.count("*").alias("rows")), path)
-        except Exception:
-            logger.exception("stage %s: failed after %.1f s", name, time.monotonic() - start)
-            raise
         files.mark_complete(self.spark, path)
-        self.reports[name] = StageReport(name, written.get["rows"], time.monotonic() - start)
-        logger.info("stage %s: %d rows in %.1f s", *self.reports[name])
+        self.reports[name] = _report(name, written.get["rows"], seconds())
         return saved
 
 
@@ -138,7 +137,49 @@ def save_run(run: RunFolder, result: DataFrame, store: RecommendationStore) -> D
     return run.stage("saved_results", lambda: store.save(result), reuse=False)
 
 
-def stage_report(run: RunFolder) -> DataFrame:
-    """The rows and seconds of every stage that ``run`` built, numbered in pipeline order."""
-    rows = [(number, *run.reports[name]) for number, name in enumerate(STAGES, 1) if name in run.reports]
-    return small_frame(run.spark, rows, "stage_no int, stage string, row_count bigint, seconds double")
+def count_stages(sources: Sources) -> DataFrame:
+    """Run for all sellers without saving anything, and report every stage's rows and seconds.
+
+    The stages after the mart are counted as their rows stream by in one query, whose time is the last one's.
+    """
+    inputs = mart.Extracts.of(sources)
+    steps = {
+        "daily_metrics": mart.daily_metrics,
+        "history_features": history.history_features,
+        "predict_metrics": forecasting.predict_metrics,
+        "scenario_profits": scenarios.scenario_profits,
+    }
+    passing, rows = {name: Observation() for name in steps}, inputs
+    for name, step in steps.items():
+        rows = step(rows).observe(passing[name], F.count("*").alias("rows"))
+    counted = dict(zip(EXTRACT_STAGES, inputs, strict=True))
+    counted |= {"feature_mart": mart.feature_mart(inputs), "optimal_pressure": select_best_pressure(rows)}
+
+    def count(name: str) -> StageReport:
+        with _running(*(steps if name == STAGES[-1] else ()), name) as seconds:
+            return _report(name, counted[name].count(), seconds())
+
+    reports = {report.stage: report for report in concurrently(sources.spark, count, counted)}
+    for name in steps:
+        # Spark drops the counters along with the rest of a plan that it finds to be empty.
+        reports[name] = _report(name, passing[name].get["rows"] if reports[STAGES[-1]].row_count else 0, None)
+    numbered = [(number, *reports[name]) for number, name in enumerate(STAGES, 1)]
+    return small_frame(sources.spark, numbered, "stage_no int, stage string, row_count bigint, seconds double")
+
+
+@contextmanager
+def _running(*names: str) -> Iterator[Callable[[], float]]:
+    """Log the start and any failure of stages that run as one. Gives a function for the seconds so far."""
+    start = time.monotonic()
+    for name in names:
+        logger.info("stage %s: starting", name)
+    try:
+        yield lambda: time.monotonic() - start
+    except Exception:
+        logger.exception("stage %s: failed after %.1f s", " or ".join(names), time.monotonic() - start)
+        raise
+
+
+def _report(name: str, row_count: int, seconds: float | None) -> StageReport:
+    logger.info("stage %s: %d rows%s", name, row_count, "" if seconds is None else f" in {seconds:.1f} s")
+    return StageReport(name, row_count, seconds)

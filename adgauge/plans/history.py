@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from adgauge.keys import DAY, SKU_KEY, present
 from adgauge.operators import timeseries
 from adgauge.operators.ranking import first_per_key
-from adgauge.operators.skew import spread
 from adgauge.operators.timeseries import Lookback, calendar_lag, trailing_mean
 
 # The series with a one-day lag, by the stem of their feature names.
@@ -47,9 +46,9 @@ def history_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES)
 
 
 def latest_per_sku(history: DataFrame) -> DataFrame:
-    """The row of each SKU's own last day, however old, spread over tasks for the scenarios that follow."""
+    """The row of each SKU's own last day, however old."""
     newest_first = [F.desc(DAY), *present(history, ["id"])]
-    return spread(first_per_key(_identified(history), present(history, SKU_KEY), newest_first), "sku")
+    return first_per_key(_identified(history), present(history, SKU_KEY), newest_first)
 
 
 def last_day_features(daily: DataFrame, features: Sequence[Lookback] = FEATURES) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from adgauge.session import setting
@@ -45,9 +46,19 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
-    """Store a short note, such as the settings of a run."""
+    """Store a short note, such as the settings of a run.
+
+    Raises:
+        FileExistsError: There already is one, and ``overwrite`` is off.
+    """
     system, location = locate(spark, path)
-    with closing(system.create(location, overwrite)) as stream:
+    try:
+        stream = system.create(location, overwrite)
+    except Py4JJavaError as error:
+        if not overwrite and system.exists(location):
+            raise FileExistsError(path) from error
+        raise
+    with closing(stream):
         stream.write(text.encode())
 
 
@@ -60,6 +71,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made during this run."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet and that every executor can reach.
 
@@ -110,8 +127,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     try:
         yield store
     finally:
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        remove_own(spark, folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

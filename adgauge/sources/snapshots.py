@@ -1,5 +1,6 @@
 """Folders named after run ids, which are free text."""
 
+import hashlib
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from adgauge.sources.layouts import replace_partitions
 # What may not appear in a run's folder name, and the folder of a run without a usable name.
 UNSAFE_CHARACTERS = r"[^a-zA-Z0-9_.-]+"
 UNNAMED_RUN = "local"
+# Names that file systems find too long, that Spark hides from readers, or that it reads as null.
+UNSTORABLE = r"^.{201}|\._COPYING_$|^__HIVE_DEFAULT_PARTITION__$"
+SHORTENED_LENGTH = 100
 
 LINES_PER_FILE = 250_000
 
@@ -27,8 +31,21 @@ def run_folder_of(run_id: Column) -> Column:
     return F.when(name.rlike("[^.]"), name).otherwise(UNNAMED_RUN)
 
 
+def stored_name(folder: str) -> str:
+    """``folder`` itself where possible, or else its beginning and its digest, which no other name can equal."""
+    if not re.search(UNSTORABLE, folder):
+        return folder
+    return f"{folder[:SHORTENED_LENGTH]}~{hashlib.sha256(folder.encode()).hexdigest()}"
+
+
+def stored_name_of(folder: Column) -> Column:
+    """``stored_name`` for a column of folder names."""
+    shortened = F.concat_ws("~", F.substring(folder, 1, SHORTENED_LENGTH), F.sha2(folder, 256))
+    return F.when(folder.rlike(UNSTORABLE), shortened).otherwise(folder)
+
+
 def archive_runs(lines: DataFrame, root: str) -> DataFrame:
-    """Write each run's lines to ``<root>/folder=<name>``, and return the whole archive.
+    """Write each run's lines and its ``folder`` name to ``<root>/run=<stored name>``, and return the whole archive.
 
     Only the snapshots of the given runs are replaced. Where several of them share a folder name,
     the one with the greatest ``line_id`` counts as written last.
@@ -38,7 +55,8 @@ def archive_runs(lines: DataFrame, root: str) -> DataFrame:
     kept = with_group_summary(named, ["folder"], summary, spread_by="line_id").where("run_id = last_run")
     # Most runs are tiny, so the work is in the number of files, which is what gets dealt out evenly.
     by_file = kept.repartition(shuffle_partitions(lines), "folder", F.pmod(F.xxhash64("line_id"), "files"))
-    return replace_partitions(by_file.drop(*summary), root, "folder", keep_others=True)
+    placed = by_file.drop(*summary).withColumn("run", stored_name_of(F.col("folder")))
+    return replace_partitions(placed, root, "run", keep_others=True).drop("run")
 
 
 def summarize_archive(archive: DataFrame) -> DataFrame:

@@ -1,23 +1,26 @@
 """Jobs that write can be stopped, repeated and refused without harm."""
 
 import logging
+import re
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from adgauge import Sources, recommend
 from adgauge.definitions import sql_definition
 from adgauge.jobs import queries, refresh
-from adgauge.jobs.staged import STAGES, RunFolder, run_stages
+from adgauge.jobs.staged import STAGES, RunFolder, count_stages, run_stages
 from adgauge.jobs.store import DatabaseStore, ParquetStore, RejectedResults, save_uploads
-from adgauge.jobs.warehouse import KeyViolation, Warehouse
+from adgauge.jobs.warehouse import KeyViolation, Warehouse, reload_database
 from adgauge.keys import SKU_DAY_KEY
-from adgauge.operators import skew
+from adgauge.operators.bloom import BloomFilter
 from adgauge.sources.schemas import TABLES, WAREHOUSE_TABLES
+from adgauge.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import arrow_table, at, day, failing, sources, table, values
+from tests.plans import physical_plan
+from tests.rows import at, day, failing, frame, sources, table, values, write_tables
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -46,6 +49,22 @@ def test_saving_keeps_ids_and_times_and_overwrites_the_rest(spark, store):
     assert_same_rows(store.read(), once)
 
 
+def test_a_save_that_is_overtaken_starts_over_and_repeats_no_id(spark, tmp_path, monkeypatch):
+    slow, fast = ParquetStore(spark, tmp_path), ParquetStore(spark, tmp_path)
+    slow.create(table(spark, "recommendations", {"id": 5}))
+    rivals = [lines(spark, {"sku": 3}, {"sku": 4, "offer_id": "fast"})]
+
+    def overtaken(path, seen):
+        if rivals:
+            fast.save(rivals.pop())
+        VersionedTable._publish(slow.table, path, seen)
+
+    monkeypatch.setattr(slow.table, "_publish", overtaken)
+    slow.save(lines(spark, {"sku": 2}, {"sku": 4, "offer_id": "slow"}))
+    assert values(fast.read(), "sku", "offer_id") == [(1, "X"), (2, "X"), (3, "X"), (4, "slow")]
+    assert len(set(values(fast.read(), "id"))) == 4
+
+
 @pytest.mark.parametrize("flaw", [{"stats_date": "soon"}, {"sku": None}, {"expected_cr1": "1000"}, {"sku": 3}])
 def test_one_faulty_row_rejects_the_whole_batch(spark, store, flaw):
     with pytest.raises(RejectedResults):
@@ -78,9 +97,7 @@ def test_running_a_seller_twice_leaves_the_same_table(spark, awkward_dir, tmp_pa
 
 def test_a_run_with_an_oversized_figure_keeps_every_stored_row(spark, tmp_path):
     rows = {"sales_funnel": [{}, {"sku": 2, "hits_view_search": 10**15}], "recommendations": [{"expected_profit": 7}]}
-    for name in WAREHOUSE_TABLES:
-        pq.write_table(arrow_table(name, rows.get(name, [])), tmp_path / f"{name}.parquet")
-    stored = queries.seller_run_to_store(spark, str(tmp_path), seller="A")
+    stored = queries.seller_run_to_store(spark, write_tables(tmp_path, **rows), seller="A")
     assert values(stored, "sku", "expected_profit", "action") == [(1, 7, "kept")]
 
 
@@ -113,18 +130,35 @@ def test_a_run_cannot_be_resumed_for_another_seller(spark, tmp_path):
         run_stages(RunFolder(spark, tmp_path, "nightly"), sources(spark), "B")
 
 
+def test_two_run_ids_with_one_folder_name_never_share_results(spark, tmp_path):
+    run_stages(RunFolder(spark, tmp_path, "утро"), sources(spark), until=STAGES[0])
+    with pytest.raises(ValueError, match="run_id"):
+        RunFolder(spark, tmp_path, "вечер")
+    assert RunFolder(spark, tmp_path, "x" * 300).path != RunFolder(spark, tmp_path, "x" * 301).path
+
+
+def test_all_stages_are_reported_without_sales_and_a_failing_one_is_named(spark, tmp_path, caplog):
+    without_sales = write_tables(tmp_path, ad_stats=[{}], sales_funnel=[{"ordered_units": 0}])
+    report = queries.stage_row_counts(spark, without_sales)
+    assert dict(values(report, "stage", "row_count")) == dict.fromkeys(STAGES, 0) | {"extract_advertising": 1}
+    with pytest.raises(PySparkException):
+        count_stages(sources(spark)._replace(price_history=failing(table(spark, "price_history", {}))))
+    assert "stage extract_prices: failed" in caplog.text
+
+
 def test_every_stage_is_counted_timed_and_logged(spark, awkward_dir, caplog):
     caplog.set_level(logging.INFO, "adgauge")
     report = values(queries.stage_row_counts(spark, awkward_dir), "stage_no", "stage", "row_count", "seconds")
     assert [row[:2] for row in report] == list(enumerate(STAGES, 1))
     for _, stage, rows, seconds in report:
-        assert rows == run_sql(awkward_dir, sql_definition(stage)).num_rows and seconds > 0
+        assert rows == run_sql(awkward_dir, sql_definition(stage)).num_rows
+        assert seconds is None if stage in STAGES[6:-1] else seconds > 0
         assert f"stage {stage}: starting" in caplog.text and f"stage {stage}: {rows} rows" in caplog.text
 
 
-@pytest.mark.parametrize("broadcast_limit", [skew.BROADCAST_LIMIT_BYTES, 0])
-def test_a_refresh_equals_upserting_a_full_run(spark, data_dir, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+@pytest.mark.parametrize("filter_words", [1 << 20, 1])
+def test_a_refresh_equals_upserting_a_full_run(spark, data_dir, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(refresh, "BloomFilter", lambda keys: BloomFilter(keys, filter_words))
     given = Sources.from_folder(spark, data_dir)
     current = recommend(given).selectExpr("*", "true AS is_current")
     outdated = recommend(given.loaded_before(at(26))).join(current, SKU_DAY_KEY, "left_anti")
@@ -142,11 +176,55 @@ def test_a_stopped_refresh_is_made_up_for_and_leaves_quiet_skus_alone(spark, tmp
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         patch.setattr(refresh, "recommend_skus", lambda given, _: failing(recommend(given)))
         results.refresh(later)
-    assert values(refresh.touched_skus(later, dict(results.progress.read().collect())), "sku") == [2, 3]
+    assert values(results.touched(later), "sku") == [2]
     results.refresh(later)
     assert values(results.read(), "sku", "current_pressure") == [(1, 0), (2, 10), (3, 0)]
 
 
+def test_a_refresh_notices_backdated_rows_the_catalogue_and_a_lost_offer_code(spark, tmp_path):
+    funnel = [{"sku": sku} for sku in (1, 2, 3, 4)] + [{"customer_key": "B", "date_load": at(400)}]
+    cost = {"marketplace_product_id": 3, "date_load": at(5)}
+    results = refresh.IncrementalResults(spark, tmp_path)
+    results.refresh(sources(spark, sales_funnel=funnel, unit_costs=[cost]))
+    later = sources(
+        spark,
+        sales_funnel=funnel,
+        ad_stats=[{"models_sku": 1, "date_load": at(-30)}],
+        products=[{"sku": 2}],
+        unit_costs=[cost, {"marketplace_product_id": 9, "date_load": at(4)}],
+    )
+    assert values(results.touched(later), "sku") == [1, 2, 3, 9]
+    results.refresh(later)
+    assert_same_rows(results.read().drop("is_current"), recommend(later))
+    assert results.touched(later).isEmpty()
+
+
+def test_a_refresh_filters_the_facts_before_they_are_ranked_or_shuffled(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    listed = frame(spark, {"sku": 1, "customer_key": "A"})
+    plan = physical_plan(refresh.recommend_skus(Sources.from_folder(spark, awkward_dir), listed))
+    steps = re.findall(r"Exchange hashpartitioning|WindowGroupLimit|BroadcastHashJoin.*LeftSemi|FileScan.*", plan)
+    scans = [place for place, step in enumerate(steps) if step.startswith("FileScan") and "date_period" in step]
+    assert len(scans) == 2 and all(steps[place - 1].startswith("BroadcastHashJoin") for place in scans)
+
+
+def test_a_database_is_reloaded_as_a_whole_or_not_at_all(spark, database):
+    store = DatabaseStore(database, "advice")
+    store.create(table(spark, "recommendations", {"sku": 7}))
+    database.write(table(spark, "ad_stats", {"models_sku": 7}), "ads")
+    database.write(table(spark, "sellers", {}), "sellers")
+    database.execute("""ALTER TABLE sellers ADD CHECK ("customer_key" <> 'refused')""")
+    names, new_ads = {"ad_stats": "ads", "recommendations": "advice"}, [{"models_sku": 8}] * 2
+
+    with pytest.raises(Py4JJavaError):
+        reload_database(database, sources(spark, ad_stats=new_ads, sellers=[{"customer_key": "refused"}]), names)
+    assert values(database.read("ad_stats", "ads"), "models_sku") == values(store.read(), "sku") == [7]
+    assert not database.has_table("products")
+
+    reload_database(database, sources(spark, ad_stats=new_ads), names)
+    assert [rows.count() for rows in (*database.sources(names), store.read())] == [0, 2, 0, 0, 0, 0, 0, 0]
+
+
 def test_a_reload_creates_replaces_and_empties(spark, awkward_dir, tmp_path):
     warehouse, given = Warehouse(spark, tmp_path), Sources.from_folder(spark, awkward_dir)
     warehouse.publish({name: table(spark, name, {}) for name in ("ad_stats", "recommendations")})

@@ -17,7 +17,7 @@ from adgauge.sources import catalog, files, snapshots
 from adgauge.sources.csv_files import read_csv, write_csv
 from adgauge.sources.layouts import replace_partitions
 from adgauge.sources.tables import Sources, read_table
-from adgauge.sources.versioned import COMPACT_AFTER, VersionedTable, live_versions
+from adgauge.sources.versioned import COMPACT_AFTER, ConcurrentChange, VersionedTable, list_versions, live_versions
 from tests.awkward import CODES, RUN_IDS, TITLES
 from tests.compare import assert_same_rows
 from tests.rows import at, day, failing, frame, table, values
@@ -114,6 +114,41 @@ def test_a_failed_upsert_is_invisible_and_earlier_reads_stay_valid(versioned, pa
     assert (values(snapshot, "value"), values(versioned.read(), "value")) == (["old"], ["new"])
 
 
+def test_a_writer_that_stops_just_before_publishing_blocks_nobody(versioned, pairs, monkeypatch):
+    versioned.replace(pairs((1, "old")))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "mark_complete", lambda *_: 1 / 0)
+        versioned.upsert(pairs((2, "stopped")))
+    with pytest.raises(ConcurrentChange):
+        versioned.upsert(pairs((3, "refused")))
+    versioned.upsert(pairs((4, "new")))
+    assert values(versioned.read(), "key") == [1, 2, 4]
+
+
+def test_expiry_removes_only_the_superseded_versions_of_the_same_run(spark, versioned, pairs):
+    versioned.replace(pairs((1, "earlier run")))
+    this_run = VersionedTable.open(spark, versioned.path)
+    this_run.upsert(pairs((2, "this run")))
+    this_run.compact()
+    this_run.expire()
+    assert [version.number for version in list_versions(spark, versioned.path)] == [1, 3]
+    assert values(versioned.read(), "key") == [1, 2]
+
+
+def test_a_workspace_is_removed_when_its_block_ends(spark, pairs):
+    with files.workspace(spark) as store:
+        folder = store(pairs((1, "a")), "step").inputFiles()[0].rpartition("/")[0]
+        assert files.is_complete(spark, folder)
+    assert not files.list_names(spark, folder)
+
+
+def test_runs_whose_names_no_folder_can_carry_come_back_from_the_archive(spark, tmp_path):
+    run_ids = ["__HIVE_DEFAULT_PARTITION__", "a._COPYING_", "plain", "x" * 250, "x" * 251]
+    lines = table(spark, "result_uploads", *({"run_id": run_id} for run_id in run_ids))
+    assert values(snapshots.summarize_archive(snapshots.archive_runs(lines, str(tmp_path))), "folder") == run_ids
+    assert all((tmp_path / f"run={snapshots.stored_name(run_id)}").is_dir() for run_id in run_ids)
+
+
 def test_run_folders_cannot_escape_their_root(spark):
     assert snapshots.run_folder("by hand 2026-02-02T09:00:00+00:00") == "by_hand_2026-02-02T09_00_00_00_00"
     assert [snapshots.run_folder(run_id) for run_id in ("", "..", "../x")] == ["local", "local", ".._x"]
@@ -184,6 +219,24 @@ def test_database_statements_bind_values_and_fail_as_a_whole(spark, database):
     assert values(database.read("ad_stats"), "expences", "date_load") == [(7.5, at(9)), (10, at(1, 9))]
 
 
+def test_named_parameters_are_only_ever_values(spark, database):
+    rows = table(spark, "ad_stats", {}, {"models_sku": 2, "customer_key": "O'Neil :x \\"}, {"models_sku": 30})
+    database.write(rows, "ads")
+    by_seller = """SELECT "models_sku", ':seller' AS mark FROM ads /* :note */ WHERE "customer_key" = :seller"""
+    # The attacks are made up for the test.
+    for hostile in ("' OR '1'='1", "A'; DROP TABLE ads --", "\\' OR 1=1 --"):
+        assert database.query(by_seller, {"seller": hostile}).isEmpty()
+        assert database.update('DELETE FROM ads WHERE "customer_key" = :seller', seller=hostile) == 0
+    assert database.query(by_seller, {"seller": "O'Neil :x \\"}).collect() == [(2, ":seller")]
+    with pytest.raises(ValueError, match="seller"):
+        database.query(by_seller)
+
+    typed = 'SELECT * FROM ads WHERE "date_period" = :day AND "date_load" = :moment AND "expences" = 7.5-:less'
+    found = database.query(typed, {"day": day(1), "moment": at(1, 9), "less": Decimal("-2.5")}, split_by="models_sku")
+    assert found.rdd.getNumPartitions() > 1 and values(found, "models_sku") == [1, 2, 30]
+    assert database.update('UPDATE ads SET "expences" = :n WHERE "models_sku" IN (:m, :n)', m=1, n=2) == 2
+
+
 def test_recommendations_from_a_database_equal_those_from_files(spark, awkward_dir, database):
     given = Sources.from_folder(spark, awkward_dir)
     for name, rows in given._asdict().items():
