@@ -14,7 +14,7 @@ from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.jobs.refresh import IncrementalResults
 from adgauge.jobs.staged import RunFolder, run_stages, save_run
 from adgauge.jobs.store import DatabaseStore, ParquetStore, RecommendationStore, save_uploads
-from adgauge.jobs.warehouse import Warehouse
+from adgauge.jobs.warehouse import Warehouse, reload_database
 from adgauge.plans.recommend import recommend
 from adgauge.plans.scenarios import ALL_PRESSURES
 from adgauge.registry import QUERIES, run_query, text_parameters
@@ -84,8 +84,11 @@ def save(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def reload(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a warehouse's source tables and empty its recommendations."""
-    Warehouse(spark, args.into).reload(_sources(spark, args))
+    """Replace the source tables of a warehouse or a database, and empty its recommendations."""
+    if args.into.startswith("jdbc:"):
+        reload_database(_database(spark, args.into, args), _sources(spark, args), _pairs(args.table))
+    else:
+        Warehouse(spark, args.into).reload(_sources(spark, args))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +99,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         live = job(**streams, folder=args.output)
     elif args.data:
         sources = Sources.load(lambda name: streams[name] if name in streams else read_table(spark, args.data, name))
-        live = job(sources, args.output)
+        live = job(sources, args.output, buckets=args.buckets)
     else:
         raise SystemExit("the recommendations stream needs --data for its five standing tables")
     if args.every:
@@ -135,8 +138,11 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> RecommendationStore
         if not args.warehouse:
             raise SystemExit("say where to save with --store")
         return Warehouse(spark, args.warehouse).recommendations()
-    in_database = args.store.startswith("jdbc:")
-    store = DatabaseStore(_database(spark, args.store, args)) if in_database else ParquetStore(spark, args.store)
+    if args.store.startswith("jdbc:"):
+        table = _pairs(args.table).get("recommendations", "recommendations")
+        store = DatabaseStore(_database(spark, args.store, args), table)
+    else:
+        store = ParquetStore(spark, args.store)
     store.create()
     return store
 
@@ -167,13 +173,14 @@ def _parser() -> argparse.ArgumentParser:
             origin.add_argument("--data", help="folder with a <table>.parquet for each source table")
             origin.add_argument("--warehouse", help="folder that the reload command filled")
             origin.add_argument("--database", help="JDBC address of a database with the source tables")
-            options.add_argument("--table", action="append", default=[], help="SOURCE=NAME, if it differs there")
         if job in (recommend_all, run_seller):
             options.add_argument("--pressures", type=int, nargs="+", default=ALL_PRESSURES, help="default: 0 to 100")
             options.add_argument("--redemption", type=Decimal, default=DEFAULT_ASSUMPTIONS.redemption)
             options.add_argument("--fixed-cost", type=float, default=DEFAULT_ASSUMPTIONS.fixed_cost_per_unit)
         if reads_sources or job is save:
             options.add_argument("--jdbc-properties", type=Path, help="file of name=value lines, such as user")
+            renaming = "TABLE=NAME, if a source table or recommendations has another name in the database"
+            options.add_argument("--table", action="append", default=[], help=renaming)
         return options
 
     options = command("recommend", recommend_all, reads_sources=True)
@@ -197,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--refusals", required=True, help="where to list the refused runs")
 
     options = command("reload", reload, reads_sources=True)
-    options.add_argument("--into", required=True, help="the warehouse folder")
+    options.add_argument("--into", required=True, help="the warehouse folder, or a JDBC address")
 
     options = command("stream", stream)
     options.add_argument("name", choices=STREAMS)
@@ -206,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", required=True, help="folder for the job's checkpoint and tables")
     options.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--buckets", type=int, default=derived.SKU_BUCKETS, help="folders per table of SKU history")
 
     query_options = command("query", query)
     query_options.add_argument("name", choices=QUERIES, metavar="NAME")

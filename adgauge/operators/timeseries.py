@@ -86,9 +86,14 @@ def current_value(name: str) -> Column:
 
 
 def near_days_of(table: DataFrame, batch: DataFrame, day: str, margin: int = 0) -> DataFrame:
-    """The rows of ``table`` within ``margin`` days of the span of a stored ``batch``, as a filter for its scan."""
-    first, last = batch.select(F.date_sub(F.min(day), margin), F.date_add(F.max(day), margin)).first()
-    return table.where(F.col(day).between(first, last))
+    """The rows of ``table`` within ``margin`` days of any day of a stored ``batch``, as a filter for its scan.
+
+    The days are collected, and there are no more of them than the calendar has.
+    """
+    days = [row[0] for row in batch.select(F.unix_date(day)).dropna().distinct().collect()]
+    near = sorted({number + shift for number in days for shift in range(-margin, margin + 1)})
+    listed = ", ".join(f"date_from_unix_date({number})" for number in near)
+    return table.where(f"{day} IN ({listed or 'NULL'})")
 
 
 def as_of_join(days: DataFrame, changes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -39,6 +39,13 @@ def test_saving_lines_creates_the_database_table(spark, database, tmp_path):
     assert values(DatabaseStore(database).read(), "id", "sku") == [(1, 8)]
 
 
+def test_the_result_table_can_be_named(spark, database, tmp_path):
+    pq.write_table(arrow_table("result_uploads", [{"sku": 8}]), tmp_path / "lines.parquet")
+    options = f"--store {database.url} --table recommendations=advice --refusals {tmp_path}/refused"
+    run(f"save --lines {tmp_path}/lines.parquet {options}")
+    assert values(DatabaseStore(database, "advice").read(), "sku") == [8] and not database.has_table("recommendations")
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "ad_stats").mkdir()
     pq.write_table(arrow_table("ad_stats", [{}]), tmp_path / "ad_stats" / "load.parquet")
