@@ -4,8 +4,10 @@ from uuid import uuid4
 import pytest
 
 from adgauge import build_session
+from adgauge.registry import QUERIES
 from adgauge.sources.database import Database
 from tests.awkward import write_awkward_tables
+from tests.rows import values, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """Realistic tables: about 400 SKUs of 50 sellers over three months."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -41,6 +45,17 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Runs a query on tables that hold only the given rows, and gives the sorted values of some columns."""
+
+    def answer(query, columns, **rows):
+        found = values(QUERIES[query](spark, write_tables(tmp_path / uuid4().hex, **rows)), *columns.split())
+        return [tuple(pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in row) for row in found]
+
+    return answer
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of a test."""

@@ -25,6 +25,11 @@ def at(number: int, hour: float = 0) -> datetime:
     return datetime(2026, 1, 1) + timedelta(days=number - 1, hours=hour)
 
 
+def on(number: int, **others) -> dict:
+    """A funnel or ad row of that ``day``."""
+    return {"date_period": day(number), **others}
+
+
 COMMON = {"customer_key": "A", "date_period": day(1), "date_load": at(1, 9), "offer_id": "X"}
 ORDINARY = {
     "sales_funnel": {
