@@ -50,8 +50,11 @@ def margins(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
 def bounded_sample(docs: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, drawn by a hash of ``doc_id`` and ``text`` without moving any text."""
     draw = F.xxhash64("doc_id", "text")
-    lowest = docs.select(draw.alias("draw")).orderBy("draw").take(max_rows + 1)
-    return docs.where(draw < lowest[-1].draw) if len(lowest) > max_rows else docs
+    # A first cut by the expected share keeps each partition from offering a whole sample of its own.
+    share = min(1.0, 2 * max_rows / max(docs.count(), 1))
+    likely = docs.where(draw <= (2 * share - 1) * 2.0**63)
+    lowest = likely.select(draw.alias("draw")).orderBy("draw").take(max_rows + 1)
+    return docs.where(draw < lowest[-1].draw) if len(lowest) > max_rows else likely
 
 
 def fit_logistic(examples: pa.Table, width: int, penalty: float, default: float) -> np.ndarray:
