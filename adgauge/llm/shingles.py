@@ -31,6 +31,9 @@ TEXT_BYTES_PER_COUNTER = 6 << 20
 # An entry is a shingle's hash with, in its low bits, the row of the block that uses it, or SEVERAL_ROWS.
 ROW_BITS = BLOCK_ROWS.bit_length()
 SEVERAL_ROWS = np.uint64((1 << ROW_BITS) - 1)
+# Shingles in far less than this share of the rows weigh about alike. Otherwise copies would lower the
+# weight of their own text, and look less alike the more of them there are and the larger the corpus is.
+RARE_SHARE = 0.01
 
 DOCUMENT = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "words_digest": pa.binary(), "uses": pa.int64()})
 # ``counts`` says how often the row uses the shingle, or how many rows do. ``frequencies`` is the counter's answer.
@@ -52,7 +55,8 @@ VECTORS = """doc_id bigint, text_hash bigint, words_digest binary,
 def weighted_shingles(docs: DataFrame, width: int) -> DataFrame:
     """One TF-IDF vector per row, over the shingles of ``width`` lower-cased words.
 
-    A weight is the shingle's number of uses times ``1 + ln((1 + rows) / (1 + rows that use it))``.
+    A weight is the shingle's number of uses times ``1 + ln((s + rows) / (s + rows that use it))``,
+    where the smoothing ``s`` is 1 plus ``RARE_SHARE`` of the rows.
     ``shingles`` (sorted 52-bit hashes) and ``weights`` (doubles) are packed arrays of the shingles that
     other rows use too. ``shared`` is their total weight and ``private`` that of the rest. A text of
     fewer words is one shingle, and a text without words has none.
@@ -133,7 +137,8 @@ def _weigh(messages: pa.Table, n_rows: int) -> pa.Table:
 
 
 def _rarity(frequency: np.ndarray | int, n_rows: int) -> np.ndarray:
-    return 1 + np.log((1 + n_rows) / (1 + frequency))
+    smoothing = 1 + RARE_SHARE * n_rows
+    return 1 + np.log((smoothing + n_rows) / (smoothing + frequency))
 
 
 def _shingle(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

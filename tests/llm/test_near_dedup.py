@@ -18,7 +18,8 @@ def tf_idf(texts: list[str]) -> list[Counter]:
     split = [text.lower().split() for text in texts]
     uses = [Counter(tuple(text[at : at + 5]) for at in range(max(len(text) - 4, bool(text)))) for text in split]
     users = Counter(shingle for text in uses for shingle in text)
-    rarity = {shingle: 1 + log((1 + len(texts)) / (1 + count)) for shingle, count in users.items()}
+    smoothing = 1 + len(texts) / 100
+    rarity = {shingle: 1 + log((smoothing + len(texts)) / (smoothing + count)) for shingle, count in users.items()}
     return [Counter({shingle: count * rarity[shingle] for shingle, count in text.items()}) for text in uses]
 
 
