@@ -68,10 +68,10 @@ def drop_low_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.
 def _score(weights: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:
-        parts = blocks([pa.record_batch({"text": batch.fill_null("")})])
+        parts = blocks([pa.record_batch({"text": batch})])
         return pa.array(np.concatenate([_scores(block["text"], weights) for block in parts]))
 
-    return score("text")
+    return score(F.coalesce("text", F.lit("")))
 
 
 def _scores(block: pa.Array, weights: np.ndarray) -> np.ndarray:
