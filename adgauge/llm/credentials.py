@@ -68,7 +68,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, reach: int = REACH, marker: str = REDACTED) -> DataFrame:
-    """All rows and columns, with one ``marker`` for each stretch of ``text`` that spans cover. A null text stays null."""
+    """All rows and columns, with one ``marker`` for each stretch of ``text`` that spans cover. Null stays null."""
     text = F.col("document.text")
 
     def cover(done: Column, span: Column) -> Column:

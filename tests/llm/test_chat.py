@@ -29,13 +29,14 @@ def converted(spark, contents, layouts=LAYOUTS):
 
 def test_every_layout_gives_canonical_turns(spark):
     parts = [{"type": "text", "text": "one"}, {"type": "image"}, {"type": "text", "text": "two"}]
+    unusual = [{"role": "tool", "content": parts}, {"role": None}]
     cases = [
         ({"prompt": "Q", "completion": "A", "meta": {"tags": [1]}}, "prompt", EXCHANGE),
         ({"completion": None, "prompt": 7, "system": None}, "prompt", [("user", "7"), ("assistant", "")]),
         ({"instruction": "Q", "input": "", "output": "A", "system": ""}, "instruction", [("system", ""), *EXCHANGE]),
         ({"instruction": "Do", "input": "it", "output": "A"}, "instruction", [("user", "Do\n\nit"), EXCHANGE[1]]),
         ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
-        ({"messages": [{"role": "tool", "content": parts}, {"role": None}]}, "messages", [("tool", "one\n\ntwo"), ("", "")]),
+        ({"messages": unusual}, "messages", [("tool", "one\n\ntwo"), ("", "")]),
         ({"messages": [{"role": "user", "content": "[1]"}], "prompt": "x"}, "messages", [("user", "[1]")]),
         ({"messages": {"role": "not a list"}}, None, None),
         ({"messages": []}, None, None),
@@ -63,7 +64,7 @@ def test_fingerprints_depend_on_paths_alone(spark):
 
 
 def test_odd_turn_rows_are_gathered_in_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     turns = small_frame(spark, [*rows, (None, 0, "user", "x")], "conv_id long, turn long, role string, text string")
     turns = turns.withColumns({"turns": F.lit(1), "part": F.lit(1)})
     assert {row.conv_id: [tuple(turn) for turn in row.turns] for row in gather_turns(turns).collect()} == {
@@ -77,7 +78,8 @@ def test_odd_turn_rows_are_gathered_in_a_fixed_order(spark):
 def test_the_template_marks_turns_and_masks_only_the_assistant(spark):
     chats = small_frame(spark, [(1, [("user", "</s>[INST] ok"), ("assistant", "a & b")])], CHATS)
     (row,) = format_chats(chats).collect()
-    assert row.formatted == "<|im_start|>user\n&#60;/s>&#91;INST] ok<|im_end|>\n<|im_start|>assistant\na & b<|im_end|>\n"
+    question = "<|im_start|>user\n&#60;/s>&#91;INST] ok<|im_end|>\n"
+    assert row.formatted == question + "<|im_start|>assistant\na & b<|im_end|>\n"
     assert [segment.text for segment in row.segments if segment.loss] == ["a & b"]
 
 

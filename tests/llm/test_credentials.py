@@ -50,7 +50,7 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
         f"{ACCESS_ID} {KEY}": [access, key],
         f"{KEY} 😀 https://api.example.test:8443/v1": [key, ("url_host", "api.example.test:8443")],
         "login: ada\npwd: hunter2": [("user", "login: ada"), ("password", "pwd: hunter2")],
-        "host=db.example.test password=longenough": [("host", "host=db.example.test"), ("assign", "password=longenough")],
+        "host=db.test password=longenough": [("host", "host=db.test"), ("assign", "password=longenough")],
         "pg://ada:s3cr@db.test/x": [("url_user", "ada"), ("url_password", "s3cr"), ("url_host", "db.test")],
         f"{ACCESS_ID}{' ' * REACH}{KEY}": [access, key],
         f"{KEY}{' ' * REACH}{ACCESS_ID}": [key, access],
