@@ -47,7 +47,8 @@ def test_a_step_needs_ten_points_overnight_and_looks_five_days_either_way(ask):
 def test_a_price_is_in_force_from_its_own_calendar_day(ask):
     late = {"created_at": at(2, 23.9)}
     prices = [{**late, "price": 2000}, {**late, "price": 1250}, {"created_at": at(4), "price": 0}]
-    found = ask("price_in_force", "stats_date list_price price_ratio", price_history=prices, sales_funnel=map(on, range(1, 5)))
+    columns = "stats_date list_price price_ratio"
+    found = ask("price_in_force", columns, price_history=prices, sales_funnel=map(on, range(1, 5)))
     assert found == [(day(1), None, None), (day(2), 1250, 0.8), (day(3), 1250, 0.8), (day(4), 0, None)]
 
 

@@ -67,7 +67,8 @@ def test_the_current_cost_is_the_highest_of_the_last_load_up_to_the_day(ask):
     loads = [(2, at(0), 100), (2, at(1, 23), 300), (2, at(1, 23), 200), (2, at(2), 900), (4, at(1), -1), (5, at(2), 7)]
     costs = [{"marketplace_product_id": sku, "sku": sku, "date_load": when, "self_cost": c} for sku, when, c in loads]
     funnel = [{**SATURATED, "sku": sku} for sku in (2, 4, 5)]
-    found = ask("current_cost_recommendation", "sku current_cost expected_profit", sales_funnel=funnel, unit_costs=costs)
+    columns = "sku current_cost expected_profit"
+    found = ask("current_cost_recommendation", columns, sales_funnel=funnel, unit_costs=costs)
     assert found == [(2, 300, 200 * 599.5), (4, -1, 79_900), (5, None, 79_900)]
 
 
