@@ -2,15 +2,20 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return documents with the same columns.
+
+    spark-submit corpus_pipeline.py --data FOLDER --output FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adgauge.llm import credentials, exact_dedup, near_dedup, packing, quality
 from adgauge.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, corpus_table
 from adgauge.llm.segments import tokenizer_file
-from adgauge.sources.files import materialize
+from adgauge.session import build_session
+from adgauge.sources.files import materialize, workspace, write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +59,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's ``documents``, storing each result as Parquet for the next to read."""
+    *cleaning, (last_name, last_stage) = STAGES
     docs = corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with workspace(spark) as store:
+        for name, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True)
+    args = parser.parse_args()
+    write_parquet(packing.sequences(run(build_session(), args.data)), args.output)
+
+
+if __name__ == "__main__":
+    main()
