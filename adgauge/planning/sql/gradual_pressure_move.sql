@@ -1,5 +1,5 @@
 SELECT DISTINCT ON (customer_key, sku)
-       customer_key, sku, s.stats_date, s.current_pressure, candidate_pressure AS next_pressure,
+       customer_key, sku, s.stats_date, s.current_pressure, p AS next_pressure,
        o.optimal_pressure, s.expected_profit, o.expected_profit - s.expected_profit AS profit_forgone
 FROM daily_scenarios s
 JOIN optimal_pressure o USING (customer_key, sku)
