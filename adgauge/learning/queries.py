@@ -10,7 +10,7 @@ from adgauge.learning import calibrated, effects, forecaster, lift, segments, se
 from adgauge.plans.mart import read_daily_metrics
 from adgauge.plans.recommend import as_result
 from adgauge.plans.scenarios import FORECASTS, PRESSURE
-from adgauge.sources.files import scratch_folder, write_parquet
+from adgauge.sources.files import materialize, scratch_folder, write_parquet
 from adgauge.sources.layouts import write_by_seller
 from adgauge.sources.tables import read_tables
 
@@ -42,9 +42,11 @@ def learned_optimal_pressure(
     models_dir = models_dir or scratch_folder(spark, "models")
     days = forecaster.model_days(read_daily_metrics(spark, data_dir), keep=forecaster.SCORING_COLUMNS)
     forecaster.train(forecaster.examples(days), models_dir)
-    scored = forecaster.learned_scenarios(days, models_dir)
+    shown = [SELLER, "sku", DAY, PRESSURE, *FORECASTS, "expected_profit", "is_best"]
+    scored = forecaster.learned_scenarios(days, models_dir).select(*shown, "offer_id", "advertising_pressure_today")
+    scored = materialize(scored, "learned_scenarios")
     write_by_seller(as_result(scored.where("is_best")), output or scratch_folder(spark, "learned_pressure"))
-    return scored.select(SELLER, "sku", DAY, PRESSURE, *FORECASTS, "expected_profit", "is_best")
+    return scored.select(*shown)
 
 
 def select_forecast_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
