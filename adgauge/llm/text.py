@@ -53,6 +53,14 @@ def ragged(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return values, offsets_of(pc.list_value_length(rows).fill_null(0).to_numpy())
 
 
+def positions_in(table: pa.Array | pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+    """Where each of some ``distinct`` values stands in a much longer ``table``; -1 if nowhere."""
+    positions = np.full(len(distinct) + 1, -1)
+    # Hashing the short side is several times faster.
+    positions[pc.index_in(table, distinct).fill_null(-1).to_numpy()] = np.arange(len(table))
+    return positions[:-1]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The offsets of consecutive rows of these sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
