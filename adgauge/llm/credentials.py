@@ -53,6 +53,8 @@ RULES = (
     Rule("url_host", ENDPOINT, rf"(?<=[/@])(?<=://|://[^\s/@]{{1,256}}@){HOST}(?![^\s/@]*+@)"),
     Rule("scope_end", SCOPE_END, r"\n[ \t\r]*+\n|\n\[[^\]\n]*+\]"),
 )
+# Every secret and every certain finding holds one of these, and few texts do. The run is tried once per word.
+CLUE = "[:=]|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20}"
 CERTAIN_KINDS = tuple(rule.kind for rule in RULES if rule.certain)
 
 
@@ -87,7 +89,8 @@ def _scan(docs: DataFrame, reach: int) -> DataFrame:
     """Each row as a ``document`` with its ``spans``. Only texts that may hold a finding are stored or shuffled."""
     rows = docs.select(F.struct("*").alias("document"))
     text = F.coalesce("document.text", F.lit(""))
-    is_suspect = reduce(or_, (text.rlike(rule.pattern) for rule in RULES if rule.certain or rule.role == SECRET))
+    anchors = (text.rlike(rule.pattern) for rule in RULES if rule.certain or rule.role == SECRET)
+    is_suspect = text.rlike(CLUE) & reduce(or_, anchors)
     suspects = materialize(rows.where(is_suspect).withColumn("row", F.monotonically_increasing_id()), "suspects")
     parts = materialize(_parts(suspects, text), "parts")
 
