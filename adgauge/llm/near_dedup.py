@@ -11,7 +11,6 @@ enough. A bucket is never expanded into pairs:
 The classes are the same as if every pair in every bucket had been compared.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adgauge.llm.documents import Columns, elect, keep_marked, map_batches, with_components
+from adgauge.llm.documents import elect, keep_marked, with_components
 from adgauge.llm.shingles import VECTORS, weighted_shingles
 from adgauge.llm.text import offsets_of, row_sums
 from adgauge.llm.weighted_minhash import WeightedMinHash
@@ -30,7 +29,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # A pair with a similarity of 0.8 shares one of these bands with a probability above 0.9996.
 BANDS, ROWS = 20, 5
-TILE_BYTES = 1 << 20
+TILE_BYTES = 1 << 18
 # What a member counts for at least when tiles are filled, so that a tile also has a bounded number of members.
 MEMBER_BYTES = 2048
 # Lets a similarity that equals the threshold pass although sums of doubles are rounded.
@@ -57,7 +56,7 @@ def near_duplicates(
     threshold -= ROUNDING
     with workspace(docs.sparkSession) as store:
         sign = partial(_sign, sampler=WeightedMinHash(bands, rows), threshold=threshold)
-        signed = map_batches(weighted_shingles(docs, shingle_words), sign, f"{VECTORS}, buckets array<bigint>")
+        signed = weighted_shingles(docs, shingle_words, sign, f"{VECTORS}, buckets array<bigint>")
         described = {"row": F.monotonically_increasing_id(), "bytes": F.length("shingles") + MEMBER_BYTES}
         vectors = store(signed.withColumns(described), "vectors")
         # One row stands for all rows with the same words.
@@ -81,22 +80,22 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     return keep_marked(docs, near_duplicates(docs, threshold))
 
 
-def _sign(batches: Iterator[pa.RecordBatch], sampler: WeightedMinHash, threshold: float) -> Iterator[Columns]:
+def _sign(vectors: pa.Table, sampler: WeightedMinHash, threshold: float) -> pa.Table:
     """Add the band keys. A text that shares too little with all others together needs none, and no vector."""
-    for batch in batches:
-        shared, private = batch["shared"].to_numpy(), batch["private"].to_numpy()
-        can_link = (shared > 0) & (shared >= threshold * (shared + private))
-        buckets = [None] * len(batch)
-        for row in np.flatnonzero(can_link):
-            shingles, weights = _vector(batch, row)
-            if private[row]:
-                # The private shingles act as one element that no other text has.
-                own = np.frombuffer(batch["words_digest"][row].as_py(), np.uint64, 1)
-                shingles, weights = np.append(shingles, own), np.append(weights, private[row])
-            buckets[row] = sampler.band_keys(shingles, weights)
-        needed = pa.array(np.arange(len(batch)), mask=~can_link)
-        vectors = {name: batch[name].take(needed) for name in ("shingles", "weights")}
-        yield {**dict(zip(batch.column_names, batch.columns)), **vectors, "buckets": buckets}
+    shared, private = vectors["shared"].to_numpy(), vectors["private"].to_numpy()
+    can_link = (shared > 0) & (shared >= threshold * (shared + private))
+    buckets = [None] * len(vectors)
+    for row in np.flatnonzero(can_link):
+        shingles, weights = _vector(vectors, row)
+        if private[row]:
+            # The private shingles act as one element that no other text has.
+            own = np.frombuffer(vectors["words_digest"][row].as_py(), np.uint64, 1)
+            shingles, weights = np.append(shingles, own), np.append(weights, private[row])
+        buckets[row] = sampler.band_keys(shingles, weights)
+    needed = pa.array(np.arange(len(vectors)), mask=~can_link)
+    columns = dict(zip(vectors.column_names, vectors.columns))
+    columns |= {name: vectors[name].take(needed) for name in ("shingles", "weights")}
+    return pa.table({**columns, "buckets": pa.array(buckets, pa.list_(pa.int64()))})
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ A shingle of a single document can never match, so a vector keeps only the sum o
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -26,8 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from adgauge.llm.documents import Columns, map_batches, text_hash, texts
 from adgauge.llm.text import BLOCK_ROWS, GOLDEN, Words, binaries, blocks, lists, mix, offsets_of, owners, places, runs
 
-SHINGLED_BYTES = 3 << 20
-TEXT_BYTES_PER_COUNTER = 6 << 20
+SHINGLED_BYTES = 2 << 20
+TEXT_BYTES_PER_COUNTER = 3 << 20
 # An entry is a shingle's hash with, in its low bits, the row of the block that uses it, or SEVERAL_ROWS.
 ROW_BITS = BLOCK_ROWS.bit_length()
 SEVERAL_ROWS = np.uint64((1 << ROW_BITS) - 1)
@@ -52,7 +52,9 @@ VECTORS = """doc_id bigint, text_hash bigint, words_digest binary,
     shingles binary, weights binary, shared double, private double"""
 
 
-def weighted_shingles(docs: DataFrame, width: int) -> DataFrame:
+def weighted_shingles(
+    docs: DataFrame, width: int, finish: Callable[[pa.Table], pa.Table] = pa.table, schema: str = VECTORS
+) -> DataFrame:
     """One TF-IDF vector per row, over the shingles of ``width`` lower-cased words.
 
     A weight is the shingle's number of uses times ``1 + ln((s + rows) / (s + rows that use it))``,
@@ -60,15 +62,17 @@ def weighted_shingles(docs: DataFrame, width: int) -> DataFrame:
     ``shingles`` (sorted 52-bit hashes) and ``weights`` (doubles) are packed arrays of the shingles that
     other rows use too. ``shared`` is their total weight and ``private`` that of the rest. A text of
     fewer words is one shingle, and a text without words has none.
+
+    ``finish`` turns each block's vectors into rows of ``schema`` while they are still in the worker.
     """
     rows = texts(docs, text_hash())
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     ask = partial(_ask, width=width, counters=(n_bytes or 0) // TEXT_BYTES_PER_COUNTER + 1)
-    schema = from_arrow_schema(MESSAGE)
+    message = from_arrow_schema(MESSAGE)
     # A task that is run again must form the same blocks, in whatever order its rows arrive.
-    questions = map_batches(rows.sortWithinPartitions("text_hash", "doc_id"), ask, schema)
-    answers = questions.groupBy("counter").applyInArrow(_answer, schema)
-    return answers.groupBy("block").applyInArrow(lambda messages: _weigh(messages, n_rows), VECTORS)
+    questions = map_batches(rows.sortWithinPartitions("text_hash", "doc_id"), ask, message)
+    answers = questions.groupBy("counter").applyInArrow(_answer, message)
+    return answers.groupBy("block").applyInArrow(lambda messages: finish(_weigh(messages, n_rows)), schema)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], width: int, counters: int) -> Iterator[Columns]:
@@ -152,7 +156,9 @@ def _shingle(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
     return mix(shingles), by_text
 
 
-def _messages(counters, senders, offsets: np.ndarray, entries: np.ndarray, counts: np.ndarray) -> Columns:
+def _messages(
+    counters: Sequence[int], senders: Sequence[int], offsets: np.ndarray, entries: np.ndarray, counts: np.ndarray
+) -> Columns:
     return {
         "counter": counters,
         "block": senders,
