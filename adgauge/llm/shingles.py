@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from adgauge.llm.documents import Columns, map_batches, text_hash, texts
 from adgauge.llm.text import BLOCK_ROWS, GOLDEN, Words, binaries, blocks, lists, mix, offsets_of, owners, places, runs
+from adgauge.operators.skew import shuffle_partitions
 
 SHINGLED_BYTES = 2 << 20
 TEXT_BYTES_PER_COUNTER = 3 << 20
@@ -67,7 +68,8 @@ def weighted_shingles(
     """
     rows = texts(docs, text_hash())
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    ask = partial(_ask, width=width, counters=(n_bytes or 0) // TEXT_BYTES_PER_COUNTER + 1)
+    counters = max(shuffle_partitions(docs), (n_bytes or 0) // TEXT_BYTES_PER_COUNTER)
+    ask = partial(_ask, width=width, counters=counters)
     message = from_arrow_schema(MESSAGE)
     # A task that is run again must form the same blocks, in whatever order its rows arrive.
     questions = map_batches(rows.sortWithinPartitions("text_hash", "doc_id"), ask, message)
