@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.jobs.refresh import IncrementalResults
 from adgauge.jobs.staged import RunFolder, run_stages, save_run
-from adgauge.jobs.store import DatabaseStore, ParquetStore, RecommendationStore, save_uploads
+from adgauge.jobs.store import DatabaseStore, ParquetStore, RecommendationStore, save_market, save_uploads
 from adgauge.jobs.warehouse import Warehouse, reload_database
 from adgauge.plans.recommend import recommend
 from adgauge.plans.scenarios import ALL_PRESSURES
@@ -72,6 +72,12 @@ def run_seller(spark: SparkSession, args: argparse.Namespace) -> None:
     save_run(run, result, store)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run all sellers in one query and save the result, each seller completely or not at all."""
+    result = recommend(_sources(spark, args), pressures=args.pressures, assumptions=_assumptions(args))
+    save_market(result, _store(spark, args), args.refusals)
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute the SKUs that were loaded since the last refresh."""
     IncrementalResults(spark, args.output).refresh(_sources(spark, args), args.full)
@@ -134,15 +140,15 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> RecommendationStore:
-    if not args.store:
+    if not (place := args.store or args.database):
         if not args.warehouse:
             raise SystemExit("say where to save with --store")
         return Warehouse(spark, args.warehouse).recommendations()
-    if args.store.startswith("jdbc:"):
+    if place.startswith("jdbc:"):
         table = _pairs(args.table).get("recommendations", "recommendations")
-        store = DatabaseStore(_database(spark, args.store, args), table)
+        store = DatabaseStore(_database(spark, place, args), table)
     else:
-        store = ParquetStore(spark, args.store)
+        store = ParquetStore(spark, place)
     store.create()
     return store
 
@@ -173,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
             origin.add_argument("--data", help="folder with a <table>.parquet for each source table")
             origin.add_argument("--warehouse", help="folder that the reload command filled")
             origin.add_argument("--database", help="JDBC address of a database with the source tables")
-        if job in (recommend_all, run_seller):
+        if job in (recommend_all, run_seller, publish):
             options.add_argument("--pressures", type=int, nargs="+", default=ALL_PRESSURES, help="default: 0 to 100")
             options.add_argument("--redemption", type=Decimal, default=DEFAULT_ASSUMPTIONS.redemption)
             options.add_argument("--fixed-cost", type=float, default=DEFAULT_ASSUMPTIONS.fixed_cost_per_unit)
@@ -192,7 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--runs", required=True, help="folder for the stage outputs of all runs")
     options.add_argument("--run-id", help="default: the current time")
     options.add_argument("--csv", action="store_true", help="save the stages as CSV instead of Parquet")
-    options.add_argument("--store", help="folder or JDBC address to save to; default: the warehouse")
+    options.add_argument("--store", help="folder or JDBC address to save to; default: where the sources are")
+
+    options = command("publish", publish, reads_sources=True)
+    options.add_argument("--store", help="folder or JDBC address to save to; default: where the sources are")
+    options.add_argument("--refusals", required=True, help="where to list the refused sellers")
 
     options = command("refresh", refresh, reads_sources=True)
     options.add_argument("--output", required=True)

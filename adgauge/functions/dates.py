@@ -15,6 +15,12 @@ def parse_day(text: Column) -> Column:
     return F.regexp_extract(text, ISO_DAY, 1).try_cast("date")
 
 
+def parse_day_as(text: Column, date_format: str) -> Column:
+    """The date that ``text`` is, exactly as the Spark pattern ``date_format`` would write it; else null."""
+    day = F.try_to_date(text, date_format)
+    return F.when((F.date_format(day, date_format) == text) & F.year(day).between(1, 9999), day)
+
+
 def as_day(frame: DataFrame, name: str) -> Column:
     """Column ``name``, whether text, timestamp or date, as a date."""
     if isinstance(frame.schema[name].dataType, StringType):

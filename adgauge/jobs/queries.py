@@ -14,9 +14,9 @@ from adgauge.jobs.store import ParquetStore, RejectedResults, describe_save, sav
 from adgauge.keys import DAY, SELLER
 from adgauge.plans import mart, uploads
 from adgauge.plans.recommend import recommend, recommend_every_day, recommend_from_daily
+from adgauge.plans.results import with_double_figures
 from adgauge.sources.files import scratch_folder, write_parquet
 from adgauge.sources.layouts import replace_partitions, write_by_seller
-from adgauge.sources.schemas import RESULT_FIGURES
 from adgauge.sources.tables import Sources, read_table
 
 logger = logging.getLogger(__name__)
@@ -52,8 +52,7 @@ def seller_run_to_store(
         saved = staged.save_run(run, result, store)
     except RejectedResults:
         saved = result.limit(0)
-    table = describe_save(before, saved, store.read()).drop("created_at")
-    return table.withColumns({name: table[name].cast("double") for name in RESULT_FIGURES})
+    return with_double_figures(describe_save(before, saved, store.read())).drop("id", "created_at")
 
 
 def save_results(
@@ -64,7 +63,7 @@ def save_results(
     before = store.read()
     lines = read_table(spark, data_dir, "result_uploads")
     saved = save_uploads(lines, store, refusals or scratch_folder(spark, "refused_runs"))
-    return describe_save(before, saved, store.read()).drop("kept_created_at")
+    return describe_save(before, saved, store.read()).drop("id", "kept_created_at")
 
 
 def feature_mart(
@@ -114,6 +113,15 @@ def normalize_uploads(spark: SparkSession, data_dir: str, rejects: str | None =
     return uploads.normalize_uploads(_reported_uploads(spark, data_dir, rejects))
 
 
+def upload_intake(
+    spark: SparkSession, data_dir: str, date_format: str | None = "dd.MM.yyyy", output: str | None = None
+) -> DataFrame:
+    """Store a caller's metrics as a typed table, and beside it each cell that was not taken as it stood."""
+    lines, output = read_table(spark, data_dir, "metric_uploads"), output or scratch_folder(spark, "intake")
+    write_parquet(uploads.normalize_uploads(lines, date_format), f"{output}/metrics")
+    return write_parquet(uploads.cell_findings(lines, date_format), f"{output}/findings")
+
+
 def recommend_from_uploads(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """The best pressure per SKU from a caller's own daily metrics. Undated lines are reported."""
     return recommend_from_daily(uploads.daily_uploads(_reported_uploads(spark, data_dir, rejects)))

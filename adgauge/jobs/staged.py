@@ -70,15 +70,12 @@ class RunFolder:
         self.csv = csv
         self.path = f"{root}/{stored_name(run_folder(run_id))}"
         self.reports: dict[str, StageReport] = {}
-        self.claim({"run_id": run_id}, "run.json")
+        self.claim({"run_id": run_id}, "_run")
 
-    def claim(self, settings: Mapping[str, object], name: str = "settings.json") -> None:
+    def claim(self, settings: Mapping[str, object], note: str = "_settings") -> None:
         """Record what the run is for, or refuse to resume a run that was for something else."""
-        note, text = f"{self.path}/{name}", json.dumps(settings, default=str)
-        if not (recorded := files.read_text(self.spark, note)):
-            files.write_text(self.spark, note, text)
-            return
-        earlier = json.loads(recorded)
+        text = json.dumps(settings, default=str)
+        earlier = json.loads(files.first_claim(self.spark, f"{self.path}/{note}", text))
         if changed := [name for name, value in json.loads(text).items() if earlier.get(name) != value]:
             raise ValueError(f"{self.path} was started with other settings for {changed}; use a new run id")
 

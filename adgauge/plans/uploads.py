@@ -1,16 +1,50 @@
 """Daily metrics that a caller hands over as text, in place of the source tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adgauge.functions.dates import as_day
+from adgauge.functions.dates import as_day, parse_day_as
+from adgauge.functions.numeric import as_number, clamp_rate
 from adgauge.keys import DAY
 from adgauge.plans import mart
+from adgauge.sources.schemas import UPLOAD_MEASURES
 
 
-def normalize_uploads(lines: DataFrame) -> DataFrame:
-    """Every line with a date and numbers in place of its text; what is unreadable becomes null."""
-    return mart.normalize(lines, keep=["line_id"])
+def normalize_uploads(lines: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Every line with a date and numbers in place of its text; what is unreadable becomes null.
+
+    Dates are read as yyyy-MM-dd, or else in the caller's further ``date_format``.
+    """
+    dated = lines.withColumn(DAY, F.coalesce(as_day(lines, DAY), _other_day(date_format)))
+    return mart.normalize(dated, keep=["line_id"])
+
+
+def cell_findings(lines: DataFrame, date_format: str | None = None) -> DataFrame:
+    """A row for each cell that ``normalize_uploads`` does not take as it stands, with what it uses instead.
+
+    The ``finding`` is ``missing``, ``other_format``, ``unreadable`` or ``clamped``.
+    """
+    no_date, no_number = F.lit(None).cast("date"), F.lit(None).cast("double")
+
+    def cell(name: str, finding: Column, used_date: Column = no_date, used_number: Column = no_number) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(F.isnull(name), "missing").otherwise(finding).alias("finding"),
+            F.col(name).cast("string").alias("raw_value"),
+            used_date.alias("used_date"),
+            used_number.alias("used_number"),
+        )
+
+    def measure(name: str) -> Column:
+        number = as_number(lines, name)
+        clamped = F.when(~number.between(0, 1), clamp_rate(number)) if name in mart.RATES else no_number
+        return cell(name, F.when(number.isNull(), "unreadable").when(clamped.isNotNull(), "clamped"), no_date, clamped)
+
+    not_iso = as_day(lines, DAY).isNull()
+    other = F.when(not_iso, _other_day(date_format))
+    date = cell(DAY, F.when(other.isNotNull(), "other_format").when(not_iso, "unreadable"), other)
+    cells = F.array(cell("sku", F.lit(None)), date, *map(measure, UPLOAD_MEASURES))
+    return lines.select("line_id", F.inline(cells)).where(F.isnotnull("finding"))
 
 
 def undated_lines(lines: DataFrame) -> DataFrame:
@@ -22,3 +56,7 @@ def daily_uploads(lines: DataFrame) -> DataFrame:
     """The dated lines rolled up per SKU and day, with the ``line_count`` behind each row."""
     dated = normalize_uploads(lines).where(F.isnotnull(DAY))
     return mart.roll_up(dated, F.count("*").alias("line_count"))
+
+
+def _other_day(date_format: str | None) -> Column:
+    return parse_day_as(F.col(DAY), date_format) if date_format else F.lit(None).cast("date")

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from adgauge.session import setting
@@ -45,21 +44,26 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
         write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
-    """Store a short note, such as the settings of a run.
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short note, such as the settings of a run."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
 
-    Raises:
-        FileExistsError: There already is one, and ``overwrite`` is off.
+
+def first_claim(spark: SparkSession, path: str, text: str) -> str:
+    """Leave ``text`` at ``path`` unless someone was there before, and return whichever text holds.
+
+    The note is finished in a folder that is then renamed, so it is never seen half written. A late
+    folder lands inside the first one, where nobody looks.
     """
+    if (earlier := read_text(spark, f"{path}/claim")) is not None:
+        return earlier
+    draft = f"{path}-{uuid.uuid4().hex}"
+    write_text(spark, f"{draft}/claim", text)
     system, location = locate(spark, path)
-    try:
-        stream = system.create(location, overwrite)
-    except Py4JJavaError as error:
-        if not overwrite and system.exists(location):
-            raise FileExistsError(path) from error
-        raise
-    with closing(stream):
-        stream.write(text.encode())
+    system.rename(locate(spark, draft)[1], location)
+    return read_text(spark, f"{path}/claim")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

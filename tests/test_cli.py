@@ -5,10 +5,11 @@ import pytest
 
 from adgauge.cli import main
 from adgauge.jobs.refresh import IncrementalResults
+from adgauge.jobs.retention import purge_ad_loads
 from adgauge.jobs.store import DatabaseStore
 from adgauge.jobs.warehouse import Warehouse
 from adgauge.sources.csv_files import read_csv
-from tests.rows import arrow_table, values, write_tables
+from tests.rows import arrow_table, at, values, write_tables
 
 
 def run(command: str) -> None:
@@ -46,6 +47,18 @@ def test_the_result_table_can_be_named(spark, database, tmp_path):
     assert values(DatabaseStore(database, "advice").read(), "sku") == [8] and not database.has_table("recommendations")
 
 
+def test_a_database_is_loaded_published_to_and_purged(spark, database, tmp_path):
+    oversized = {"customer_key": "C", "sku": 3, "hits_view_search": 10**15}
+    funnel = [{}, {"sku": 2}, {"customer_key": "B"}, {"customer_key": "C"}, oversized]
+    ads = [{}, {"customer_key": "B", "expences": 30}, {"customer_key": "A ", "expences": 5}]
+    run(f"reload --data {write_tables(tmp_path / 'data', sales_funnel=funnel, ad_stats=ads)} --into {database.url}")
+    run(f"publish --database {database.url} --refusals {tmp_path}/refused")
+    assert values(DatabaseStore(database).read(), "sku", "current_pressure") == [(1, 30), (2, 0)]
+    assert values(spark.read.parquet(f"{tmp_path}/refused"), "customer_key", "figure_faults") == [("C", 1)]
+    assert values(purge_ad_loads(database, "A", at(1, 9)), "row_count", "expences") == [(3, 45)]
+    assert values(purge_ad_loads(database, "A", at(1, 10)), "row_count", "expences") == [(2, 35)]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "ad_stats").mkdir()
     pq.write_table(arrow_table("ad_stats", [{}]), tmp_path / "ad_stats" / "load.parquet")

@@ -215,16 +215,33 @@ def test_a_database_is_reloaded_as_a_whole_or_not_at_all(spark, database):
     database.write(table(spark, "sellers", {}), "sellers")
     database.execute("""ALTER TABLE sellers ADD CHECK ("customer_key" <> 'refused')""")
     names, new_ads = {"ad_stats": "ads", "recommendations": "advice"}, [{"models_sku": 8}] * 2
+    refused = [{"customer_key": "refused"}]
 
     with pytest.raises(Py4JJavaError):
-        reload_database(database, sources(spark, ad_stats=new_ads, sellers=[{"customer_key": "refused"}]), names)
+        reload_database(database, sources(spark, ad_stats=new_ads, products=[{}], sellers=refused), names)
     assert values(database.read("ad_stats", "ads"), "models_sku") == values(store.read(), "sku") == [7]
-    assert not database.has_table("products")
+    assert database.read("products").isEmpty()
 
     reload_database(database, sources(spark, ad_stats=new_ads), names)
     assert [rows.count() for rows in (*database.sources(names), store.read())] == [0, 2, 0, 0, 0, 0, 0, 0]
 
 
+def test_intake_reads_a_further_date_format_strictly_and_reports_what_it_changed(spark, tmp_path):
+    dates = ["02.01.2026", "2.1.2026", "31.02.2026", "02.01.2026 ", "01.01.0000"]
+    uploads = [*({"stats_date": text} for text in dates), {"sku": None, "cr1": "1.5", "cr2": "", "unit_margin": "-7"}]
+    folder = write_tables(tmp_path / "data", metric_uploads=uploads)
+    found = queries.upload_intake(spark, folder, output=str(tmp_path))
+    assert values(found, "line_id", "column_name", "finding", "used_date", "used_number") == [
+        (1, "stats_date", "other_format", day(2), None),
+        *((line, "stats_date", "unreadable", None, None) for line in (2, 3, 4, 5)),
+        (6, "cr1", "clamped", None, 1),
+        (6, "cr2", "unreadable", None, None),
+        (6, "sku", "missing", None, None),
+    ]
+    assert values(spark.read.parquet(f"{tmp_path}/metrics"), "stats_date") == [*[None] * 4, day(1), day(2)]
+    assert values(queries.upload_intake(spark, folder, None).where("line_id = 1"), "finding") == ["unreadable"]
+
+
 def test_a_reload_creates_replaces_and_empties(spark, awkward_dir, tmp_path):
     warehouse, given = Warehouse(spark, tmp_path), Sources.from_folder(spark, awkward_dir)
     warehouse.publish({name: table(spark, name, {}) for name in ("ad_stats", "recommendations")})
