@@ -2,63 +2,114 @@
 
 import json
 import os
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from adgauge.llm.merge_agenda import MergeRules
 from adgauge.llm.segments import SegmentCache
-from adgauge.llm.text import is_between, utf8
+from adgauge.llm.text import is_between, lists, utf8
 
 SEGMENTS_PER_CALL = 2000
+# Short words of Latin or Cyrillic letters, which the byte-level split pattern leaves in one piece.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]{1,40}$"
+# The punctuation before which a word is cut off, as ranges of ASCII. The apostrophe is not among it.
+MARKS = (("!", "&"), ("(", "/"), (":", ";"), ("?", "?"))
 
 
 class ByteBpe:
-    """Gives the ids of ``encode(text, add_special_tokens=False)``, asking the library once per distinct word."""
+    """Gives the ids of the library's ``encode(text, add_special_tokens=False)`` at a fraction of its cost.
+
+    Each distinct word is encoded once: plain words by applying the file's merges to all of them side by
+    side, and anything else by the library. A tokenizer of another kind gets whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = SegmentCache(self._ask_library) if _encodes_words_apart(self._tokenizer) else None
+        self._definition, self._rules = definition, None
+        if _is_plain(parsed := json.loads(definition)):
+            ids, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
+            pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+            self._rules = MergeRules({(ids[a], ids[b]): (ids[a + b], rank) for rank, (a, b) in enumerate(pairs)})
+            self._byte_ids = np.array([ids[character] for character in _byte_characters()])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._cache is None:
+        if self._rules is None:
             return self._ask_library(texts)
         data, bounds = utf8(texts)
-        return self._cache.encode(data, bounds, _word_ends(data))
+        return self._cache.encode(data, bounds, _token_borders(data))
+
+    @cached_property
+    def _cache(self) -> SegmentCache:
+        return SegmentCache(self._encode_segments)
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        library = Tokenizer.from_str(self._definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(segments, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, offsets = utf8(segments.filter(is_plain))
+        ids, offsets = self._rules.merge(self._byte_ids[data], offsets)
+        both = pa.concat_arrays([lists(ids.astype(np.int32), offsets), self._ask_library(segments.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(texts), SEGMENTS_PER_CALL):
             strings = texts.slice(start, SEGMENTS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encodings = self._library.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Places where the byte-level split pattern ends a token whatever stands around them.
+def _token_borders(data: np.ndarray) -> np.ndarray:
+    """Places where the byte-level split pattern ends a token whatever else stands around them.
 
-    They lie before a space that follows no white space, and between a letter and a full stop or comma.
+    They lie before the first space or line break of a run of white space, between a letter and one of
+    the ``MARKS``, and between a lone line break and a letter.
     """
     padded = np.pad(data, (2, 0))
-    last, following = data[:-1], data[1:]
+    third_last, second_last, last, following = padded[:-3], padded[1:-2], data[:-1], data[1:]
     # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1 to E3.
-    maybe_space = (last <= 0x20) | (padded[1:-2] == 0xC2) | (padded[:-3] - np.uint8(0xE1) <= 2)
-    is_stop = (following == ord(".")) | (following == ord(","))
-    return (following == 0x20) & ~maybe_space | is_stop & is_between(last | 0x20, "a", "z")
-
-
-def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer uses the plain byte-level split, and no added token spans or absorbs a word end."""
-    split = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    is_plain = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
-    reaches_out = any(
-        token.lstrip or token.rstrip or token.single_word or any(mark in token.content for mark in " .,")
-        for token in tokenizer.get_added_tokens_decoder().values()
+    is_solid = (last > 0x20) & (second_last != 0xC2) & (third_last - np.uint8(0xE1) > 2)
+    # All that begins with C3 is a letter, except for the signs of multiplication and division.
+    is_letter = is_between(last | 0x20, "a", "z") | (second_last == 0xC3) & (last | 0x20 != 0xB7)
+    is_lone_break = (last == 0x0A) & is_between(second_last, "!", "~")
+    return (
+        is_solid & ((following == 0x20) | (following == 0x0A))
+        | is_letter & np.logical_or.reduce([is_between(following, *span) for span in MARKS])
+        | is_lone_break & (is_between(following | 0x20, "a", "z") | (following == 0xC3))
+    )
+
+
+def _byte_characters() -> list[str]:
+    """How byte-level vocabularies write each byte: printable ones as in Latin-1, and the rest from U+0100 on."""
+    stand_ins = map(chr, range(0x100, 0x200))
+    return [text if text.isprintable() and text != " " else next(stand_ins) for text in map(chr, range(0x100))]
+
+
+def _is_plain(definition: dict) -> bool:
+    """Whether this is byte-level BPE without options, whose added tokens no border cuts and no word holds."""
+    split, model = definition["pre_tokenizer"] or {}, definition["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        (model["type"], split.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        and split.get("use_regex", True)
+        and not (split["add_prefix_space"] or any(map(model.get, options)))
+        and model["vocab"].keys() >= set(_byte_characters())
+        and all(
+            re.fullmatch(r"<[|/]?\w+\|?>", token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+            for token in definition["added_tokens"]
+        )
     )
-    return is_plain and tokenizer.normalizer is None and not reaches_out

@@ -5,7 +5,7 @@ leftmost among equals, is taken off and merged, and the two pairs that this crea
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
@@ -18,34 +18,12 @@ MATRIX_WIDTHS = (4, 8, 12, 16, 24, 48)
 
 
 class MergeRules:
-    """Which two symbols merge into which piece, and how early.
+    """``merges`` gives, for a pair of symbols, the symbol that they become and its rank; the best score ranks 0."""
 
-    A symbol is a piece's id, or ``size`` plus the code point of a character that is no piece.
-    """
-
-    def __init__(self, ids: Mapping[str, int], scores: Sequence[float]) -> None:
-        self.size = len(scores)
-        self._characters = pd.Series({ord(piece): number for piece, number in ids.items() if len(piece) == 1})
-
-        def symbol(text: str) -> int | None:
-            return ids.get(text, self.size + ord(text) if len(text) == 1 else None)
-
-        merges = {
-            left << 32 | right: number
-            for piece, number in ids.items()
-            for cut in range(1, len(piece))
-            if (left := symbol(piece[:cut])) is not None and (right := symbol(piece[cut:])) is not None
-        }
-        ranks = np.unique(np.negative(scores), return_inverse=True)[1]
-        self._pairs = pd.Index(list(merges), dtype=np.int64)
+    def __init__(self, merges: Mapping[tuple[int, int], tuple[int, int]]) -> None:
+        self._pairs = pd.Index([left << 32 | right for left, right in merges], dtype=np.int64)
         # The last entry answers for pairs that are not found.
-        self._merged = np.array([*merges.values(), -1])
-        self._ranks = np.append(ranks[self._merged[:-1]], NO_MERGE).astype(np.int32)
-
-    def symbols(self, code_points: np.ndarray) -> np.ndarray:
-        """The symbol of each single character."""
-        found = self._characters.index.get_indexer(code_points)
-        return np.where(found >= 0, self._characters.to_numpy()[found], self.size + code_points)
+        self._merged, self._ranks = np.array([*merges.values(), (-1, NO_MERGE)], np.int32).T.copy()
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each row of a ragged array until its agenda is empty."""

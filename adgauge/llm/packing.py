@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id:
     piece can be shorter than ``capacity``. A null or empty text is the end id alone. Repeated rows
     and null ids give pieces like any other, an empty table gives none, and other columns are ignored.
     """
-    cut = partial(_cut, definition=Path(tokenizer).read_text(encoding="utf-8"), capacity=capacity, end_id=end_id)
+    cut = partial(_cut, tokenizer=ByteBpe(Path(tokenizer).read_text("utf-8")), capacity=capacity, end_id=end_id)
     return map_batches(texts(docs), cut, PIECES)
 
 
@@ -97,10 +97,8 @@ def _slots(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
     return small_frame(spark, slots, "length long, first_rank long, bins long, first_sequence long, offset long")
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[Columns]:
-    tokenizer = None
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer: ByteBpe, capacity: int, end_id: int) -> Iterator[Columns]:
     for block in blocks(batches, ENCODED_BYTES):
-        tokenizer = tokenizer or ByteBpe(definition)
         ids, bounds = ragged(tokenizer.encode(block["text"]))
         sizes = np.diff(bounds) + 1
         by_text = offsets_of(-(-sizes // capacity))

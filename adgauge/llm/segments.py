@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from adgauge.llm.text import binaries, lists
+from adgauge.llm.text import binaries, lists, positions_in
 
 ENCODED_BYTES = 3 << 20
 CACHE_BYTES = 24 << 20
@@ -39,12 +39,18 @@ class SegmentCache:
         is_edge[1:-1] = cut_after
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
-        known = len(self._segments)
+        segments = binaries(data, edges).dictionary_encode()
+        ids = self._lookup(segments.dictionary).take(segments.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(edges, bounds)])
+
+    def _lookup(self, distinct: pa.Array) -> pa.ListArray:
         if self._segments.nbytes + self._ids.nbytes > CACHE_BYTES:
             # Frequent segments turn up early, so the older half is the one worth keeping.
-            known //= 2
-        numbered = pa.concat_arrays([self._segments[:known], binaries(data, edges)]).dictionary_encode()
-        self._segments = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode(self._segments[known:].cast(pa.string()))])
-        ids = self._ids.take(numbered.indices[known:])
-        return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(edges, bounds)])
+            half = len(self._segments) // 2
+            self._segments, self._ids = self._segments[:half], self._ids[:half]
+        positions = positions_in(self._segments, distinct)
+        new = distinct.filter(positions < 0)
+        positions[positions < 0] = len(self._segments) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(new.cast(pa.string()))])
+        self._segments = pa.concat_arrays([self._segments, new])
+        return self._ids.take(positions)

@@ -5,12 +5,13 @@ merged once by its agenda. In every Arrow batch, all newly merged segments are c
 ``sentencepiece`` library, so that a vocabulary of another type fails instead of giving wrong ids.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,9 @@ def round_trip(docs: DataFrame, model: str | Path, add_begin: bool = False, add_
 class PieceCodec:
     """One vocabulary, for whole Arrow arrays. Its tables are built once and travel with the tasks.
 
+    While merging, a symbol is a piece's id or, for a character that is no piece, the vocabulary's size
+    plus its code point.
+
     Raises:
         ValueError: The vocabulary has no byte fallback.
     """
@@ -90,7 +94,8 @@ class PieceCodec:
         pieces = [piece.replace(SPACE_MARK, " ") for piece in library.id_to_piece(numbers)]
         is_plain = ~(self._is_byte | self._is_control | library.is_unknown(numbers))
         plain = {pieces[number]: number for number in np.flatnonzero(is_plain).tolist()}
-        self._rules = MergeRules(plain, library.get_score(numbers))
+        self._size, self._rules = len(numbers), _merge_rules(plain, library.get_score(numbers))
+        self._characters = pd.Series({ord(piece): number for piece, number in plain.items() if len(piece) == 1})
         self._separable = _separable_bytes([piece.encode() for piece in plain])
 
         surfaces = [b"" if control else piece.encode() for piece, control in zip(pieces, self._is_control)]
@@ -119,12 +124,12 @@ class PieceCodec:
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Broken byte sequences, which encoding never gives, are left to the library."""
         ids, offsets = ragged(rows)
-        if len(ids) and not 0 <= ids.min() <= ids.max() < self._rules.size:
+        if len(ids) and not 0 <= ids.min() <= ids.max() < self._size:
             raise ValueError("an id lies outside the vocabulary")
         visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         entries = ids.copy()
-        entries[first[first < offsets[1:]]] += self._rules.size
+        entries[first[first < offsets[1:]]] += self._size
         data, bounds = utf8(self._surfaces.take(entries))
         decoded = [text.decode(errors="replace") for text in binaries(data, bounds[offsets]).to_pylist()]
 
@@ -150,18 +155,22 @@ class PieceCodec:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(segments), SEGMENTS_PER_STEP):
             strings = segments.slice(start, SEGMENTS_PER_STEP).to_pylist()
-            code_points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4").astype(np.int64)
-            merged = self._rules.merge(self._rules.symbols(code_points), offsets_of(list(map(len, strings))))
+            merged = self._rules.merge(self._symbols("".join(strings)), offsets_of(list(map(len, strings))))
             parts.append(self._spell_out(*merged))
             expected = self._segment_library.encode(strings, num_threads=1)
             if not parts[-1].equals(pa.array(expected, parts[0].type)):
                 raise ValueError("merging by score does not give the library's ids; is this a BPE vocabulary?")
         return pa.concat_arrays(parts)
 
+    def _symbols(self, text: str) -> np.ndarray:
+        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        found = self._characters.index.get_indexer(code_points)
+        return np.where(found >= 0, self._characters.to_numpy()[found], self._size + code_points)
+
     def _spell_out(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """Replace each character that is no piece by the pieces of its UTF-8 bytes."""
-        is_foreign = symbols >= self._rules.size
-        spelled = [chr(point).encode() for point in (symbols[is_foreign] - self._rules.size).tolist()]
+        is_foreign = symbols >= self._size
+        spelled = [chr(point).encode() for point in (symbols[is_foreign] - self._size).tolist()]
         sizes = np.ones(len(symbols), np.int64)
         sizes[is_foreign] = list(map(len, spelled))
         ids = np.repeat(symbols, sizes).astype(np.int32)
@@ -169,6 +178,17 @@ class PieceCodec:
         return lists(ids, offsets_of(sizes)[offsets])
 
 
+def _merge_rules(ids: Mapping[str, int], scores: Sequence[float]) -> MergeRules:
+    """Any two symbols that spell a piece merge into it, in the order of the pieces' scores."""
+
+    def symbol(text: str) -> int | None:
+        return ids.get(text, len(scores) + ord(text) if len(text) == 1 else None)
+
+    ranks = np.unique(np.negative(scores), return_inverse=True)[1].tolist()
+    splits = {(symbol(piece[:cut]), symbol(piece[cut:])): ids[piece] for piece in ids for cut in range(1, len(piece))}
+    return MergeRules({pair: (number, ranks[number]) for pair, number in splits.items() if None not in pair})
+
+
 def _separable_bytes(pieces: list[bytes]) -> np.ndarray:
     """For two bytes as one 16-bit number: whether the second begins a character and no piece holds the pair."""
     separable = np.ones((256, 256), bool)

@@ -20,7 +20,8 @@ from adgauge.llm.segments import tokenizer_file
 from adgauge.session import small_frame
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\xa0", " ", "　", "\x85", "a", "é", "'s", ".", ",", "7", "<|endoftext|>", "…"]
+FRAGMENTS = [" ", "  ", "\n", "\xa0", "\u2003", "\u3000", "\x85", "a", "é", "'s", ".", ",", "7", "<|endoftext|>", "…"]
+FRAGMENTS += ["×", "÷", "ÿ", "Я", "!", "#", "'", "|", "\t", "\r", "\x1c", "international", "z" * 60]
 COUNTS = st.dictionaries(st.integers(1, 30), st.integers(1, 3), max_size=6)
 
 
