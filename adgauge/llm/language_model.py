@@ -12,6 +12,7 @@ words of the symbol and one unseen word.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from math import log10
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adgauge.llm.documents import Columns, map_batches, texts
 from adgauge.llm.log_bilinear import LogBilinear, Scorer, Trainer
-from adgauge.llm.text import Words, blocks, lists, offsets_of, row_sums
+from adgauge.llm.text import Words, blocks, lists, offsets_of, positions_in, row_sums
 from adgauge.sources.files import materialize
 
 # The end token is the empty word, which no text can contain. It is always symbol 0.
@@ -32,7 +33,7 @@ END, END_SYMBOL = b"", 0
 WORD_SYMBOLS = 511
 PREFIX_SYMBOLS = 511
 PREFIX_BYTES = 3
-# The counts of this many common words travel with the tasks; those of the rest are joined.
+# The counts of at most this many common words travel with the tasks; those of the rest are joined.
 SHIPPED_WORDS = 1 << 18
 MAX_SHIPPED_BYTES = 64
 COUNTED_BYTES = 6 << 20
@@ -98,7 +99,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, shipped_words: int = SHIP
     Repeated rows and null ids are scored like any other, an empty table gives no rows, and other
     columns are ignored. ``shipped_words`` only moves work between a lookup and a join.
     """
-    common = _commonest(model.vocabulary, shipped_words)
+    common = _most_used(model.vocabulary, shipped_words)
     summarise = partial(_summarise, network=model.network, alphabet=model.alphabet, masses=model.masses, common=common)
     summaries = map_batches(texts(docs), summarise, SUMMARIES).withColumn("row", F.monotonically_increasing_id())
     summaries = materialize(summaries, "summaries")
@@ -115,9 +116,20 @@ def score_texts(docs: DataFrame, model: LanguageModel, shipped_words: int = SHIP
     )
 
 
+def _shippable(vocabulary: DataFrame) -> DataFrame:
+    return vocabulary.where(F.length("word") <= MAX_SHIPPED_BYTES)
+
+
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    short = vocabulary.where(F.length("word") <= MAX_SHIPPED_BYTES)
-    return short.orderBy(F.desc("count"), "word").limit(limit).toArrow().combine_chunks()
+    return _shippable(vocabulary).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
+def _most_used(vocabulary: DataFrame, at_most: int) -> pa.Table:
+    """The words above a count read off a histogram. A top-k this long would send that many from every partition."""
+    words, level = _shippable(vocabulary), F.floor(4 * F.log2("count")).alias("level")
+    histogram = sorted(words.groupBy(level).count().collect(), reverse=True)
+    fitting = [row.level for row, total in zip(histogram, accumulate(row[1] for row in histogram)) if total <= at_most]
+    return words.where(level.isin(fitting)).toArrow().combine_chunks()
 
 
 def _alphabet(vocabulary: DataFrame, smoothed_total: int) -> tuple[Alphabet, np.ndarray]:
@@ -173,7 +185,8 @@ def _summarise(
         tokens, offsets = _tokens(block["text"])
         contexts, symbols = alphabet.examples(tokens)
         log_shares = scorer.log_probabilities(contexts, symbols) / np.log(10) - log_masses[symbols]
-        found = pc.index_in(tokens, common["word"]).fill_null(-1).to_numpy()
+        numbered = tokens.dictionary_encode()
+        found = positions_in(common["word"], numbered.dictionary)[numbered.indices.to_numpy()]
         n_rare = row_sums(found < 0, offsets, np.int64)
         yield {
             "doc_id": block["doc_id"],

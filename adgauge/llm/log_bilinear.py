@@ -67,9 +67,10 @@ class Trainer:
         """One pass over the examples in random order. The last group is filled up with repeats."""
         order = np.resize(self._random.permutation(len(targets)), -(-len(targets) // GROUP) * GROUP)
         noise = self._random.choice(len(self._noise), (len(order) // GROUP, NOISE_SAMPLES), p=self._noise)
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        layers = Layers.of(self.parameters, len(self._noise))
         for start in range(0, len(order), BATCH):
-            batch, groups = order[start : start + BATCH], slice(start // GROUP, (start + BATCH) // GROUP)
-            layers = Layers.of(self.parameters, len(self._noise))
+            batch, groups = slice(start, start + BATCH), slice(start // GROUP, (start + BATCH) // GROUP)
             gradient = contrastive_gradient(layers, contexts[batch], targets[batch], noise[groups])
             self._curvature += gradient * gradient
             self.parameters += LEARNING_RATE * gradient / np.sqrt(self._curvature)
@@ -111,18 +112,23 @@ def contrastive_gradient(layers: Layers, contexts: np.ndarray, targets: np.ndarr
     bias = layers.bias - float(np.log(noise.shape[1]))
 
     pull = 1 - sigmoid(np.einsum("ij,ij->i", predicted, true) + bias[targets])[:, None]
-    push = sigmoid(grouped @ false.mT + bias[noise][:, None, :])
+    push = sigmoid(grouped @ false.mT.copy() + bias[noise][:, None, :])
     towards = pull * true - (push @ false).reshape(predicted.shape)
 
-    def by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        width = rows.size // symbols.size
-        cells = symbols.reshape(-1, 1) * width + np.arange(width)
-        return np.bincount(cells.ravel(), rows.ravel(), len(bias) * width)
-
+    symbols, pushed = len(bias), np.einsum("gen->gn", push)
     parts = Layers(
-        context=by_symbol(contexts, towards @ layers.mixing.T),
-        target=by_symbol(targets, pull * predicted) - by_symbol(noise, push.mT @ grouped),
+        context=_by_symbol(contexts, towards @ layers.mixing.T, symbols),
+        target=_by_symbol(targets, pull * predicted, symbols) - _by_symbol(noise, push.mT @ grouped, symbols),
         mixing=(embedded.T @ towards).ravel(),
-        bias=by_symbol(targets, pull) - by_symbol(noise, push.sum(axis=1)),
+        bias=np.bincount(targets, pull.ravel(), symbols) - np.bincount(noise.ravel(), pushed.ravel(), symbols),
     )
     return np.concatenate(parts, dtype=bias.dtype)
+
+
+def _by_symbol(owners: np.ndarray, rows: np.ndarray, symbols: int) -> np.ndarray:
+    """The sum of each symbol's rows, flat. Adding two numbers at a time, as one complex number, halves the lookups."""
+    pairs = rows.ravel().view(np.result_type(rows, 1j))
+    cells = np.arange(symbols * DIMENSIONS // 2).reshape(symbols, -1)
+    sums = np.zeros(cells.size, pairs.dtype)
+    np.add.at(sums, cells.take(owners, axis=0).ravel(), pairs)
+    return sums.view(rows.dtype)
