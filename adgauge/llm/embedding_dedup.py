@@ -7,15 +7,19 @@ their cosine computed, and that number is set from the binomial distribution to
 Even distant vectors collide on a good share of the lines, so counting over the whole table would take
 quadratic time. The counting is therefore done within cells, cut by the signs of further projections,
 and repeated with new cuts as often as the recall needs. Cells get finer as the table grows.
+
+No cut parts a crowd of near copies. But vectors within half the threshold angle of one pivot are all
+linked for certain, so such a clique is counted by its size and compared only with the vectors outside it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import acos, ceil, comb, erf, log, log2, pi, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +35,8 @@ PROJECTIONS = 32
 WINDOW = 1.7
 CELL_VECTORS = 2048
 QUERIES_PER_STEP = 128
+# The most crowded cells each give a pivot. Crowds that get none are compared in full, tile by tile.
+MAX_PIVOTS = 1024
 
 
 class SearchPlan(NamedTuple):
@@ -62,6 +68,11 @@ class SearchPlan(NamedTuple):
         signs = (units @ planes > 0).reshape(len(units), self.repetitions, self.sign_bits)
         return signs @ (1 << np.arange(self.sign_bits)) | units.shape[1] << self.sign_bits
 
+    def cliques(self, units: np.ndarray, pivots: np.ndarray) -> pa.Array:
+        """The first pivot that each vector is safely within half the threshold angle of; null if none."""
+        is_near = units @ pivots.T > sqrt((1 + self.threshold) / 2) + 1e-9
+        return pa.array(is_near.argmax(axis=1), mask=~is_near.any(axis=1))
+
     def candidates(self, queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """For a few queries at a time, which targets fall into enough of their windows."""
         lines = np.random.default_rng([self.seed, 1]).normal(size=(PROJECTIONS, queries.shape[1]))
@@ -106,8 +117,11 @@ def embedding_duplicates(
 
         distinct = grouped.where("node = row AND embedding IS NOT NULL").select("node", "copies", "embedding")
         plan = SearchPlan.calibrated(distinct.count(), threshold, recall, cell_vectors, seed)
-        tiles = spread(_tiles(distinct, plan, 2 * cell_vectors, store), "tile").groupBy("tile")
-        found = store(tiles.applyInArrow(lambda tile: _search(tile, plan), "a bigint, b bigint, links bigint"), "found")
+        placed = store(_with_column(distinct, "cells array<bigint>", partial(_cells, plan=plan)), "placed")
+        placed = _with_cliques(placed, plan, 2 * cell_vectors, store)
+        tiles = spread(_tiles(placed, 2 * cell_vectors, store), "tile").groupBy("tile")
+        searched = tiles.applyInArrow(lambda tile: _search(tile, plan), "a bigint, b bigint, links bigint")
+        found = store(searched.union(_within_cliques(placed)), "found")
 
         partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         counted = grouped.drop("embedding").join(store(partners, "partners"), "node", "left")
@@ -123,37 +137,85 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _tiles(distinct: DataFrame, plan: SearchPlan, tile_vectors: int, store: Store) -> DataFrame:
-    """Deal the vectors out to their cells. A crowded cell is cut into parts, each of which meets every other."""
-    schema = StructType([*distinct.schema, *StructType.fromDDL("cells array<bigint>")])
-    placed = store(map_batches(distinct, partial(_place, plan=plan), schema), "placed")
-    members = placed.select("*", F.posexplode("cells").alias("repetition", "cell"))
-    parts = members.groupBy("repetition", "cell").agg(F.ceil(F.count("*") / tile_vectors).alias("parts"))
-    crowded = broadcast_if_small(store(parts.where("parts > 1"), "crowded"))
+def _with_column(vectors: DataFrame, column: str, compute: Callable[[np.ndarray], pa.Array]) -> DataFrame:
+    """Add the declared ``column``, computed from matrices of unit vectors."""
+    schema = StructType([*vectors.schema, *StructType.fromDDL(column)])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            dimensions = batch["embedding"].value_lengths().to_numpy()
+            for dimension in np.unique(dimensions):
+                rows = batch.filter(dimensions == dimension)
+                yield dict(zip(schema.names, [*rows.columns, compute(_normalised(_matrix(rows["embedding"])))]))
+
+    return map_batches(vectors, work, schema)
+
+
+def _cells(units: np.ndarray, plan: SearchPlan) -> pa.Array:
+    return lists(plan.cells(units).ravel(), np.arange(len(units) + 1) * plan.repetitions)
+
+
+def _in_cells(placed: DataFrame) -> DataFrame:
+    return placed.select("*", F.posexplode("cells").alias("repetition", "cell"))
+
+
+def _with_cliques(placed: DataFrame, plan: SearchPlan, tile_vectors: int, store: Store) -> DataFrame:
+    """Add each vector's ``clique``, if any. A random member of a crowded cell is most likely one of its crowd."""
+    drawn = F.min_by("node", F.xxhash64("repetition", "node")).alias("node")
+    cells = _in_cells(placed).groupBy("repetition", "cell").agg(F.count("*").alias("size"), drawn)
+    crowded = cells.where(F.col("size") > tile_vectors).orderBy(F.desc("size"), "node").take(MAX_PIVOTS)
+    if not crowded:
+        return placed.withColumn("clique", F.lit(None).cast("bigint"))
+    pivots = placed.where(F.col("node").isin([cell.node for cell in crowded])).select("node", "embedding").toArrow()
+
+    def cliques(units: np.ndarray) -> pa.Array:
+        fitting = pivots.filter(pc.list_value_length(pivots["embedding"]).to_numpy() == units.shape[1])
+        if not len(fitting):
+            return pa.nulls(len(units), pa.int64())
+        return fitting["node"].combine_chunks().take(plan.cliques(units, _normalised(_matrix(fitting["embedding"]))))
+
+    return store(_with_column(placed, "clique bigint", cliques), "cliques")
+
+
+def _within_cliques(placed: DataFrame) -> DataFrame:
+    """The links inside cliques, in the form that ``_search`` gives."""
+    members = placed.where(F.isnotnull("clique")).select("node", "copies", "clique")
+    summed = with_group_summary(members, ["clique"], {"first": F.min("node"), "size": F.sum("copies")}, "node")
+    return summed.selectExpr("node AS a", "first AS b", "size - copies AS links")
+
+
+def _tiles(placed: DataFrame, tile_vectors: int, store: Store) -> DataFrame:
+    """Deal the vectors out to their cells, cutting a crowded cell into parts.
+
+    Its largest clique fills the inner parts, which meet only the outer ones. Those also meet each other.
+    """
+    members, cell = _in_cells(placed), ["repetition", "cell"]
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique"))).alias("largest")
+    sizes = members.groupBy(*cell, "clique").count().groupBy(*cell).agg(F.sum("count").alias("size"), largest)
+    inside = F.zeroifnull("largest.count")
+    crowded = sizes.where(F.col("size") > tile_vectors).select(
+        *cell,
+        F.col("largest.clique").alias("inner_clique"),
+        F.ceil(inside / tile_vectors).alias("inner_parts"),
+        F.ceil((F.col("size") - inside) / tile_vectors).alias("outer_parts"),
+    )
+    is_inner, draw = F.col("clique") == F.col("inner_clique"), F.xxhash64("node")
+    inner, outer = F.zeroifnull("inner_parts"), F.coalesce("outer_parts", F.lit(1))
     return (
-        members.join(crowded, ["repetition", "cell"], "left")
-        .fillna({"parts": 1})
-        .selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+        members.join(broadcast_if_small(store(crowded, "crowded")), cell, "left")
+        .where(outer > 0)
+        .withColumn("part", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
         .selectExpr(
             "array(repetition, cell, least(part, other), greatest(part, other)) AS tile",
             "part <= other AS is_query",
             "part >= other AS is_target",
             "slice(cells, 1, repetition) AS earlier_cells",
-            *distinct.columns,
+            *placed.drop("cells").columns,
         )
     )
 
 
-def _place(batches: Iterator[pa.RecordBatch], plan: SearchPlan) -> Iterator[Columns]:
-    for batch in batches:
-        dimensions = batch["embedding"].value_lengths().to_numpy()
-        for dimension in np.unique(dimensions):
-            rows = batch.filter(dimensions == dimension)
-            cells = plan.cells(_normalised(_matrix(rows["embedding"])))
-            by_row = np.arange(0, cells.size + 1, plan.repetitions)
-            yield {**dict(zip(rows.column_names, rows.columns)), "cells": lists(cells.ravel(), by_row)}
-
-
 def _search(tile: pa.Table, plan: SearchPlan) -> pa.Table:
     """For each node ``a`` with new links here: their number, and one node ``b`` for all that they connect."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -161,9 +223,11 @@ def _search(tile: pa.Table, plan: SearchPlan) -> pa.Table:
     vectors = _matrix(tile["embedding"])
     units, norms = _normalised(vectors), np.linalg.norm(vectors, axis=1)
     earlier_cells = ragged(tile["earlier_cells"])[0].reshape(len(tile), -1).T
+    cliques = pc.coalesce(tile["clique"], pa.array(~nodes)).to_numpy()
 
     links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for step, passed in plan.candidates(units[queries], units[targets]):
+        passed &= cliques[queries[step], None] != cliques[targets]
         if len(queries) == len(targets) == len(tile):
             passed &= queries[step, None] < targets
         rows, columns = queries[step][passed.any(axis=1)], targets[passed.any(axis=0)]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adgauge.llm import embedding_dedup
 from adgauge.llm.embedding_dedup import SearchPlan, embedding_duplicates
 from adgauge.session import small_frame
 from tests.llm.corpus import bag, classes
@@ -48,6 +49,15 @@ def test_links_and_components_equal_those_of_all_pairs(spark, cell_vectors):
     assert bag(result, *RESULT) == expected
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    random, dealt = np.random.default_rng(3), []
+    vectors = np.concatenate([1 + random.normal(0, 0.03, (3000, 24)), random.normal(size=(100, 24))])
+    monkeypatch.setattr(embedding_dedup, "spread", lambda tiles, _: dealt.append(tiles.count()) or tiles)
+    result = embedding_duplicates(table(spark, [*enumerate(vectors.tolist()), (-1, [1.0])]), cell_vectors=50)
+    assert bag(result, "n_links", "kept") == {(2999, True): 1, (2999, False): 2999, (0, True): 101}
+    assert dealt[0] < 1.1 * len(vectors) * SearchPlan.calibrated(len(vectors), 0.9, 0.999, 50, seed=0).repetitions
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0], [-inf, 1.0]]
     rows = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300]), (21, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0])]
