@@ -30,6 +30,8 @@ MAX_TRAINING_ROWS = 20_000
 MAX_FEATURES = 1 << 14
 # A ratio is used only if its G statistic passes the chi-squared bound for p = 0.001.
 MIN_EVIDENCE = 10.83
+# Repeats within a text add to an n-gram's count, but only so far, or one long text could decide a ratio.
+COUNTED_USES = 5
 SMOOTHING = 5.0
 PENALTY = 1.0
 # Uses are counted per thousand characters, as if each text had this many more.
@@ -44,7 +46,7 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray | None = None
 
     def features(self, block: pa.Array) -> SparseRows:
-        """For each text: the root of each n-gram's density, times its ratio."""
+        """For each text: the logarithm of one plus each n-gram's density, times its ratio."""
         column_of = np.full(1 << BUCKET_BITS, -1, np.int16)
         column_of[self.buckets] = np.arange(len(self.buckets))
         text, buckets = _ngrams(block)
@@ -52,7 +54,7 @@ class ToxicityModel(NamedTuple):
         used = np.flatnonzero(columns >= 0)
         counts = SparseRows.counting(text[used], columns[used], len(block))
         lengths = pc.utf8_length(block).to_numpy()[owners(counts.offsets)] + BLANK_CHARACTERS
-        return counts._replace(values=np.sqrt(1000 * counts.values / lengths) * self.ratios[counts.columns])
+        return counts._replace(values=np.log1p(1000 * counts.values / lengths) * self.ratios[counts.columns])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
@@ -90,7 +92,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _log_count_ratios(counts: DataFrame) -> ToxicityModel:
-    """The ratios of the ``MAX_FEATURES`` buckets whose use differs most surely between the classes."""
+    """The ratios of the ``MAX_FEATURES`` buckets that toxic texts most surely use more than harmless ones.
+
+    Those of harmless texts are left out, because polite words around an insult do not undo it.
+    """
     toxic, harmless = ((total or 0) + 1 for total in counts.agg(F.sum("toxic"), F.sum("harmless")).first())
     scaled = {
         "toxic": F.col("toxic") * ((toxic + harmless) / toxic),
@@ -100,18 +105,19 @@ def _log_count_ratios(counts: DataFrame) -> ToxicityModel:
     evidence = 2 * sum(F.coalesce(F.col(name) * F.log(share / both), F.lit(0.0)) for name, share in scaled.items())
     ratio = F.log((scaled["toxic"] + SMOOTHING) / (scaled["harmless"] + SMOOTHING))
     rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = rated.where(F.col("evidence") > MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES)
-    table = best.toArrow()
+    telling = rated.where((F.col("evidence") > MIN_EVIDENCE) & (F.col("ratio") > 0))
+    table = telling.orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES).toArrow()
     return ToxicityModel(table["bucket"].to_numpy(), table["ratio"].to_numpy())
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many of the task's toxic and harmless texts each bucket occurs."""
+    """How often the task's toxic and harmless texts use each bucket, up to ``COUNTED_USES`` times a text."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for block in blocks(batches, NGRAM_BLOCK_BYTES):
-        present = SparseRows.counting(*_ngrams(block["text"]), len(block))
+        uses = SparseRows.counting(*_ngrams(block["text"]), len(block))
         label = block["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
-        np.add.at(counts.ravel(), label[owners(present.offsets)] << BUCKET_BITS | present.columns, 1)
+        cells = label[owners(uses.offsets)] << BUCKET_BITS | uses.columns
+        np.add.at(counts.ravel(), cells, np.minimum(uses.values, COUNTED_USES))
     used = np.flatnonzero(counts.any(axis=0))
     yield {"bucket": used, "toxic": counts[1, used], "harmless": counts[0, used]}
 

@@ -105,6 +105,15 @@ def test_unseen_forms_of_insults_are_caught_at_any_length(spark, toxicity_model)
     assert bag(scores, "doc_id", "predicted") == {(0, 0): 20, (1, 1): 20}
 
 
+def test_an_insult_is_learned_from_two_texts_that_repeat_it(spark):
+    random = Random(8)
+    texts = [f"{prose(random, 100)} {'zorgface ' * 4 * (number < 2)}" for number in range(12)]
+    labels = small_frame(spark, [(number, int(number < 2)) for number in range(12)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [prose(random, 100), f"{'Zorgface! ' * 3}{prose(random, 100)}"])
+    assert bag(score_toxicity(unseen, model), "doc_id", "predicted") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_the_end_of_a_long_text_counts(spark, toxicity_model):
     text = prose(Random(7), 60_000)
     docs = documents(spark, [text, f"{text} {' '.join(INSULTS * 400)}"])
