@@ -18,6 +18,8 @@ from adgauge.sources.files import materialize
 SECRET, IDENTIFIER, ENDPOINT, SCOPE_END = "secret", "identifier", "endpoint", "scope_end"
 REACH = 200
 REDACTED = "[REDACTED]"
+# Decoding drops one leading mark, which must not be the text's own.
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 # What stands between a name and its value, and what a host looks like.
 IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -71,18 +73,27 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, reach: int = REACH, marker: str = REDACTED) -> DataFrame:
     """All rows and columns, with one ``marker`` for each stretch of ``text`` that spans cover. Null stays null."""
-    text = F.col("document.text")
+    text, spans = F.col("document.text"), F.col("spans")
+    redacted = F.when(F.size(spans) > 0, F.array_join(_uncovered(text, spans), marker)).otherwise(text)
+    return _scan(docs, reach).select(F.col("document").withField("text", redacted).alias("clean")).select("clean.*")
 
-    def cover(done: Column, span: Column) -> Column:
-        clear = F.concat(text.substr(done["end"] + 1, span["start"] - done["end"]), F.lit(marker))
-        added = F.when(span["start"] >= done["end"], clear).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+def _uncovered(text: Column, spans: Column) -> Column:
+    """The text before, between and after the stretches that ``spans`` cover, in time linear in both.
 
-    redacted = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), cover, finish)
-    return _scan(docs, reach).select(F.col("document").withField("text", redacted).alias("clean")).select("clean.*")
+    With starts and ends sorted apart, the text from the nth end to the next start lies in no span. It is
+    cut from UTF-32, since finding a position in UTF-8 means reading the text from its beginning.
+    """
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0).alias("start")
+    ends = F.array_append(spans["start"], F.length(text)).alias("end")
+    gaps = F.filter(F.arrays_zip(starts, ends), lambda gap: gap["start"] <= gap["end"])
+
+    def cut(wide: Column, gap: Column) -> Column:
+        stretch = wide.substr(4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
+        return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), stretch), "UTF-32")
+
+    # As a lambda's argument the text is encoded once, and not once per gap.
+    return F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))[0]
 
 
 def _scan(docs: DataFrame, reach: int) -> DataFrame:

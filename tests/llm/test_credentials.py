@@ -89,3 +89,12 @@ def test_empty_table(spark):
 
 def test_no_python_runs(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(redact_secrets(documents(spark, [HEX, "clean"]))))
+
+
+def test_redaction_keeps_every_other_character_of_a_text_with_many_findings(spark):
+    # The checksums are made up. Each is followed by a byte order mark and a character beyond 16 bits.
+    line = "\ufeff😀 é {}"
+    listing = "".join(line.format(f"{number:040x}") for number in range(20_000))
+    docs = documents(spark, [listing, "f" * 24, f"token={'0' * 30}Z and {'1' * 30}\ufeff"])
+    expected = [line.format("#") * 20_000, "#", "# and #\ufeff"]
+    assert [row.text for row in redact_secrets(docs, marker="#").orderBy("doc_id").collect()] == expected
