@@ -19,16 +19,20 @@ from pyspark.sql import functions as F
 
 from adgauge.llm.documents import Columns, elect, keep_marked, map_batches, text_hash, texts
 from adgauge.llm.text import GOLDEN, binaries, blocks, is_space, lists, offsets_of, row_sums, utf8, windows
-from adgauge.sources.files import materialize, workspace
+from adgauge.operators.skew import broadcast_if_small
+from adgauge.sources.files import Store, materialize, workspace
 
 CHUNK_BYTES = 2048
-# Equal chunks within this much text are merged before the shuffle, so that no chunk becomes a hot key.
+# Equal chunks within this much text are merged before the shuffle, and those still too many are split up.
 MERGED_BYTES = 4 << 20
+COPIES_PER_TASK = 10_000
 CHUNKED = """doc_id bigint, text_hash bigint, text_sha256 string,
     slots array<bigint>, new_chunks array<struct<slot: bigint, content: binary>>"""
 
 
-def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, copies_per_task: int = COPIES_PER_TASK
+) -> DataFrame:
     """Group the documents whose texts are equal once each run of white space is one space.
 
     Returns a row per input row: ``doc_id``, ``keep_id`` (the group's least id), ``group_size``,
@@ -41,7 +45,7 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
     with workspace(docs.sparkSession) as store:
         chunked = map_batches(texts(docs, text_hash()), partial(_chunk, chunk_bytes=chunk_bytes), CHUNKED)
         chunked = store(chunked.withColumn("row", F.monotonically_increasing_id()), "chunked")
-        recipes = store(_recipes(chunked, _identifiers(chunked)), "recipes")
+        recipes = store(_recipes(chunked, _identifiers(chunked, copies_per_task, store)), "recipes")
         groups = elect(recipes, "recipe").select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash")
         return materialize(groups, "exact_duplicates")
 
@@ -68,10 +72,24 @@ def chunk_edges(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int) -> np.nd
     return np.array(edges)
 
 
-def _identifiers(chunked: DataFrame) -> DataFrame:
-    """For each slot, the first slot that holds the same bytes."""
-    same_bytes = Window.partitionBy(F.xxhash64("content"), "content")
-    return chunked.select(F.inline("new_chunks")).select("slot", F.min("slot").over(same_bytes).alias("identifier"))
+def _identifiers(chunked: DataFrame, copies_per_task: int, store: Store) -> DataFrame:
+    """For each slot, the first slot that holds the same bytes.
+
+    The copies of a crowded chunk are compared in parts, and then one of each part with the others.
+    """
+    chunks = chunked.select(F.inline("new_chunks")).withColumn("hash", F.xxhash64("content"))
+    sizes = chunks.groupBy("hash").agg(F.ceil(F.count("*") / copies_per_task).alias("parts"))
+    crowded = broadcast_if_small(store(sizes.where("parts > 1"), "crowded"))
+    compared = (
+        chunks.join(crowded, "hash", "left")
+        .withColumn("part", F.pmod(F.xxhash64("slot"), "parts"))
+        .withColumn("first", F.min("slot").over(Window.partitionBy("hash", "part", "content")))
+        .selectExpr("slot", "first", "CASE WHEN parts > 1 AND slot = first THEN content END AS content")
+    )
+    compared = store(compared, "compared")
+    first_of_all = F.min("first").over(Window.partitionBy("content")).alias("identifier")
+    across_parts = compared.where(F.isnotnull("content")).select("first", first_of_all)
+    return compared.join(across_parts, "first", "left").selectExpr("slot", "coalesce(identifier, first) AS identifier")
 
 
 def _recipes(chunked: DataFrame, identifiers: DataFrame) -> DataFrame:

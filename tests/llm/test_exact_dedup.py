@@ -73,3 +73,9 @@ def test_query_matches_its_definition(spark, data_dir):
         connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
         expected = pa.table(connection.sql(sql_definition("exact_duplicate_groups")))
     assert_same_rows(exact_duplicate_groups(spark, data_dir), expected)
+
+
+def test_copies_that_are_compared_in_parts_still_form_one_group(spark):
+    texts = [f"Copied text {number % 2}." if number < 80 else f"Text {number} alone." for number in range(100)]
+    result = exact_duplicates(documents(spark, texts).repartition(8, "doc_id"), copies_per_task=2)
+    assert bag(result, "keep_id", "group_size") == {(0, 40): 40, (1, 40): 40} | {(n, 1): 1 for n in range(80, 100)}
