@@ -13,6 +13,7 @@ from adgauge.llm.documents import Columns
 from adgauge.llm.text import lists, ragged, row_sums
 
 FEATURES = "columns array<int>, values array<float>"
+BATCH_ROWS = 256
 MAX_STEPS = 200
 REMEMBERED_STEPS = 10
 TOLERANCE = 1e-7
@@ -31,6 +32,12 @@ class SparseRows(NamedTuple):
         cells, counts = np.unique(rows.astype(np.int64) << 32 | columns.astype(np.int64), return_counts=True)
         return cls(cells.astype(np.int32), counts, np.searchsorted(cells, np.arange(n_rows + 1) << 32))
 
+    @classmethod
+    def from_arrow(cls, batch: pa.RecordBatch) -> "SparseRows":
+        """The rows of a batch that has ``FEATURES``."""
+        (columns, offsets), (values, _) = ragged(batch["columns"]), ragged(batch["values"])
+        return cls(columns, values, offsets)
+
     def to_arrow(self) -> Columns:
         """The columns that ``FEATURES`` declares."""
         values = self.values.astype(np.float32)
@@ -61,15 +68,18 @@ def fit_logistic(examples: pa.Table, width: int, penalty: float, default: float)
     """Weights for ``examples``, which have ``FEATURES`` and a ``target`` between 0 and 1.
 
     One more example without features has the target ``default``, which decides if there are no others.
+    Every step reads all examples, a batch at a time, so that no array as large as their features is made.
     """
-    (columns, offsets), (values, _) = ragged(examples["columns"]), ragged(examples["values"])
-    rows = SparseRows(columns, values, np.append(offsets, offsets[-1]))
-    targets, sizes = np.append(examples["target"].to_numpy(), default), np.diff(rows.offsets)
+    batches = [SparseRows.from_arrow(batch) for batch in examples.to_batches(BATCH_ROWS)]
+    ends = np.cumsum([len(rows.offsets) - 1 for rows in batches], dtype=int)
+    targets = np.append(examples["target"].to_numpy(), default)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = margins(rows, weights)
+        logits = np.concatenate([*(margins(rows, weights) for rows in batches), weights[-1:]])
         errors = sigmoid(logits) - targets
-        gradient = np.append(np.bincount(columns, np.repeat(errors, sizes) * values, width), errors.sum())
+        gradient = np.append(np.zeros(width), errors.sum())
+        for rows, row_errors in zip(batches, np.split(errors, ends)):
+            np.add.at(gradient, rows.columns, np.repeat(row_errors, np.diff(rows.offsets)) * rows.values)
         loss = np.sum(np.logaddexp(0, logits) - targets * logits) + penalty / 2 * weights @ weights
         return loss, gradient + penalty * weights
 

@@ -27,7 +27,6 @@ NGRAM_BLOCK_BYTES = 1 << 18
 ROLL, SCATTER = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 MAX_TRAINING_ROWS = 20_000
-MAX_FEATURES = 1 << 14
 # A ratio is used only if its G statistic passes the chi-squared bound for p = 0.001.
 MIN_EVIDENCE = 10.83
 # Repeats within a text add to an n-gram's count, but only so far, or one long text could decide a ratio.
@@ -47,7 +46,7 @@ class ToxicityModel(NamedTuple):
 
     def features(self, block: pa.Array) -> SparseRows:
         """For each text: the logarithm of one plus each n-gram's density, times its ratio."""
-        column_of = np.full(1 << BUCKET_BITS, -1, np.int16)
+        column_of = np.full(1 << BUCKET_BITS, -1, np.int32)
         column_of[self.buckets] = np.arange(len(self.buckets))
         text, buckets = _ngrams(block)
         columns = column_of[buckets]
@@ -92,7 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _log_count_ratios(counts: DataFrame) -> ToxicityModel:
-    """The ratios of the ``MAX_FEATURES`` buckets that toxic texts most surely use more than harmless ones.
+    """The ratios of all buckets that toxic texts surely use more than harmless ones, in the order of the buckets.
 
     Those of harmless texts are left out, because polite words around an insult do not undo it.
     """
@@ -106,7 +105,7 @@ def _log_count_ratios(counts: DataFrame) -> ToxicityModel:
     ratio = F.log((scaled["toxic"] + SMOOTHING) / (scaled["harmless"] + SMOOTHING))
     rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
     telling = rated.where((F.col("evidence") > MIN_EVIDENCE) & (F.col("ratio") > 0))
-    table = telling.orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES).toArrow()
+    table = telling.select("bucket", "ratio").toArrow().sort_by("bucket")
     return ToxicityModel(table["bucket"].to_numpy(), table["ratio"].to_numpy())
 
 

@@ -1,6 +1,8 @@
 """The quality and toxicity classifiers, judged on texts they were not trained on."""
 
+import tracemalloc
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,18 @@ def test_logistic_regression_recovers_the_weights_behind_soft_labels():
     assert fit_logistic(examples, 3, 1e-6, default=sigmoid(weights[3])) == pytest.approx(weights, abs=0.01)
 
 
+def test_fitting_takes_less_memory_than_the_features_themselves():
+    values = np.random.default_rng(2).normal(size=(8000, 100))
+    rows = SparseRows(np.tile(np.arange(100, dtype=np.int32), 8000), values.ravel(), np.arange(0, values.size + 1, 100))
+    examples = pa.table({**rows.to_arrow(), "target": sigmoid(values[:, 0])})
+    tracemalloc.start()
+    weights = fit_logistic(examples, 100, 1e-6, default=0.5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < examples.nbytes
+    assert weights == pytest.approx([1] + [0] * 100, abs=0.01)
+
+
 def test_a_sample_keeps_its_bound_and_ignores_partitioning(spark):
     texts = [f"text {number}" for number in range(200)]
     first, second = (bag(bounded_sample(documents(spark, texts, parts), 50), "doc_id") for parts in (1, 4))
@@ -114,6 +128,20 @@ def test_an_insult_is_learned_from_two_texts_that_repeat_it(spark):
     assert bag(score_toxicity(unseen, model), "doc_id", "predicted") == {(0, 0): 1, (1, 1): 1}
 
 
+def test_copies_of_one_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    random = Random(9)
+    texts = [(insulting if number % 5 == 0 else prose)(random, random.randint(30, 300)) for number in range(500)]
+    # The long text is made up of random letters, so that nearly all its n-grams are its own.
+    rant = " ".join("".join(random.choices(ascii_lowercase, k=6)) for _ in range(2000))
+    texts += [f"{rant} {INSULTS[0]}"] * 200
+    labels = small_frame(spark, [(number, int(number % 5 == 0 or number >= 500)) for number in range(700)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = [(1, prose(random, 100) + f" {insult}" * 3) for insult in INSULTS for _ in range(10)]
+    unseen += [(0, prose(random, 100)) for _ in range(30)]
+    assert bag(score_toxicity(documents(spark, unseen), model), "doc_id", "predicted") == {(0, 0): 30, (1, 1): 30}
+    assert model.features(pa.array([rant])).columns.max() > np.iinfo(np.int16).max
+
+
 def test_the_end_of_a_long_text_counts(spark, toxicity_model):
     text = prose(Random(7), 60_000)
     docs = documents(spark, [text, f"{text} {' '.join(INSULTS * 400)}"])
