@@ -2,7 +2,7 @@
 
 Some patterns are a finding by themselves. Others, such as a user name, a host or a random-looking
 string, are too common for that. These weak candidates are reported only where the parts of a
-credential meet: a secret close to an identifier or an endpoint, within one paragraph or section.
+credential meet: a secret and an identifier or an endpoint, anywhere within one paragraph or section.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from adgauge.sources.files import materialize
 
 SECRET, IDENTIFIER, ENDPOINT, SCOPE_END = "secret", "identifier", "endpoint", "scope_end"
-REACH = 200
 REDACTED = "[REDACTED]"
 # Decoding drops one leading mark, which must not be the text's own.
 BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
@@ -60,22 +59,22 @@ CLUE = "[:=]|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20}"
 CERTAIN_KINDS = tuple(rule.kind for rule in RULES if rule.certain)
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """For every row: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``), by start and then as in ``RULES``.
 
     Positions count code points from 0, and the end is exclusive. Spans of different kinds may overlap
-    or tie. Parts are linked when at most ``reach`` characters lie between them. A null or empty text
+    or tie. Parts of one paragraph or section are linked however far apart they lie. A null or empty text
     has no spans, and a long one is scanned whole. Repeated rows and null ids each get their own result,
     an empty table gives none, and other columns are ignored.
     """
-    return _scan(docs.select(F.col("doc_id").cast("bigint"), "text"), reach).select("document.doc_id", "spans")
+    return _scan(docs.select(F.col("doc_id").cast("bigint"), "text")).select("document.doc_id", "spans")
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, marker: str = REDACTED) -> DataFrame:
+def redact_secrets(docs: DataFrame, marker: str = REDACTED) -> DataFrame:
     """All rows and columns, with one ``marker`` for each stretch of ``text`` that spans cover. Null stays null."""
     text, spans = F.col("document.text"), F.col("spans")
     redacted = F.when(F.size(spans) > 0, F.array_join(_uncovered(text, spans), marker)).otherwise(text)
-    return _scan(docs, reach).select(F.col("document").withField("text", redacted).alias("clean")).select("clean.*")
+    return _scan(docs).select(F.col("document").withField("text", redacted).alias("clean")).select("clean.*")
 
 
 def _uncovered(text: Column, spans: Column) -> Column:
@@ -96,7 +95,7 @@ def _uncovered(text: Column, spans: Column) -> Column:
     return F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))[0]
 
 
-def _scan(docs: DataFrame, reach: int) -> DataFrame:
+def _scan(docs: DataFrame) -> DataFrame:
     """Each row as a ``document`` with its ``spans``. Only texts that may hold a finding are stored or shuffled."""
     rows = docs.select(F.struct("*").alias("document"))
     text = F.coalesce("document.text", F.lit(""))
@@ -105,7 +104,7 @@ def _scan(docs: DataFrame, reach: int) -> DataFrame:
     suspects = materialize(rows.where(is_suspect).withColumn("row", F.monotonically_increasing_id()), "suspects")
     parts = materialize(_parts(suspects, text), "parts")
 
-    reported = parts.where("certain").unionByName(_linked(parts, reach))
+    reported = parts.where("certain").unionByName(_linked(parts))
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "kind", "end")))
     spans = F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     found = suspects.join(reported.groupBy("row").agg(spans.alias("spans")), "row", "left").drop("row")
@@ -143,27 +142,18 @@ def _parts(suspects: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a complement within ``reach`` and that no certain span already contains.
+def _linked(parts: DataFrame) -> DataFrame:
+    """The weak parts that have a complement before or after them in their scope, and that no certain span contains.
 
-    The interval join is an equi-join on bins of positions, so a part meets only its few neighbours.
+    The first end and the last start among the complements decide this, so no pairs of parts are formed.
     """
-    width = max(reach, 1)
+    scope = Window.partitionBy("row", "scope")
+    start, end, is_secret = F.col("start"), F.col("end"), F.col("role") == SECRET
 
-    def in_bins(rows: DataFrame, margin: int) -> DataFrame:
-        first, last = F.floor((F.col("start") - margin) / width), F.floor((F.col("end") + margin) / width)
-        return rows.withColumn("bin", F.explode(F.sequence(first, last)))
+    def apart_from(complement: Column) -> Column:
+        first_end, last_start = F.min(F.when(complement, end)), F.max(F.when(complement, start))
+        return (first_end.over(scope) <= start) | (last_start.over(scope) >= end)
 
-    other = F.struct("role", "certain", "start", "end").alias("other")
-    others = in_bins(parts, 0).select("row", "scope", "bin", other)
-    gap = F.expr("greatest(other.start - end, start - other.end)")
-    completes = ((F.col("role") == SECRET) != (F.col("other.role") == SECRET)) & gap.between(0, reach)
-    contains = F.expr("other.certain AND other.start <= start AND other.end >= end")
-    return (
-        in_bins(parts.where("NOT certain"), reach)
-        .join(others, ["row", "scope", "bin"])
-        .groupBy(*parts.columns)
-        .agg((F.bool_or(completes) & ~F.bool_or(contains)).alias("linked"))
-        .where("linked")
-        .drop("linked")
-    )
+    completed = F.when(is_secret, apart_from(~is_secret)).otherwise(apart_from(is_secret))
+    covered_to = F.max(F.when(F.col("certain"), end).otherwise(0)).over(scope.orderBy("start"))
+    return parts.withColumn("linked", completed & (covered_to < end)).where("linked").drop("linked")

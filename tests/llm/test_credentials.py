@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from random import Random
 
-from adgauge.llm.credentials import CERTAIN_KINDS, REACH, find_secrets, redact_secrets
+from adgauge.llm.credentials import CERTAIN_KINDS, find_secrets, redact_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents
 from tests.plans import physical_plan
 
@@ -52,15 +52,26 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
         "login: ada\npwd: hunter2": [("user", "login: ada"), ("password", "pwd: hunter2")],
         "host=db.test password=longenough": [("host", "host=db.test"), ("assign", "password=longenough")],
         "pg://ada:s3cr@db.test/x": [("url_user", "ada"), ("url_password", "s3cr"), ("url_host", "db.test")],
-        f"{ACCESS_ID}{' ' * REACH}{KEY}": [access, key],
-        f"{KEY}{' ' * REACH}{ACCESS_ID}": [key, access],
-        f"{ACCESS_ID}{' ' * (REACH + 1)}{KEY}": [access],
+        f"{ACCESS_ID}{' ' * 200}{KEY}": [access, key],
+        f"{KEY}{' ' * 200}{ACCESS_ID}": [key, access],
+        f"{ACCESS_ID}{' ' * 201}{KEY}": [access, key],
         f"{ACCESS_ID}\n \n{KEY}": [access],
         f"[one]\n{ACCESS_ID}\n[two]\n{KEY}": [access],
     }
     assert dict(zip(cases, findings(spark, list(cases)))) == cases
 
 
+def test_parts_are_linked_at_any_distance_but_only_within_their_scope(spark):
+    # The configuration and its credentials are made up.
+    settings = "retries = 3\n" * 1000
+    access, secret = f"AWS_ACCESS_KEY_ID: {ACCESS_ID}\n", f"AWS_SECRET_ACCESS_KEY={KEY}\n"
+    texts = [access + settings + secret, secret + settings + access, f"{access}{settings}[other]\n{secret}"]
+    assert [("key", KEY) in found for found in findings(spark, texts)] == [True, True, False]
+    redacted = redact_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [KEY in row.text for row in redacted] == [False, False, True]
+    assert all(settings in row.text and ACCESS_ID not in row.text for row in redacted)
+
+
 def test_overlapping_spans_are_redacted_as_one(spark):
     texts = [f'é token = "{HEX}" and {ACCESS_ID}.', f"{HEX}", "nothing here", "user=ada password=abcdef!rest end"]
     redacted = redact_secrets(documents(spark, texts), marker="#").orderBy("doc_id")
