@@ -1,5 +1,7 @@
 """How far a recommendation depends on the luck of a few days."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from adgauge.keys import DAY, SELLER, SKU_KEY
 from adgauge.operators.timeseries import current_value, recent_days
 from adgauge.plans.recommend import baselines, best_scenarios
 from adgauge.plans.scenarios import ECONOMIC_INPUTS, FORMULA_FEATURES, PRESSURE
+from adgauge.sources.files import materialize
 
 REACH = max(feature.furthest for feature in FORMULA_FEATURES)
 DRAWN = list(dict.fromkeys([*(feature.source for feature in FORMULA_FEATURES), *ECONOMIC_INPUTS]))
+REPLICATES_PER_TASK = 100_000
 
 
 def bootstrap_intervals(daily: DataFrame, replicates: int = 100, level: float = 0.9, seed: int = 0) -> DataFrame:
@@ -38,17 +42,25 @@ def bootstrap_intervals(daily: DataFrame, replicates: int = 100, level: float =
 
 
 def resampled_baselines(daily: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """One baseline per SKU and ``replicate``. Replicate 0 is the history as it happened."""
-    histories = (
+    """One baseline per SKU and ``replicate``. Replicate 0 is the history as it happened.
+
+    A task holds all replicates of its SKUs in memory, which Spark cannot tell from the size of their
+    histories. So these are stored and counted, and dealt out by the replicates that they turn into.
+    """
+    histories = materialize(
         recent_days(daily, SKU_KEY, DAY, REACH)
         .groupBy(*SKU_KEY)
         .agg(F.max(DAY).alias(DAY), F.sort_array(F.collect_list(F.struct("_age", *DRAWN))).alias("days"))
-        .withColumn("history_days", F.size("days"))
+        .withColumn("history_days", F.size("days")),
+        "histories",
     )
+    needed = ceil(histories.count() * (replicates + 1) / REPLICATES_PER_TASK)
+    tasks = max(needed, daily.sparkSession.sparkContext.defaultParallelism)
     draw = F.pmod(F.xxhash64(F.lit(seed), *SKU_KEY, "replicate", "slot"), "history_days").cast("int")
     drawn_day = F.get("days", F.when(F.col("replicate") == 0, F.col("slot")).otherwise(draw))
     features = (
-        histories.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        histories.repartition(tasks, *SKU_KEY)
+        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .select("*", F.posexplode("days._age").alias("slot", "_age"))
         .withColumns({name: drawn_day[name] for name in DRAWN})
         .groupBy(*SKU_KEY, DAY, "history_days", "replicate")
