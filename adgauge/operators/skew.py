@@ -1,6 +1,7 @@
 """Keeping work balanced: no hot key, and no small but expensive input, ends up in one task."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS_PER_PARTITION = 4
 MATCHES_PER_TASK = 1000
+# Bytes of Parquet, whose rows take some twenty times that once a task has joined and sorted them.
+LEAST_BYTES_PER_TASK, MOST_BYTES_PER_TASK = 1024 * 1024, 8 * 1024 * 1024
+# Only the session's own number of shuffle partitions can ask for more tasks than this.
+MOST_TASKS = 4000
+UNKNOWN_SIZE = 2**63 - 1
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -38,6 +44,20 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame), *columns)
 
 
+def task_count(frame: DataFrame) -> int | None:
+    """How many tasks give each a bounded share of the tables behind ``frame``; ``None`` if their size is unknown.
+
+    Adaptive execution merges partitions but adds none, so without this a task's share grows with the input.
+    """
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+    if size >= UNKNOWN_SIZE:
+        return None
+    busy = min(size // LEAST_BYTES_PER_TASK, frame.sparkSession.sparkContext.defaultParallelism)
+    needed = min(ceil(size / MOST_BYTES_PER_TASK), max(MOST_TASKS, shuffle_partitions(frame)))
+    return max(1, busy, needed)
+
+
 def with_group_summary(
     frame: DataFrame, keys: Sequence[str], summary: Mapping[str, Column], spread_by: str
 ) -> DataFrame:

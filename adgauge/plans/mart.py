@@ -10,7 +10,7 @@ from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.functions.dates import as_day
 from adgauge.functions.numeric import as_number, clamp_rate
 from adgauge.keys import DAY, SELLER, SKU_KEY, present
-from adgauge.operators.skew import fan_out_join
+from adgauge.operators.skew import fan_out_join, shuffle_partitions, task_count
 from adgauge.plans import extracts
 from adgauge.sources.tables import Sources
 
@@ -115,9 +115,17 @@ def costs_per_sku(self_cost: DataFrame) -> DataFrame:
 
 
 def daily_metrics(inputs: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """``roll_up(normalize(feature_mart(inputs)))`` without building the mart."""
-    days = extracts.join_days(inputs.sales, inputs.advertising)
-    return complete_days(days, inputs.categories, inputs.prices, inputs.self_cost, assumptions)
+    """``roll_up(normalize(feature_mart(inputs)))`` without building the mart.
+
+    Its joins by SKU share their tasks with the history, the scenarios and the choice. Large tables
+    are therefore dealt out to more tasks than the one per core that Spark can be counted on to use.
+    """
+    parts = [extracts.join_days(inputs.sales, inputs.advertising), inputs.categories, inputs.prices, inputs.self_cost]
+    usual = min(inputs.sales.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(inputs.sales))
+    if (tasks := task_count(inputs.sales)) and tasks > usual:
+        # Spark would take the number of partitions from any side of a join that was left as it is.
+        parts = [part.repartition(tasks, *SKU_KEY) for part in parts]
+    return complete_days(*parts, assumptions)
 
 
 def complete_days(
