@@ -26,6 +26,8 @@ MOVES_SCHEMA = (
     "sku bigint, customer_key string, tick double, pressure int, "
     "ad_cost double, expected_profit double, cost_change double, profit_change double"
 )
+# The search holds some twenty tables of SKUs by pressures, too many to make for a whole Arrow batch.
+SKUS_PER_BLOCK = 500
 
 
 def allocate_budget(rows: DataFrame, budget_share: float = 0.5) -> DataFrame:
@@ -80,21 +82,30 @@ def _clearing_prices(moves: DataFrame, shares: Sequence[float]) -> DataFrame:
 
 def _list_moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each SKU's choice at price 0, and every later tick at which it moves to a cheaper pressure."""
-    grid = np.array(ALL_PRESSURES)
     for batch in batches:
-        outcomes = outcome_at(grid, {name: batch[[name]].to_numpy() for name in BASELINE})
-        skus = np.flatnonzero((outcomes["ad_cost"] >= 0).all(axis=1))
-        tick, held, held_cost, held_profit = np.zeros(len(skus)), -1, 0.0, 0.0
-        while len(skus):
-            costs, profits = outcomes["ad_cost"][skus], outcomes["expected_profit"][skus]
-            pick = np.argmax(profits - (tick / TICKS_PER_UNIT)[:, None] * costs, axis=1)
-            cost, profit = costs[np.arange(len(skus)), pick], profits[np.arange(len(skus)), pick]
-            choice = {"tick": tick, "pressure": grid[pick], "ad_cost": cost, "expected_profit": profit}
-            changes = {"cost_change": cost - held_cost, "profit_change": profit - held_profit}
-            yield batch[SKU_KEY].take(skus).assign(**choice, **changes)[pick != held]
-            tick = _next_tick(tick, cost[:, None] - costs, profit[:, None] - profits)
-            going = np.isfinite(tick)
-            skus, tick, held, held_cost, held_profit = (part[going] for part in (skus, tick, pick, cost, profit))
+        for start in range(0, len(batch), SKUS_PER_BLOCK):
+            block = batch.iloc[start : start + SKUS_PER_BLOCK]
+            if steps := list(_raise_price(block)):
+                moves = {name: np.concatenate([step[name] for step in steps]) for name in steps[0]}
+                yield block[SKU_KEY].take(moves.pop("row")).assign(**moves)
+
+
+def _raise_price(block: pd.DataFrame) -> Iterator[dict[str, np.ndarray]]:
+    """Take every SKU from one tick worth testing to its next, and give the moves of each step by ``row``."""
+    grid = np.array(ALL_PRESSURES)
+    outcomes = outcome_at(grid, {name: block[[name]].to_numpy() for name in BASELINE})
+    skus = np.flatnonzero((outcomes["ad_cost"] >= 0).all(axis=1))
+    tick, held, held_cost, held_profit = np.zeros(len(skus)), -1, 0.0, 0.0
+    while len(skus):
+        costs, profits = outcomes["ad_cost"][skus], outcomes["expected_profit"][skus]
+        pick = np.argmax(profits - (tick / TICKS_PER_UNIT)[:, None] * costs, axis=1)
+        cost, profit = costs[np.arange(len(skus)), pick], profits[np.arange(len(skus)), pick]
+        choice = {"row": skus, "tick": tick, "pressure": grid[pick], "ad_cost": cost, "expected_profit": profit}
+        changes = {"cost_change": cost - held_cost, "profit_change": profit - held_profit}
+        yield {name: values[pick != held] for name, values in (choice | changes).items()}
+        tick = _next_tick(tick, cost[:, None] - costs, profit[:, None] - profits)
+        going = np.isfinite(tick)
+        skus, tick, held, held_cost, held_profit = (part[going] for part in (skus, tick, pick, cost, profit))
 
 
 def _next_tick(tick: np.ndarray, savings: np.ndarray, losses: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The searches against brute force, on baselines that hit every kink of the formulas."""
 
+import tracemalloc
 from itertools import count, product
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from adgauge import Sources, recommend
 from adgauge.definitions import sql_definition
 from adgauge.planning import queries
-from adgauge.planning.budget import allocate_budget, budget_frontier
+from adgauge.planning.budget import _list_moves, allocate_budget, budget_frontier
 from adgauge.planning.continuous import continuous_optimum
 from adgauge.planning.horizon import plan_pressures
 from adgauge.planning.uncertainty import bootstrap_intervals
@@ -93,6 +94,19 @@ def test_the_frontier_totals_the_allocation_at_each_budget(spark, baselines):
         assert_same_rows(frontier.where(F.col("budget_share") == share).drop("budget_share"), totals)
 
 
+def test_a_larger_batch_takes_the_budget_search_no_more_memory(baselines):
+    def moves_and_peak(copies):
+        batch = pd.concat([baselines] * copies)
+        tracemalloc.start()
+        try:
+            return sum(map(len, _list_moves(iter([batch])))), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (few, small), (many, large) = moves_and_peak(1), moves_and_peak(10)
+    assert many == 10 * few > 0 and large < 2 * small
+
+
 def test_no_point_of_a_fine_grid_beats_the_continuous_optimum(spark, baselines):
     found = continuous_optimum(spark.createDataFrame(baselines)).toPandas().merge(baselines)
     assert len(found) == len(baselines) and (found.best_profit > found.grid_profit).sum() > 50
