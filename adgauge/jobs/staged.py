@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, datetime
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from adgauge.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from adgauge.jobs.store import RecommendationStore
-from adgauge.keys import SKU_DAY_KEY
-from adgauge.plans import forecasting, history, mart, scenarios
+from adgauge.keys import SKU_DAY_KEY, SKU_KEY, present
+from adgauge.plans import extracts, forecasting, history, mart, scenarios
 from adgauge.plans.recommend import select_best_pressure
-from adgauge.session import concurrently, small_frame
+from adgauge.session import concurrently, setting, small_frame
 from adgauge.sources import files
 from adgauge.sources.csv_files import read_csv, write_csv
 from adgauge.sources.snapshots import run_folder, stored_name
@@ -44,6 +45,14 @@ SCENARIO_COLUMNS = [
     scenarios.PRESSURE,
     *scenarios.FORECASTS,
 ]
+# The stages that the next one would have to shuffle whole, were they not saved by SKU.
+BUCKETED_STAGES = (*EXTRACT_STAGES, "feature_mart", "daily_metrics")
+LEAST_LOADS_PER_BUCKET, MOST_LOADS_PER_BUCKET = 10_000, 250_000
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "9",
+    "parquet.page.row.count.limit": "200000",
+}
 
 
 class StageReport(NamedTuple):
@@ -79,19 +88,45 @@ class RunFolder:
         if changed := [name for name, value in json.loads(text).items() if earlier.get(name) != value]:
             raise ValueError(f"{self.path} was started with other settings for {changed}; use a new run id")
 
-    def stage(self, name: str, build: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
-        """The saved output of stage ``name``, built unless one that was finished earlier may be reused."""
+    def bucket_count(self, sales_funnel: DataFrame) -> int:
+        """Into how many buckets the run's SKUs are dealt. The first attempt decides, by the number of funnel loads."""
+        note = f"{self.path}/_bucket_count"
+        if earlier := files.read_text(self.spark, note):
+            return int(earlier)
+        loads = sales_funnel.count()
+        busy = min(loads // LEAST_LOADS_PER_BUCKET, self.spark.sparkContext.defaultParallelism)
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        count = min(max(1, busy, ceil(loads / MOST_LOADS_PER_BUCKET)), allowed)
+        files.write_text(self.spark, note, str(count))
+        return count
+
+    def stage(
+        self, name: str, build: Callable[[], DataFrame], reuse: bool = True, buckets: int | None = None
+    ) -> DataFrame:
+        """The saved output of stage ``name``, built unless one that was finished earlier may be reused.
+
+        Rows that are built in ``buckets`` partitions by SKU are read back from Parquet in the same ones.
+        """
         path = f"{self.path}/{name}.csv" if self.csv else f"{self.path}/{name}"
         if reuse and files.is_complete(self.spark, path):
             logger.info("stage %s: finished by an earlier attempt", name)
-            return read_csv(self.spark, path, build().schema) if self.csv else self.spark.read.parquet(path)
-        written, write = Observation(), write_csv if self.csv else files.write_parquet
+            if self.csv:
+                return read_csv(self.spark, path, build().schema)
+            return files.read_bucketed(self.spark, path, SKU_KEY)
+        written = Observation()
         with _running(name) as seconds:
-            saved = write(build().observe(written, F.count("*").alias("rows")), path)
+            saved = self._write(build().observe(written, F.count("*").alias("rows")), path, buckets)
         files.mark_complete(self.spark, path)
         self.reports[name] = _report(name, written.get["rows"], seconds())
         return saved
 
+    def _write(self, rows: DataFrame, path: str, buckets: int | None) -> DataFrame:
+        if self.csv:
+            return write_csv(rows, path)
+        if buckets:
+            return files.write_bucketed(rows, path, buckets, SKU_KEY, present(rows, SKU_DAY_KEY), **PARQUET_OPTIONS)
+        return files.write_parquet(rows, path, **PARQUET_OPTIONS)
+
 
 def run_stages(
     run: RunFolder,
@@ -104,28 +139,45 @@ def run_stages(
 ) -> DataFrame:
     """Do what ``recommend`` does, stage by stage up to ``until``, and return that stage's output.
 
-    Calling it again for the same run carries on after the last finished stage.
+    Calling it again for the same run carries on after the last finished stage. The loads are
+    shuffled once, by SKU, and the stages up to the history keep those partitions.
     """
     wanted = STAGES[: STAGES.index(until) + 1]
     pressures, models = list(pressures), forecasting.checked_models(models)
     run.reports.clear()
     run.claim({"seller": seller, "pressures": pressures, "models": sorted(models), **asdict(assumptions)})
 
-    planned = dict(zip(EXTRACT_STAGES, mart.Extracts.of(sources.for_seller(seller), assumptions), strict=True))
+    own = sources.for_seller(seller)
+    tasks = run.bucket_count(own.sales_funnel)
+    funnel, ads = extracts.sales_by_sku(own.sales_funnel, tasks), extracts.ads_by_sku(own.ad_stats, tasks)
+    inputs = mart.Extracts.of(own._replace(sales_funnel=funnel, ad_stats=ads), assumptions)
+
+    def by_sku(rows: DataFrame) -> DataFrame:
+        # Spark leaves this shuffle out where the rows already lie that way.
+        return rows.repartition(tasks, *SKU_KEY)
+
+    def daily_metrics() -> DataFrame:
+        days = mart.roll_up(mart.normalize(outputs[-1]))
+        return days if run.csv else by_sku(days)
+
+    planned = dict(zip(EXTRACT_STAGES, map(by_sku, inputs), strict=True))
     independent = wanted[: len(EXTRACT_STAGES)]
-    outputs = concurrently(run.spark, lambda name: run.stage(name, lambda: planned[name]), independent)
+    outputs = concurrently(run.spark, lambda name: run.stage(name, lambda: planned[name], buckets=tasks), independent)
 
     steps = {
-        "feature_mart": lambda: mart.feature_mart(mart.Extracts(*outputs), assumptions),
-        "daily_metrics": lambda: mart.roll_up(mart.normalize(outputs[-1])),
-        "history_features": lambda: history.history_features(outputs[-1]),
+        "feature_mart": lambda: mart.feature_mart(mart.Extracts(*map(by_sku, outputs)), assumptions),
+        "daily_metrics": daily_metrics,
+        "history_features": lambda: history.history_features(by_sku(outputs[-1])),
         "predict_metrics": lambda: forecasting.predict_metrics(outputs[-1], pressures, models)[SCENARIO_COLUMNS],
         "scenario_profits": lambda: scenarios.scenario_profits(outputs[-1]),
         "optimal_pressure": lambda: select_best_pressure(outputs[-1]),
     }
-    for name in wanted[len(EXTRACT_STAGES) :]:
-        # Once a stage has been built anew, whatever was saved after it is out of date.
-        outputs.append(run.stage(name, steps[name], reuse=not run.reports))
+    # By default Spark would shuffle partitions by SKU again to join them by SKU and day.
+    with setting(run.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        for name in wanted[len(EXTRACT_STAGES) :]:
+            buckets = tasks if name in BUCKETED_STAGES else None
+            # Once a stage has been built anew, whatever was saved after it is out of date.
+            outputs.append(run.stage(name, steps[name], reuse=not run.reports, buckets=buckets))
     return outputs[-1]
 
 

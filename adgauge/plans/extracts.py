@@ -4,6 +4,8 @@ Loaders resend and correct rows, so every source is reduced by a rule of its own
 dropped before ranking, and each order ends in tie-breakers, so row order never matters.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from adgauge.operators.skew import is_small
 
 CATEGORY_PATH = ["category_1_name", "category_2_name", "type_name"]
 SALE_ORDER = ["position_category", "id"]
+# A SKU with more loads than this is flooded.
+LOADS_PER_SKU = 100_000
 
 # A funnel row under the names used downstream. "pdp" is the product detail page.
 SALES_COLUMNS = (
@@ -67,6 +71,16 @@ def newest_ad_loads(ad_stats: DataFrame) -> DataFrame:
     return first_per_key(usable_ads(ad_stats), SKU_DAY_KEY, [F.desc("date_load"), "expences", "revenue"])
 
 
+def sales_by_sku(sales_funnel: DataFrame, tasks: int) -> DataFrame:
+    """Funnel loads with the same ``selling_days``, in ``tasks`` partitions by SKU that the ranking then keeps."""
+    return _loads_by_sku(sales_funnel, "sku", selling_days, tasks)
+
+
+def ads_by_sku(ad_stats: DataFrame, tasks: int) -> DataFrame:
+    """Ad loads with the same ``newest_ad_loads``, in ``tasks`` partitions by SKU that the ranking then keeps."""
+    return _loads_by_sku(ad_stats, "models_sku", newest_ad_loads, tasks)
+
+
 def ad_days(ad_stats: DataFrame) -> DataFrame:
     """``newest_ad_loads`` with their ``pressure``."""
     pressure = funnel.pressure_percent(F.col("expences"), F.col("revenue"))
@@ -162,6 +176,15 @@ def describe_sales(days: DataFrame, sellers: DataFrame, assumptions: Assumptions
     return labelled.withColumns(derived).selectExpr(*SALES_COLUMNS, *derived, *keep)
 
 
+def _loads_by_sku(loads: DataFrame, sku: str, one_per_day: Callable[[DataFrame], DataFrame], tasks: int) -> DataFrame:
+    """A flooded SKU would swamp its task, so its loads are first cut down to the one that counts on each day."""
+    keys = [sku, SELLER]
+    counts = loads.where(F.isnotnull(sku) & F.isnotnull(SELLER)).groupBy(*keys).count()
+    flooded = F.broadcast(counts.where(F.col("count") > LOADS_PER_SKU).select(*keys))
+    kept = one_per_day(loads.join(flooded, keys, "left_semi")).withColumnsRenamed({"sku": sku, DAY: "date_period"})
+    return loads.join(flooded, keys, "left_anti").unionByName(kept).repartition(tasks, *keys)
+
+
 def _register(table: DataFrame, key: str) -> DataFrame:
     """A lookup table, broadcast if it is small, as the category tree and the seller register should be."""
     lookup = unique_by(table, [key])

@@ -3,19 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from adgauge.session import setting
+from adgauge.session import setting, small_frame
 
 Store = Callable[[DataFrame, str], DataFrame]
 
 # Spark adds this file to a folder once every task of the write has committed.
 SUCCESS_MARKER = "_SUCCESS"
+# Holds the number of buckets of the table beside it.
+BUCKETS_NOTE = "_buckets"
 # Everything that a finished or interrupted Spark write leaves in its folder.
-SPARK_OUTPUT = r"part-\d+.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*"
+SPARK_OUTPUT = r"part-\d+.*|\w+=.*|_SUCCESS|_buckets|_temporary|\.spark-staging-.*"
 
 
 def locate(spark: SparkSession, path: str):
@@ -105,12 +107,49 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     return frame.write.mode("overwrite")
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``frame`` and return it as stored."""
-    replacing(frame, path).parquet(path)
+    replacing(frame, path).options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_bucketed(
+    frame: DataFrame, path: str, count: int, keys: Sequence[str], order: Sequence[str], **options: str
+) -> DataFrame:
+    """``write_parquet`` in ``count`` sorted buckets, which later work by ``keys`` reads without a shuffle.
+
+    ``frame`` should be partitioned in the same way. If it is not, as when a crowded key was spread
+    over tasks, a bucket has several files, and the table is read as a plain one so that they stay apart.
+    """
+    spark = frame.sparkSession
+    with _table_name(spark) as name:
+        writer = replacing(frame, path).bucketBy(count, *keys).sortBy(*order)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.saveAsTable(name, "parquet", path=_qualified(spark, path), **options)
+    buckets = [found[1] for file in list_names(spark, path) if (found := re.match(r"part-.*_(\d+)\.", file))]
+    if not buckets:
+        # Only a plain write leaves a file with the schema when there are no rows.
+        write_parquet(small_frame(spark, [], frame.schema), path, **options)
+    elif len(buckets) == len(set(buckets)):
+        write_text(spark, f"{path}/{BUCKETS_NOTE}", str(count))
+    mark_complete(spark, path)
+    return read_bucketed(spark, path, keys)
+
+
+def read_bucketed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The Parquet table at ``path``, in its buckets by ``keys`` if ``write_bucketed`` noted any."""
+    plain, count = spark.read.parquet(path), read_text(spark, f"{path}/{BUCKETS_NOTE}")
+    if not count:
+        return plain
+    location = _qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({plain.schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {int(count)} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into shared storage, cutting its lineage in a way that outlives executors."""
     return write_parquet(frame, scratch_folder(frame.sparkSession, label))
@@ -134,6 +173,21 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         remove_own(spark, folder)
 
 
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, as Spark knows buckets only from its catalog. The files outlast the name."""
+    name = f"adgauge_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

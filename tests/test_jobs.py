@@ -10,17 +10,19 @@ from pyspark.errors import PySparkException
 
 from adgauge import Sources, recommend
 from adgauge.definitions import sql_definition
-from adgauge.jobs import queries, refresh
+from adgauge.jobs import queries, refresh, staged
 from adgauge.jobs.staged import STAGES, RunFolder, count_stages, run_stages
 from adgauge.jobs.store import DatabaseStore, ParquetStore, RejectedResults, save_uploads
 from adgauge.jobs.warehouse import KeyViolation, Warehouse, reload_database
 from adgauge.keys import SKU_DAY_KEY
+from adgauge.operators import skew
 from adgauge.operators.bloom import BloomFilter
+from adgauge.plans import extracts
 from adgauge.sources.schemas import TABLES, WAREHOUSE_TABLES
 from adgauge.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, run_sql
 from tests.plans import physical_plan
-from tests.rows import at, day, failing, frame, sources, table, values, write_tables
+from tests.rows import at, day, failing, frame, on, sources, table, values, write_tables
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -118,6 +120,37 @@ def test_a_failed_run_resumes_after_its_last_finished_stage(spark, awkward_dir,
     assert other.count() == 3
 
 
+def test_saved_days_are_not_shuffled_again_even_after_a_restart(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(staged, "MOST_LOADS_PER_BUCKET", 10)
+    loads, plans, tables = [on(n, sku=sku) for sku in range(10) for n in (1, 2, 3)], {}, spark.catalog.listTables()
+    given = sources(spark, sales_funnel=loads, ad_stats=[{}], unit_costs=[{}], products=[{}], price_history=[{}])
+
+    class WatchedRun(RunFolder):
+        def stage(self, name, build, **options):
+            plans[name] = physical_plan(rows := build())
+            return super().stage(name, lambda: rows, **options)
+
+    root = tmp_path / "seller's 100%25 runs"
+    run_stages(WatchedRun(spark, root, "nightly"), given, until="daily_metrics")
+    assert_same_rows(run_stages(WatchedRun(spark, root, "nightly"), given), recommend(given))
+    assert [name for name in STAGES[5:8] if "Exchange" in plans[name]] == []
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_sku_flooded_with_loads_and_offers_swamps_no_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "LOADS_PER_SKU", 5)
+    monkeypatch.setattr(skew, "MATCHES_PER_TASK", 2)
+    funnel = [on(n % 2, position_category=90 - n) for n in range(40)] + [{"sku": 2}] * 2
+    ads = [on(n % 2, date_load=at(3, n), expences=n) for n in range(40)]
+    given = sources(spark, sales_funnel=funnel, ad_stats=ads, unit_costs=[{"sku": n} for n in range(20)])
+    assert values(extracts.sales_by_sku(given.sales_funnel, 3), "position_category") == [51, 52, 100, 100]
+    assert values(extracts.ads_by_sku(given.ad_stats, 3), "expences") == [38, 39]
+    saved = run_stages(RunFolder(spark, tmp_path, "nightly"), given, until="feature_mart")
+    assert "Exchange" in physical_plan(saved.groupBy(*SKU_DAY_KEY).count())
+    assert_same_rows(run_stages(RunFolder(spark, tmp_path, "nightly"), given), recommend(given))
+
+
 def test_stages_after_a_rebuilt_one_are_not_reused(spark, tmp_path):
     run = RunFolder(spark, tmp_path, "nightly")
     run.stage("feature_mart", lambda: spark.range(3))
