@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adgauge.llm.documents import Columns, elect, keep_marked, map_batches, text_hash, texts
+from adgauge.llm.documents import Columns, elect, keep_marked, map_batches, small_batches, text_hash, texts
 from adgauge.llm.text import GOLDEN, binaries, blocks, is_space, lists, offsets_of, row_sums, utf8, windows
 from adgauge.operators.skew import broadcast_if_small
 from adgauge.sources.files import Store, materialize, workspace
@@ -42,7 +42,7 @@ def exact_duplicates(
     one row of a group is kept, also of repeated rows, and one with a null id only if no other has an
     id. A long text is never one shuffled value. An empty table gives no rows; other columns are ignored.
     """
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession) as store, small_batches(docs.sparkSession):
         chunked = map_batches(texts(docs, text_hash()), partial(_chunk, chunk_bytes=chunk_bytes), CHUNKED)
         chunked = store(chunked.withColumn("row", F.monotonically_increasing_id()), "chunked")
         recipes = store(_recipes(chunked, _identifiers(chunked, copies_per_task, store)), "recipes")

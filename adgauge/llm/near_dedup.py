@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adgauge.llm.documents import elect, keep_marked, with_components
+from adgauge.llm.documents import elect, keep_marked, small_batches, with_components
 from adgauge.llm.shingles import VECTORS, weighted_shingles
 from adgauge.llm.text import offsets_of, row_sums
 from adgauge.llm.weighted_minhash import WeightedMinHash
@@ -54,7 +54,7 @@ def near_duplicates(
     has no id. Long texts are compared whole. An empty table gives no rows; other columns are ignored.
     """
     threshold -= ROUNDING
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession) as store, small_batches(docs.sparkSession):
         sign = partial(_sign, sampler=WeightedMinHash(bands, rows), threshold=threshold)
         signed = weighted_shingles(docs, shingle_words, sign, f"{VECTORS}, buckets array<bigint>")
         described = {"row": F.monotonically_increasing_id(), "bytes": F.length("shingles") + MEMBER_BYTES}

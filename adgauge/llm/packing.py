@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adgauge.llm.bin_slack import Pattern, minimum_slack_patterns
 from adgauge.llm.byte_bpe import ByteBpe
-from adgauge.llm.documents import Columns, map_batches, texts
+from adgauge.llm.documents import Columns, map_batches, small_batches, texts
 from adgauge.llm.segments import ENCODED_BYTES
 from adgauge.llm.text import binaries, blocks, offsets_of, owners, places, ragged
 from adgauge.operators.skew import broadcast_if_small, shuffle_partitions
@@ -50,14 +50,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    with small_batches(spark):
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "pieces")
     # Lengths out of range are counted as 0, so that at most capacity + 1 rows are collected.
     checked_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     patterns = minimum_slack_patterns(dict(rows.groupBy(checked_length).count().collect()), capacity)
 
-    ranked = _with_rank(rows).join(broadcast_if_small(_slots(spark, patterns)), "length")
+    # Ranking sorts and buffers its rows several times over, so the pieces themselves join in only afterwards.
+    ranked = _with_rank(rows.drop("piece")).join(broadcast_if_small(_slots(spark, patterns)), "length")
     placed = ranked.where("rank >= first_rank AND rank < first_rank + bins")
-    return placed.selectExpr("piece.*", "first_sequence + rank - first_rank AS sequence_id", "offset")
+    placed = placed.selectExpr("row", "first_sequence + rank - first_rank AS sequence_id", "offset")
+    return rows.join(placed, "row").select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adgauge.llm.documents import Columns, map_texts, texts
+from adgauge.llm.documents import Columns, map_texts, small_batches, texts
 from adgauge.llm.labellers import LABELLERS, LabelModel, WordTraits
 from adgauge.llm.linear import FEATURES, SparseRows, bounded_sample, fit_logistic, sigmoid
 from adgauge.llm.text import GOLDEN, blocks, lists, owners, ragged, row_sums
@@ -29,7 +29,9 @@ def fit_label_model(docs: DataFrame) -> LabelModel:
         votes = WordTraits.of(block).votes()
         return {"votes": lists(votes.ravel(), np.arange(0, votes.size + 1, len(LABELLERS)))}
 
-    patterns = map_texts(texts(docs).select("text"), vote, "votes array<tinyint>").groupBy("votes").count().toArrow()
+    voted = map_texts(texts(docs).select("text"), vote, "votes array<tinyint>")
+    with small_batches(docs.sparkSession):
+        patterns = voted.groupBy("votes").count().toArrow()
     return LabelModel.fit(ragged(patterns["votes"])[0].reshape(-1, len(LABELLERS)), patterns["count"].to_numpy())
 
 
@@ -45,7 +47,8 @@ def fit_scorer(docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> n
         return {**shares.to_arrow(), "target": label_model.posterior(traits.votes())}
 
     sample = bounded_sample(texts(docs), max_training_rows).select("text")
-    table = map_texts(sample, examples, f"{FEATURES}, target double").toArrow()
+    with small_batches(docs.sparkSession):
+        table = map_texts(sample, examples, f"{FEATURES}, target double").toArrow()
     return fit_logistic(table, 1 << FEATURE_BITS, PENALTY, default=1.0)
 
 

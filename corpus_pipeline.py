@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adgauge.llm import credentials, exact_dedup, near_dedup, packing, quality
+from adgauge.llm.documents import BATCH_BYTES, BATCH_SETTING, small_batches
 from adgauge.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, corpus_table
 from adgauge.llm.segments import tokenizer_file
 from adgauge.session import build_session
@@ -19,7 +20,12 @@ from adgauge.sources.files import materialize, workspace, write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the weakly supervised classifier rejects, which includes null and blank texts."""
+    """Drop what the weakly supervised classifier rejects, which includes null and blank texts.
+
+    The texts are scored only once the result is written, so the session is left with small Arrow batches.
+    ``run`` puts the earlier setting back.
+    """
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return quality.drop_low_quality(docs, quality.fit_scorer(docs))
 
 
@@ -61,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's ``documents``, storing each result as Parquet for the next to read."""
     *cleaning, (last_name, last_stage) = STAGES
     docs = corpus_table(spark, sf_dir)
-    with workspace(spark) as store:
+    with workspace(spark) as store, small_batches(spark):
         for name, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
